@@ -22,6 +22,10 @@ RANGE_TOTALS_SQL = (
     f"SELECT name, coalesce(sum(count), 0)::BIGINT AS total FROM tag_history "
     f"WHERE {_RANGE} AND name IS NOT NULL GROUP BY name"
 )
+TOTALS_MAP_SQL = (
+    "SELECT coalesce(map_from_entries(list({'k': name, 'v': total} ORDER BY name)), MAP {}) AS totals "
+    "FROM (" + RANGE_TOTALS_SQL + ")"
+)
 SUM_BY_NAME_SQL = (
     "SELECT name, coalesce(sum(count), 0)::BIGINT AS total, count(*) AS records "
     "FROM tag_history WHERE name IS NOT NULL GROUP BY name"

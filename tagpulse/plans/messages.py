@@ -9,6 +9,7 @@ from tagpulse.operators import messages as M
 from tagpulse.operators import tokens as T
 from tagpulse.operators import windows as W
 from tagpulse.plans import common
+from tagpulse.plans.feed import FEED_CTE
 from tagpulse.sources import sinks
 from tagpulse.sources.merge import merge_by_key
 from tagpulse.sources.workspace import new_run_dir
@@ -99,6 +100,12 @@ FROM log_counts l FULL OUTER JOIN stored s ON l.name = s.name AND l.time = s.tim
 )
 
 
+ENCODE_MESSAGES_SQL = "WITH " + FEED_CTE.strip() + """
+SELECT substr(word, 2) AS topic, encode(CAST(window_end AS VARCHAR)) AS key, encode(CAST(total AS VARCHAR)) AS value
+FROM (SELECT floor(ts_us / 10000000)::BIGINT * 10 + 10 AS window_end, word, count(*) AS total
+      FROM watched WHERE ts_us IS NOT NULL GROUP BY 1, 2)"""
+
+
 def subscribe_topics(spark: SparkSession, root: str) -> DataFrame:
     """Log rows of the watched topics, names matched exactly, repeats kept."""
     return M.subscribe(common.topic_log(spark, root), common.watchlist(spark, root))
