@@ -19,7 +19,10 @@ from tagpulse.sources.watchlist import Watchlist
 _EPOCH = _dt.date(1970, 1, 1)
 _MIN_DAY = (_dt.date(1, 1, 1) - _EPOCH).days
 _MAX_DAY = (_dt.date(9999, 12, 31) - _EPOCH).days
-_ZERO = F.lit(0).cast("bigint")
+
+
+def _zero() -> F.Column:
+    return F.lit(0).cast("bigint")
 
 
 def _date_bound(seconds: int) -> _dt.date:
@@ -43,7 +46,7 @@ def time_range_filter(history: DataFrame, start: int, end: int) -> DataFrame:
 
 def sum_count() -> F.Column:
     """Sum of ``count`` where a NULL adds nothing and no value gives 0."""
-    return F.coalesce(F.sum("count"), _ZERO)
+    return F.coalesce(F.sum("count"), _zero())
 
 
 def range_totals(history: DataFrame, start: int, end: int) -> DataFrame:
@@ -102,7 +105,7 @@ def running_tag_totals(history: DataFrame) -> DataFrame:
     within = per_time.withColumn("_within", F.sum("total").over(in_day))
     days = per_time.groupBy("name", "_day").agg(F.sum("total").alias("_day_total"))
     before = Window.partitionBy("name").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = days.select("name", "_day", F.coalesce(F.sum("_day_total").over(before), _ZERO).alias("_offset"))
+    offsets = days.select("name", "_day", F.coalesce(F.sum("_day_total").over(before), _zero()).alias("_offset"))
     joined = within.join(offsets, ["name", "_day"])
     return joined.select("name", "time", "total", (F.col("_offset") + F.col("_within")).alias("running_total"))
 
@@ -128,7 +131,7 @@ def dense_tag_series(history: DataFrame, watchlist: Watchlist, start: int, end:
         F.explode(F.array(*[F.lit(n) for n in names])).alias("name"), F.col("id").alias("window_end")
     )
     return grid.join(stored, ["name", "window_end"], "left").select(
-        "name", "window_end", F.coalesce(F.col("total"), _ZERO).alias("total")
+        "name", "window_end", F.coalesce(F.col("total"), _zero()).alias("total")
     )
 
 

@@ -147,20 +147,26 @@ def offset_gaps(log: DataFrame, bucket_size: int = 1_000_000) -> DataFrame:
     return gaps.withColumn("missing", F.col("gap_end") - F.col("gap_start") + 1)
 
 
-def archive_counts(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
-    """History records ``(name, count, time, partition, offset)`` from the topic log.
+def archived_topics(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
+    """Log rows the archive reads, with ``name`` the history name they are stored under.
 
     Exact mode reads only topics equal to a watchlist topic (a filter the
     scan receives); folded mode reads every topic whose upper case is one and
-    names it by that form. ``time`` is the window end in the key, or the
-    stamping second when the key holds none. Undecodable values give no row.
+    names it by that form.
     """
     topics = watchlist.topic_list
     if fold_case:
-        selected = log.where(fold(F.col("topic")).isin(topics)).withColumn("name", fold(F.col("topic")))
-    else:
-        selected = subscribe(log, watchlist).withColumn("name", F.col("topic"))
-    messages = selected.dropDuplicates(MESSAGE_ID)
+        return log.where(fold(F.col("topic")).isin(topics)).withColumn("name", fold(F.col("topic")))
+    return subscribe(log, watchlist).withColumn("name", F.col("topic"))
+
+
+def history_records(messages: DataFrame) -> DataFrame:
+    """Decodable messages as ``(name, count, time, partition, offset)``.
+
+    ``time`` is the window end in the key, or the stamping second when the
+    key holds none; in a stream that is the micro-batch time, so a replayed
+    batch stamps the same second.
+    """
     stamp = F.unix_seconds(F.current_timestamp())
     records = messages.select(
         "name",
@@ -172,14 +178,18 @@ def archive_counts(log: DataFrame, watchlist: Watchlist, fold_case: bool = False
     return records.where(F.col("count").isNotNull())
 
 
-def archive_rejects(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
-    """Messages the archive reads but cannot decode, with the reason."""
-    topics = watchlist.topic_list
-    if fold_case:
-        selected = log.where(fold(F.col("topic")).isin(topics))
-    else:
-        selected = subscribe(log, watchlist)
-    messages = selected.dropDuplicates(MESSAGE_ID)
+def message_rejects(messages: DataFrame) -> DataFrame:
+    """Messages whose value does not decode, with the reason."""
     return messages.where(decode_integer(F.col("value")).isNull()).select(
         *MESSAGE_ID, "value", integer_reject_reason(F.col("value")).alias("reason")
     )
+
+
+def archive_counts(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
+    """History records from the distinct messages of the archived topics."""
+    return history_records(archived_topics(log, watchlist, fold_case).dropDuplicates(MESSAGE_ID))
+
+
+def archive_rejects(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
+    """Distinct messages the archive reads but cannot decode, with the reason."""
+    return message_rejects(archived_topics(log, watchlist, fold_case).dropDuplicates(MESSAGE_ID))
