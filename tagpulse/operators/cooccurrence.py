@@ -10,7 +10,7 @@ members by subtraction instead of by enumerating pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.functions.text import fold, is_hashtag, token_array
@@ -67,71 +67,120 @@ def membership(sets: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(sets: DataFrame, max_iterations: int = 100) -> DataFrame:
+def connected_components(sets: DataFrame, max_rounds: int = 200, rounds_per_check: int = 4) -> DataFrame:
     """Each tag with the smallest tag of its component and the component's size.
 
-    Labels start as the tags themselves; each round a set takes the smallest
-    label of its members and each tag the smallest label of its sets, until
-    no label changes. Labels are checkpointed every round to cut lineage.
+    Labels start as the tags themselves; each round every set takes the
+    smallest label of its members (a window over the set) and every tag the
+    smallest label of its sets. A round reads the previous labels once, so
+    ``rounds_per_check`` rounds run as one job; labels are then checkpointed
+    and compared with the last checkpoint, and the loop ends when none changed.
     """
     checkpoint_root(sets.sparkSession)
-    member = membership(sets).select("set_id", "tag").persist()
+    member = membership(sets).select("set_id", "tag").checkpoint()
     labels = member.select("tag").distinct().withColumn("label", F.col("tag")).checkpoint()
-    for _ in range(max_iterations):
-        set_label = member.join(labels, "tag").groupBy("set_id").agg(F.min("label").alias("set_label"))
-        proposed = member.join(set_label, "set_id").groupBy("tag").agg(F.min("set_label").alias("new_label"))
-        updated = (
-            labels.join(proposed, "tag", "left")
-            .select("tag", F.least("label", F.coalesce("new_label", "label")).alias("label"), F.col("label").alias("_old"))
-            .checkpoint()
-        )
-        changed = updated.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = updated.drop("_old")
+    in_set = Window.partitionBy("set_id")
+    done = 0
+    while done < max_rounds:
+        current = labels
+        for _ in range(min(rounds_per_check, max_rounds - done)):
+            set_min = member.join(current, "tag").withColumn("set_label", F.min("label").over(in_set))
+            current = set_min.groupBy("tag").agg(F.min("set_label").alias("label"))
+            done += 1
+        current = current.checkpoint()
+        before = labels.withColumnRenamed("label", "_before")
+        changed = current.join(before, "tag").where(F.col("label") != F.col("_before")).limit(1).count()
+        labels = current
         if changed == 0:
             break
-    member.unpersist()
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
     return labels.join(sizes, "label").select(F.col("tag").alias("hashtag"), F.col("label").alias("component"), "size")
 
 
-def pagerank(sets: DataFrame, damping: float = 0.85, tolerance: float = 1e-12, max_iterations: int = 300) -> DataFrame:
+def pagerank(
+    sets: DataFrame,
+    damping: float = 0.85,
+    tolerance: float = 1e-10,
+    max_rounds: int = 500,
+    rounds_per_check: int = 5,
+) -> DataFrame:
     """Stationary PageRank of the weighted co-mention graph, one row per tag with ``score``.
 
     Edge weight ``w(a, b)`` is the number of rows holding both tags. For a
     tag ``u`` with total weight ``W(u) = sum over its sets of rows * (k - 1)``,
     let ``x(u) = score(u) / W(u)``; a set's members then receive
     ``rows * (sum of x over the set - x(v))``, which equals the pairwise sum
-    without listing pairs. Tags that never share a post spread their score
-    evenly. Scores are checkpointed each round, which keeps the plan of every
-    round the same size, and iteration stops when the L1 change is below
-    ``tolerance``.
+    without listing pairs. Tags that never share a post (``W = 0``) spread
+    their score evenly; they all hold the same score ``s0 = (1 - d) / (n - d *
+    isolated)``, known in closed form.
+
+    Links never leave a connected component, so at the fixed point a
+    component ``C`` holds exactly ``|C| * s0 / (1 - d)`` of the score. Plain
+    power iteration moves score between components at rate ``d`` only; here
+    the scores of every component are rescaled to that mass at each check,
+    which leaves only the faster mixing inside components. ``rounds_per_check``
+    rounds run as one job (a round reads the previous scores once), then the
+    scores are rescaled and checkpointed, and the loop stops when the L1
+    change of the last round is below ``tolerance``.
     """
-    checkpoint_root(sets.sparkSession)
-    member = membership(sets).checkpoint()
-    degree = member.groupBy("tag").agg(F.sum(F.col("rows") * (F.col("k") - 1)).alias("W"))
-    n = degree.count()
+    spark = sets.sparkSession
+    checkpoint_root(spark)
+    member = membership(sets)
+    degree = member.groupBy("tag").agg(F.sum(F.col("rows") * (F.col("k") - 1)).alias("W")).checkpoint()
+    counts = degree.agg(
+        F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("W") == 0, F.lit(1))).alias("iso")
+    ).first()
+    n, n_iso = counts["n"], counts["iso"]
     if n == 0:
         return degree.select("tag", F.lit(0.0).alias("score"))
-    scores = degree.withColumn("score", F.lit(1.0 / n)).checkpoint()
     base = (1.0 - damping) / n
-    for _ in range(max_iterations):
-        x = scores.select("tag", F.when(F.col("W") > 0, F.col("score") / F.col("W")).otherwise(F.lit(0.0)).alias("x"))
-        dangling = scores.where(F.col("W") == 0).agg(F.coalesce(F.sum("score"), F.lit(0.0))).scalar()
-        weighted = member.join(x, "tag")
-        set_sum = weighted.groupBy("set_id").agg(F.sum("x").alias("T"))
-        contrib = (
-            weighted.join(set_sum, "set_id")
-            .groupBy("tag")
-            .agg(F.sum(F.col("rows") * (F.col("T") - F.col("x"))).alias("c"))
-        )
-        spread = F.coalesce(F.col("c"), F.lit(0.0)) + dangling / F.lit(float(n))
-        updated = (
-            scores.join(contrib, "tag", "left")
-            .select("tag", "W", (F.lit(base) + F.lit(damping) * spread).alias("score"), F.col("score").alias("_old"))
-            .checkpoint()
+    iso_score = (1.0 - damping) / (n - damping * n_iso)
+    spread_iso = iso_score * n_iso / n
+    if n_iso == n:
+        return degree.select("tag", F.lit(iso_score).alias("score"))
+    components = connected_components(sets).select(F.col("hashtag").alias("tag"), "component", "size")
+    linked = (
+        member.where(F.col("k") > 1)
+        .join(degree.where(F.col("W") > 0), "tag")
+        .repartition("set_id")
+        .checkpoint()
+    )
+    mass = F.col("size") * F.lit(iso_score / (1.0 - damping))
+    # Start from each component's exact mass, shared in proportion to weighted degree.
+    start = degree.where(F.col("W") > 0).join(components, "tag")
+    in_component = Window.partitionBy("component")
+    scores = start.select(
+        "tag", "W", (mass * F.col("W") / F.sum("W").over(in_component)).alias("score")
+    ).checkpoint()
+    in_set = Window.partitionBy("set_id")
+    done = 0
+    while done < max_rounds:
+        current = scores
+        for _ in range(min(rounds_per_check, max_rounds - done)):
+            current = pagerank_round(current, linked, in_set, base, damping, spread_iso)
+            done += 1
+        rescaled = current.join(components, "tag").select(
+            "tag", "W", (F.col("score") * mass / F.sum("score").over(in_component)).alias("score")
         )
-        delta = updated.agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        scores = updated.drop("_old")
-        if delta is None or delta < tolerance:
+        scores = rescaled.checkpoint()
+        step = pagerank_round(scores, linked, in_set, base, damping, spread_iso).withColumnRenamed("score", "_next")
+        delta = step.join(scores, "tag").agg(F.sum(F.abs(F.col("_next") - F.col("score")))).first()[0] or 0.0
+        if delta < tolerance:
             break
-    return scores.select("tag", "score")
+    isolated = degree.where(F.col("W") == 0).select("tag", F.lit(iso_score).alias("score"))
+    return scores.select("tag", "score").unionByName(isolated)
+
+
+def pagerank_round(
+    scores: DataFrame, linked: DataFrame, in_set: Window, base: float, damping: float, spread_iso: float
+) -> DataFrame:
+    """One PageRank round for the tags with links.
+
+    Every linked tag has a row in ``linked`` (which carries its ``W``), so the
+    new scores come from the aggregation alone and ``scores`` is read once;
+    chained rounds then grow the plan linearly.
+    """
+    x = linked.join(scores.select("tag", "score"), "tag").withColumn("x", F.col("score") / F.col("W"))
+    with_sum = x.withColumn("T", F.sum("x").over(in_set))
+    contrib = with_sum.groupBy("tag", "W").agg(F.sum(F.col("rows") * (F.col("T") - F.col("x"))).alias("c"))
+    return contrib.select("tag", "W", (F.lit(base) + F.lit(damping) * (F.col("c") + F.lit(spread_iso))).alias("score"))

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tagpulse.operators.posts import accepted_posts, classify_feed
-from tagpulse.sources.tables import read_table
+from tagpulse.sources.tables import read_table, spread
 from tagpulse.sources.watchlist import Watchlist, load_watchlist
 
 
 def feed(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "feed_lines")
+    return spread(read_table(spark, root, "feed_lines"))
 
 
 def classified(spark: SparkSession, root: str) -> DataFrame:

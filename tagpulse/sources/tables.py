@@ -35,6 +35,21 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a scan that yields fewer splits than the cluster has cores.
+
+    Parquet splits at row-group boundaries, so a small table written as one
+    or two row groups is read by one or two tasks. Parsing and tokenising are
+    CPU-bound, so such a scan is spread round-robin over the default
+    parallelism. A large scan already has at least that many splits and is
+    returned unchanged, with no shuffle added.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File stream over the parquet files of table ``name`` in ``folder``.
 
