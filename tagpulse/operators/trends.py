@@ -6,7 +6,7 @@ size is set by the time span and the watchlist, not by the number of posts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tagpulse.functions.epoch import window_end_for_time
@@ -52,18 +52,32 @@ def tag_spike_windows(
     """Windows whose count jumps far above the tag's level over the preceding windows.
 
     The baseline covers the ``lookback_windows`` windows before each window,
-    counting windows without mentions as zero (the frame is a time range and
-    the mean divides by the number of windows, not of rows). A window is a
-    spike when its total is at least ``min_total``, at least ``ratio`` times
-    the baseline mean and more than ``sigmas`` standard deviations above it.
+    counting windows without mentions as zero. It is computed without a
+    window function over a whole tag: each window's count is sent to the
+    ``lookback_windows`` windows that follow it (a bounded fan-out) and summed
+    per tag and window, so a tag holding most mentions is still spread over
+    the cluster by window. A window is a spike when its total is at least
+    ``min_total``, at least ``ratio`` times the baseline mean and more than
+    ``sigmas`` standard deviations above it.
     """
-    span = lookback_windows * size_seconds
-    frame = Window.partitionBy("word").orderBy("window_start").rangeBetween(-span, -size_seconds)
+    offsets = F.sequence(F.lit(1), F.lit(lookback_windows))
+    sent = folded_counts.select(
+        "word",
+        F.explode(offsets).alias("_k"),
+        F.col("total").cast("double").alias("_y"),
+        "window_start",
+    ).select("word", (F.col("window_start") + F.col("_k") * size_seconds).alias("window_start"), "_y")
+    baseline = sent.groupBy("word", "window_start").agg(
+        F.sum("_y").alias("_s1"), F.sum(F.col("_y") * F.col("_y")).alias("_s2")
+    )
     k = F.lit(float(lookback_windows))
-    s1 = F.coalesce(F.sum("total").over(frame), F.lit(0)).cast("double")
-    s2 = F.coalesce(F.sum(F.col("total") * F.col("total")).over(frame), F.lit(0)).cast("double")
-    stats = folded_counts.select("window_start", "window_end", "word", "total", (s1 / k).alias("baseline"), s2.alias("_s2"))
-    std = F.sqrt(F.greatest(F.col("_s2") / k - F.col("baseline") * F.col("baseline"), F.lit(0.0)))
+    joined = folded_counts.join(baseline, ["word", "window_start"], "left")
+    mean = F.coalesce(F.col("_s1"), F.lit(0.0)) / k
+    stats = joined.select(
+        "window_start", "window_end", "word", "total", mean.alias("baseline"),
+        (F.coalesce(F.col("_s2"), F.lit(0.0)) / k).alias("_m2"),
+    )
+    std = F.sqrt(F.greatest(F.col("_m2") - F.col("baseline") * F.col("baseline"), F.lit(0.0)))
     flagged = stats.withColumn("baseline_std", std).withColumn(
         "score", (F.col("total") - F.col("baseline")) / F.greatest(F.col("baseline_std"), F.lit(1.0))
     )
