@@ -136,3 +136,22 @@ def window_count_forecast(
         F.col("level").alias("forecast"),
         (F.coalesce(F.col("_slot_sum"), F.lit(0.0)) / F.greatest(F.ceil(F.col("_days")), F.lit(1))).alias("same_slot_mean"),
     )
+
+
+def tag_activity_sessions(folded_counts: DataFrame, gap: str = "5 minutes") -> DataFrame:
+    """Bursts of each tag's activity: runs of windows with mentions separated by quiet gaps.
+
+    A session grows while the next window with mentions starts within ``gap``
+    of the previous one. Sessions are built from the per-window counts, which
+    are already aggregated, so each tag's input is bounded by its active
+    windows rather than by its mentions.
+    """
+    timed = folded_counts.withColumn("_ts", F.timestamp_seconds("window_start"))
+    sessions = timed.groupBy(F.col("word").alias("tag"), F.session_window("_ts", gap).alias("_s")).agg(
+        F.min("window_start").alias("session_start"),
+        F.max("window_end").alias("session_end"),
+        F.sum("total").alias("mentions"),
+        F.count(F.lit(1)).alias("active_windows"),
+        F.max("total").alias("peak_window_total"),
+    )
+    return sessions.drop("_s")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.text import token_array
 from tagpulse.operators import approx as A
 from tagpulse.operators import cooccurrence as C
 from tagpulse.operators import insights as I
@@ -192,3 +193,15 @@ def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_window_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return A.approx_window_count_quantiles(_folded_counts(spark, root))
+
+
+def fused_tag_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Watched mentions on the line stream that run into a neighbouring token and go uncounted."""
+    lines = common.relay_lines(spark, root)
+    tokens = lines.select(F.explode(token_array(F.col("line"))).alias("word"))
+    return I.fused_tag_loss(tokens, common.watchlist(spark, root))
+
+
+def tag_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Bursts of each watched tag in event time, split by five quiet minutes."""
+    return R.tag_activity_sessions(_folded_counts(spark, root))
