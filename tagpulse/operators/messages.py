@@ -41,45 +41,46 @@ def distinct_messages(log: DataFrame) -> DataFrame:
     return log.dropDuplicates(MESSAGE_ID)
 
 
-def decode(log: DataFrame) -> DataFrame:
-    """Distinct messages with ``count`` and ``key_time`` decoded (NULL when not an integer)."""
-    return distinct_messages(log).select(
-        *MESSAGE_ID,
-        decode_integer(F.col("value")).alias("count"),
-        decode_integer(F.col("key")).alias("key_time"),
-        "published_at",
-        "key",
-        "value",
-    )
-
-
 def decode_messages(log: DataFrame) -> DataFrame:
-    return decode(log).select(*MESSAGE_ID, "count", "key_time", "published_at")
+    """Distinct messages with ``count`` and ``key_time`` decoded (NULL when not an integer).
+
+    Copies of a message are identical rows, so each message keeps the
+    minimum of its decoded fields. Decoding happens before the shuffle, which
+    then carries only fixed-width values, and the deduplication is a hash
+    aggregation with partial aggregation.
+    """
+    return log.groupBy(*MESSAGE_ID).agg(
+        F.min(decode_integer(F.col("value"))).alias("count"),
+        F.min(decode_integer(F.col("key"))).alias("key_time"),
+        F.min("published_at").alias("published_at"),
+    )
 
 
 def rejected_messages(log: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Subscribed messages whose value is not a 64-bit integer, with the reason."""
-    subscribed = distinct_messages(subscribe(log, watchlist))
-    return subscribed.where(decode_integer(F.col("value")).isNull()).select(
-        *MESSAGE_ID, "value", integer_reject_reason(F.col("value")).alias("reason")
-    )
+    """Subscribed messages whose value is not a 64-bit integer, with the reason.
+
+    Copies of a message share its value, so undecodable rows are picked out
+    first and only that small remainder is deduplicated.
+    """
+    return message_rejects(subscribe(log, watchlist)).dropDuplicates(MESSAGE_ID)
 
 
 def dedupe_messages(decoded: DataFrame) -> DataFrame:
     """Keep the lowest-offset message per ``(topic, partition, key_time)``.
 
     Producer retries repeat a window's message at a later offset. Messages
-    without a key cannot be matched and are all kept. One aggregation with
-    partial aggregation does it; no sort or window is needed.
+    without a key cannot be matched and are all kept. One hash aggregation
+    with fixed-width buffers (``min_by`` on the offset) does it, with partial
+    aggregation and no sort or window.
     """
     keyed = decoded.where(F.col("key_time").isNotNull())
     kept = keyed.groupBy("topic", "partition", "key_time").agg(
-        F.min(F.struct("offset", "count", "published_at")).alias("_m"), F.count(F.lit(1)).alias("copies")
-    )
-    kept = kept.select(
-        "topic", "partition", F.col("_m.offset").alias("offset"), "key_time",
-        F.col("_m.count").alias("count"), F.col("_m.published_at").alias("published_at"), "copies",
+        F.min("offset").alias("offset"),
+        F.min_by("count", "offset").alias("count"),
+        F.min_by("published_at", "offset").alias("published_at"),
+        F.count(F.lit(1)).alias("copies"),
     )
+    kept = kept.select("topic", "partition", "offset", "key_time", "count", "published_at", "copies")
     unkeyed = decoded.where(F.col("key_time").isNull()).select(
         "topic", "partition", "offset", "key_time", "count", "published_at", F.lit(1).cast("bigint").alias("copies")
     )
@@ -186,10 +187,22 @@ def message_rejects(messages: DataFrame) -> DataFrame:
 
 
 def archive_counts(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
-    """History records from the distinct messages of the archived topics."""
-    return history_records(archived_topics(log, watchlist, fold_case).dropDuplicates(MESSAGE_ID))
+    """History records from the distinct messages of the archived topics.
+
+    Messages are deduplicated on their id after decoding, as in
+    ``decode_messages``, so only fixed-width values are shuffled.
+    """
+    selected = archived_topics(log, watchlist, fold_case)
+    messages = selected.groupBy(*MESSAGE_ID, "name").agg(
+        F.min(decode_integer(F.col("value"))).alias("count"),
+        F.min(decode_integer(F.col("key"))).alias("key_time"),
+    )
+    stamp = F.unix_seconds(F.current_timestamp())
+    return messages.where(F.col("count").isNotNull()).select(
+        "name", "count", F.coalesce(F.col("key_time"), stamp).alias("time"), "partition", "offset"
+    )
 
 
 def archive_rejects(log: DataFrame, watchlist: Watchlist, fold_case: bool = False) -> DataFrame:
     """Distinct messages the archive reads but cannot decode, with the reason."""
-    return message_rejects(archived_topics(log, watchlist, fold_case).dropDuplicates(MESSAGE_ID))
+    return message_rejects(archived_topics(log, watchlist, fold_case)).dropDuplicates(MESSAGE_ID)
