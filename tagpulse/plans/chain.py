@@ -1,5 +1,9 @@
 """The whole chain as one batch job: feed, window counts, topic log, history, range totals.
 
+The feed is read and parsed once: a single generator sorts each line into
+either its quarantine row or its watched-token rows, staged by kind, and
+both the quarantine and the window counts are read from that small table.
+
 Every hand-off goes through storage, as it would between separately run
 stages: rejected lines to a quarantine, window counts to a topic log with one
 folder per topic, subscribed messages to a history store with one folder per
@@ -13,10 +17,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.functions.codec import decode_integer
+from tagpulse.functions.text import fold, is_hashtag, token_array
 from tagpulse.operators import history as H
 from tagpulse.operators import messages as M
 from tagpulse.operators import posts as P
-from tagpulse.operators import tokens as T
 from tagpulse.operators import windows as W
 from tagpulse.plans import common
 from tagpulse.plans.feed import FEED_CTE
@@ -59,15 +63,47 @@ def archive_published(spark: SparkSession, topic_log: str, watchlist: Watchlist,
     sinks.append_history(records, history)
 
 
+STAGED_SCHEMA = (
+    "value STRING, landed_at TIMESTAMP, source_file STRING, reason STRING, ts_us BIGINT, word STRING, kind STRING"
+)
+
+
+def sort_out(classified: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """One row per rejected line and one per watched token, from a single pass over the feed.
+
+    A single generator emits, for each labelled line, either its reject row
+    or the rows of its watched tokens, so the JSON parse and the tokenising
+    run once although two outputs (the quarantine and the counts) need them.
+    """
+    tags = watchlist.upper_tags
+    watched_words = F.filter(token_array(F.col("text")), lambda w: is_hashtag(w) & fold(w).isin(tags))
+    null_str = F.lit(None).cast("string")
+    reject = F.struct(
+        F.col("value"), F.col("landed_at"), F.col("source_file"), F.col("reason"),
+        F.lit(None).cast("bigint").alias("ts_us"), null_str.alias("word"), F.lit("rejected").alias("kind"),
+    )
+    tokens = F.transform(
+        watched_words,
+        lambda w: F.struct(
+            null_str.alias("value"), F.lit(None).cast("timestamp").alias("landed_at"), null_str.alias("source_file"),
+            null_str.alias("reason"), F.col("ts_us"), w.alias("word"), F.lit("watched").alias("kind"),
+        ),
+    )
+    rows = F.when(F.col("reason").isNotNull(), F.array(reject)).otherwise(tokens)
+    return classified.select(F.explode(rows).alias("r")).select("r.*")
+
+
 def run_chain(
     spark: SparkSession, root: str, start: int, end: int, fold_case: bool, out: str
 ) -> DataFrame:
     """Run every stage under ``out`` and return the range totals read from the stored history."""
     wl = common.watchlist(spark, root)
-    classified = P.classify_feed(common.feed(spark, root))
-    sinks.write_quarantine(classified.where(F.col("reason").isNotNull()).select(*P.REJECTED_COLUMNS), f"{out}/quarantine")
-    accepted = classified.where(F.col("reason").isNull())
-    counts = W.windowed_tag_counts(T.watched_tokens(accepted, wl), fold_case=fold_case)
+    sort_out(P.classify_feed(common.feed(spark, root)), wl).write.partitionBy("kind").parquet(f"{out}/staged")
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    quarantine = staged.where(F.col("kind") == "rejected").select(*P.REJECTED_COLUMNS)
+    sinks.write_quarantine(quarantine, f"{out}/quarantine")
+    watched = staged.where(F.col("kind") == "watched").withColumn("folded", fold(F.col("word")))
+    counts = W.windowed_tag_counts(watched, fold_case=fold_case)
     publish_window_counts(counts, f"{out}/topics")
     archive_published(spark, f"{out}/topics", wl, f"{out}/history")
     history = spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history")

@@ -165,3 +165,38 @@ def test_arrival_counts_match_batch_on_one_batch(spark, sf001, fold_case):
     assert_same_rows(S.compacted_counts(spark, f"{out}/topics"), sf001, sql)
     cols, rows = duckdb_rows(sf001, sql)
     assert rows, "the smallest scale has watched tags on the line stream"
+
+
+def test_per_batch_counts_add_up_to_the_stream(spark, odd):
+    folder, _ = land_in_parts(odd, "relay_lines", "received_at", 4)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wl = watchlist(spark, odd)
+    S.per_batch_tag_counts(stream_table(spark, folder, "relay_lines", 1), wl, f"{out}/counts", f"{out}/ck").awaitTermination()
+    per_batch = spark.read.schema(streams.BATCH_COUNTS_SCHEMA).parquet(f"{out}/counts")
+    assert per_batch.select("batch_id").distinct().count() == 4
+    totals = {r.word: r.t for r in per_batch.groupBy("word").agg({"total": "sum"}).withColumnRenamed("sum(total)", "t").collect()}
+    _, rows = duckdb_rows(odd, "SELECT word, sum(total) FROM (" + streams.LIVE_TAG_COUNTS_SQL + ") GROUP BY word")
+    assert totals == {w: t for w, t in rows}
+
+
+def test_event_time_stream_restart_matches_single_run(spark, odd):
+    wl = watchlist(spark, odd)
+    folder, paths = land_in_parts(odd, "feed_lines", "landed_at", 6)
+    single = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    S.windowed_tag_counts_stream(stream_table(spark, folder, "feed_lines", 1), wl, f"{single}/c", f"{single}/ck").awaitTermination()
+    folder2, paths2 = land_in_parts(odd, "feed_lines", "landed_at", 6)
+    later = hide(paths2[3:])
+    split = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+
+    def run():
+        stream = stream_table(spark, folder2, "feed_lines", 1)
+        S.windowed_tag_counts_stream(stream, wl, f"{split}/c", f"{split}/ck").awaitTermination()
+
+    run()
+    land(later)
+    run()
+    run()
+    a = spark.read.schema(streams.COUNTS_SCHEMA).parquet(f"{single}/c")
+    b = spark.read.schema(streams.COUNTS_SCHEMA).parquet(f"{split}/c")
+    assert a.count() > 0
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
