@@ -158,15 +158,19 @@ def live_tag_counts(
     counts = arrival_counts(lines, watchlist, fold_case, delay)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if batch.isEmpty():
-            return
-        messages = batch.select(
-            topic_name(F.col("word")).alias("topic"),
-            encode_integer(F.col("window_end")).alias("key"),
-            encode_integer(F.col("total")).alias("value"),
-            F.current_timestamp().alias("published_at"),
-        )
-        write_batch_partition(messages, topic_log, batch_id)
+        changed = batch.persist()
+        try:
+            if changed.isEmpty():
+                return
+            messages = changed.select(
+                topic_name(F.col("word")).alias("topic"),
+                encode_integer(F.col("window_end")).alias("key"),
+                encode_integer(F.col("total")).alias("value"),
+                F.current_timestamp().alias("published_at"),
+            )
+            write_batch_partition(messages, topic_log, batch_id)
+        finally:
+            changed.unpersist()
 
     writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
     return with_trigger(writer, trigger).start()
