@@ -188,3 +188,36 @@ def reconcile(log_counts: DataFrame, history: DataFrame, watchlist: Watchlist) -
         .otherwise(F.lit("differ"))
     )
     return joined.select("name", "time", "log_total", "history_total", status.alias("status"))
+
+
+def stage_totals_by_hour(feed_counts: DataFrame, log_counts: DataFrame, history: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Per watched topic and UTC hour, the counts each stage of the chain holds.
+
+    ``feed_counts`` are exact-spelling window counts of the feed
+    (``window_end``, ``word``, ``total``), ``log_counts`` the deduplicated
+    per-window counts of the message log (``name``, ``time``, ``count``) and
+    ``history`` the stored records. Every side is reduced to (name, hour)
+    before the full outer join, so the join sees one row per topic and hour.
+    Hours are those of the window end, matching how a window is stored.
+    """
+    topics = watchlist.topic_list
+
+    def hour_of(seconds: F.Column) -> F.Column:
+        return F.timestamp_seconds(floor_div(seconds, 3600) * 3600)
+
+    feed = (
+        feed_counts.select(F.substring("word", 2, 2_147_483_647).alias("name"), "window_end", "total")
+        .where(F.col("name").isin(topics))
+        .groupBy("name", hour_of(F.col("window_end")).alias("hour_start"))
+        .agg(F.sum("total").alias("feed_total"))
+    )
+    logged = (
+        log_counts.groupBy("name", hour_of(F.col("time")).alias("hour_start")).agg(F.sum("count").alias("log_total"))
+    )
+    stored = (
+        history.where(F.col("name").isin(topics) & F.col("time").isNotNull())
+        .groupBy("name", hour_of(F.col("time")).alias("hour_start"))
+        .agg(sum_count().alias("history_total"))
+    )
+    joined = feed.join(logged, ["name", "hour_start"], "full_outer").join(stored, ["name", "hour_start"], "full_outer")
+    return joined.select("name", "hour_start", "feed_total", "log_total", "history_total")

@@ -106,6 +106,32 @@ FROM (SELECT floor(ts_us / 10000000)::BIGINT * 10 + 10 AS window_end, word, coun
       FROM watched WHERE ts_us IS NOT NULL GROUP BY 1, 2)"""
 
 
+STAGE_TOTALS_BY_HOUR_SQL = (
+    "WITH "
+    + DECODED_CTE.strip()
+    + ",\n"
+    + FEED_CTE.strip()
+    + """, feed_counts AS (
+  SELECT substr(word, 2) AS name,
+         make_timestamp(((floor(ts_us / 10000000)::BIGINT * 10 + 10) // 3600) * 3600000000) AS hour_start,
+         count(*) AS feed_total
+  FROM watched WHERE ts_us IS NOT NULL AND substr(word, 2) IN (SELECT topic FROM watchlist)
+  GROUP BY 1, 2
+), log_hours AS (
+  SELECT name, make_timestamp((time // 3600) * 3600000000) AS hour_start, sum(count)::BIGINT AS log_total
+  FROM log_counts GROUP BY 1, 2
+), stored AS (
+  SELECT name, make_timestamp((time // 3600) * 3600000000) AS hour_start, coalesce(sum(count), 0)::BIGINT AS history_total
+  FROM tag_history WHERE name IN (SELECT topic FROM watchlist) AND time IS NOT NULL GROUP BY 1, 2
+)
+SELECT coalesce(f.name, l.name, s.name) AS name, coalesce(f.hour_start, l.hour_start, s.hour_start) AS hour_start,
+       f.feed_total, l.log_total, s.history_total
+FROM feed_counts f
+FULL OUTER JOIN log_hours l ON f.name = l.name AND f.hour_start = l.hour_start
+FULL OUTER JOIN stored s ON coalesce(f.name, l.name) = s.name AND coalesce(f.hour_start, l.hour_start) = s.hour_start"""
+)
+
+
 def subscribe_topics(spark: SparkSession, root: str) -> DataFrame:
     """Log rows of the watched topics, names matched exactly, repeats kept."""
     return M.subscribe(common.topic_log(spark, root), common.watchlist(spark, root))
@@ -174,6 +200,14 @@ def encode_messages(spark: SparkSession, root: str) -> DataFrame:
     return M.encode_messages(counts)
 
 
+def stage_totals_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched topic and hour: feed mentions, logged counts and stored counts side by side."""
+    wl = common.watchlist(spark, root)
+    feed_counts = W.windowed_tag_counts(T.watched_tokens(common.accepted(spark, root), wl))
+    log_counts = M.window_counts_from_log(M.dedupe_messages(M.decode_messages(common.topic_log(spark, root))), wl)
+    return H.stage_totals_by_hour(feed_counts, log_counts, common.tag_history(spark, root), wl)
+
+
 def reconcile_log_and_history(spark: SparkSession, root: str) -> DataFrame:
     """Per (name, time): the log's deduplicated count against the stored total."""
     wl = common.watchlist(spark, root)

@@ -40,6 +40,7 @@ JOBS = [
     (messages, "message_publish_lag"),
     (messages, "offset_gaps"),
     (messages, "reconcile_log_and_history"),
+    (messages, "stage_totals_by_hour"),
     (history, "history_in_range"),
     (history, "range_totals"),
     (history, "totals_map"),
