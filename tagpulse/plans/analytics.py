@@ -10,6 +10,7 @@ from tagpulse.functions.text import token_array
 from tagpulse.operators import approx as A
 from tagpulse.operators import cooccurrence as C
 from tagpulse.operators import insights as I
+from tagpulse.operators import relay as Y
 from tagpulse.operators import tokens as T
 from tagpulse.operators import trends as R
 from tagpulse.operators import windows as W
@@ -205,3 +206,8 @@ def fused_tag_loss(spark: SparkSession, root: str) -> DataFrame:
 def tag_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Bursts of each watched tag in event time, split by five quiet minutes."""
     return R.tag_activity_sessions(_folded_counts(spark, root))
+
+
+def relay_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts rebuilt from the line stream: rows received 1 µs apart joined back into one text."""
+    return Y.relay_posts(common.relay_lines(spark, root))

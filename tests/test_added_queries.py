@@ -1,5 +1,6 @@
 """Queries beyond the original chain, checked against plain Python over the same rows."""
 
+import calendar
 import os
 import re
 
@@ -50,3 +51,21 @@ def test_tag_activity_sessions(spark, odd):
         for r in analytics.tag_activity_sessions(spark, odd).collect()
     }
     assert got == expected
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_relay_posts_match_a_sequential_scan(spark, scale):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    rows = sorted(set(duckdb_rows(root, "SELECT epoch_us(received_at), line FROM relay_lines")[1]))
+    instants = {t for t, _ in rows}
+    posts, current = {}, None
+    for t, line in rows:
+        if t - 1 not in instants:
+            current = t
+        posts.setdefault(current, []).append(line)
+    expected = {(start, len(parts), "\n".join(parts)) for start, parts in posts.items()}
+    got = {
+        (calendar.timegm(r.received_at.timetuple()) * 1_000_000 + r.received_at.microsecond, r.lines, r.text)
+        for r in analytics.relay_posts(spark, root).collect()
+    }
+    assert got == expected
