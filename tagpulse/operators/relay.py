@@ -1,41 +1,52 @@
 """Rebuilding posts from the line stream.
 
 A post that holds line breaks reaches the line stream as several rows
-received exactly 1 µs apart. Reassembly needs no global sort:
+received exactly 1 µs apart. Reassembly needs no global sort and pairs no
+rows with each other:
 
 - a row starts a post when no row was received 1 µs before it (an anti
   join on the arrival instant);
-- every row belongs to the latest start at or before it. Starts and rows
-  meet in one-second buckets, each row looking in its own bucket and the one
-  before (a bounded as-of join), which is exact for posts of fewer than a
-  million lines.
+- arrival time is cut into buckets of ``max_post_lines`` microseconds, so a
+  post spans at most two buckets. Inside a bucket, a running maximum of the
+  start instants over rows in arrival order gives each row its post; rows
+  before the bucket's first start belong to the last post started in the
+  previous bucket, read from a table of one row per bucket.
 
 Exact repeats of a row (a landed file delivered twice) are one row here.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.epoch import MICROS_PER_SECOND, epoch_micros, floor_div
+from tagpulse.functions.epoch import epoch_micros, floor_div
 
-_BUCKET = MICROS_PER_SECOND
+# Longest post, in lines, that reassembly keeps whole (a 10 ms arrival bucket).
+MAX_POST_LINES = 10_000
 
 
-def relay_posts(lines: DataFrame) -> DataFrame:
+def relay_posts(lines: DataFrame, max_post_lines: int = MAX_POST_LINES) -> DataFrame:
     """One row per reassembled post: ``received_at`` of its first line, ``lines`` and ``text``.
 
-    ``text`` joins the lines with LF; a trailing CR stays on its line.
+    ``text`` joins the lines with LF; a trailing CR stays on its line. Rows
+    sharing one arrival instant keep line order.
     """
     rows = lines.select("line", epoch_micros(F.col("received_at")).alias("t")).distinct()
     instants = rows.select("t").distinct()
     after = instants.select((F.col("t") + 1).alias("t"))
-    bucket = floor_div(F.col("t"), _BUCKET)
-    starts = instants.join(after, "t", "left_anti").select(F.col("t").alias("start"), bucket.alias("bucket"))
-    probes = rows.select("line", "t", F.explode(F.array(bucket, bucket - 1)).alias("bucket"))
-    matched = probes.join(starts, "bucket").where(F.col("start") <= F.col("t"))
-    owned = matched.groupBy("line", "t").agg(F.max("start").alias("start"))
+    starts = instants.join(after, "t", "left_anti").select("t", F.col("t").alias("start_t"))
+    bucket = floor_div(F.col("t"), max_post_lines)
+    marked = rows.join(starts, "t", "left").withColumn("bucket", bucket)
+    running = Window.partitionBy("bucket").orderBy("t", "line").rowsBetween(Window.unboundedPreceding, 0)
+    local = marked.withColumn("local_start", F.max("start_t").over(running))
+    last_start = starts.groupBy(floor_div(F.col("t"), max_post_lines).alias("bucket")).agg(
+        F.max("start_t").alias("carried")
+    )
+    previous = last_start.select((F.col("bucket") + 1).alias("bucket"), "carried")
+    owned = local.join(previous, "bucket", "left").select(
+        "line", "t", F.coalesce("local_start", "carried").alias("start")
+    )
     posts = owned.groupBy("start").agg(
         F.array_sort(F.collect_list(F.struct("t", "line"))).alias("_parts"), F.count(F.lit(1)).alias("lines")
     )

@@ -209,5 +209,8 @@ def tag_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relay_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts rebuilt from the line stream: rows received 1 µs apart joined back into one text."""
+    """Posts rebuilt from the line stream: rows received 1 µs apart joined back into one text.
+
+    Posts of up to ``relay.MAX_POST_LINES`` lines are kept whole.
+    """
     return Y.relay_posts(common.relay_lines(spark, root))
