@@ -116,47 +116,58 @@ def _folded_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def author_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Per author and watched tag: occurrences and distinct posts."""
     return I.author_tag_counts(_watched(spark, root))
 
 
 def top_authors_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    """The ten authors mentioning each watched tag most, with their share."""
     return I.top_authors_per_tag(I.author_tag_counts(_watched(spark, root)))
 
 
 def lang_tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Watched tag occurrences per post language."""
     return I.lang_tag_counts(_watched(spark, root))
 
 
 def arrival_vs_event_window_shift(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag: mentions an arrival-time count puts in another window."""
     return I.arrival_vs_event_window_shift(_watched(spark, root))
 
 
 def case_variant_loss(spark: SparkSession, root: str) -> DataFrame:
+    """Per watched tag: mentions lost by case-sensitive counting."""
     return I.case_variant_loss(_watched(spark, root), common.watchlist(spark, root))
 
 
 def all_hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Every hashtag per UTC event hour, case folded."""
     return I.all_hashtag_counts(_hashtags(spark, root))
 
 
 def top_hashtags_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """The ten most frequent hashtags of each UTC event hour."""
     return I.top_hashtags_per_hour(I.all_hashtag_counts(_hashtags(spark, root)))
 
 
 def hashtag_first_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Every hashtag's first and last event time, volume and active hours."""
     return I.hashtag_first_seen(_hashtags(spark, root))
 
 
 def tag_cooccurrence(spark: SparkSession, root: str) -> DataFrame:
+    """Posts holding each pair of different watched tags."""
     sets = C.tag_sets(common.accepted(spark, root), C.watched_keep(common.watchlist(spark, root)))
     return C.tag_pairs(sets)
 
 
 def tag_cooccurrence_components(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags grouped into clusters linked by shared posts."""
     return C.connected_components(C.tag_sets(common.accepted(spark, root), C.hashtag_keep))
 
 
 def tag_cooccurrence_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Hashtags ranked by PageRank in the co-mention graph."""
     scores = C.pagerank(C.tag_sets(common.accepted(spark, root), C.hashtag_keep))
     # Scores equal in exact arithmetic can differ in the last bits after summation
     # in another order, so ranks compare scores rounded to 13 decimal places.
@@ -165,34 +176,42 @@ def tag_cooccurrence_rank(spark: SparkSession, root: str) -> DataFrame:
 
 
 def tag_hourly_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Least-squares line through each watched tag's hourly counts."""
     return R.tag_hourly_trend(_folded_counts(spark, root), TREND_SPAN_START, TREND_SPAN_HOURS)
 
 
 def tag_spike_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Windows where a watched tag jumps far above its recent level."""
     return R.tag_spike_windows(_folded_counts(spark, root))
 
 
 def window_count_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each watched tag's next window counts forecast from stored history."""
     return R.window_count_forecast(common.tag_history(spark, root), common.watchlist(spark, root))
 
 
 def approx_distinct_authors_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct authors per watched tag and UTC day."""
     return A.approx_distinct_authors_per_tag(_watched(spark, root))
 
 
 def approx_distinct_hashtags_per_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct hashtags per UTC event hour."""
     return A.approx_distinct_hashtags_per_hour(_hashtags(spark, root))
 
 
 def approx_top_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """Heavy-hitter hashtags of the whole feed with their counts."""
     return A.approx_top_hashtags(_hashtags(spark, root))
 
 
 def approx_arrival_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated median, 90th and 99th percentile arrival lag per event hour."""
     return A.approx_arrival_lag_quantiles(common.accepted(spark, root))
 
 
 def approx_window_count_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated typical and peak window counts of each watched tag."""
     return A.approx_window_count_quantiles(_folded_counts(spark, root))
 
 

@@ -192,26 +192,32 @@ def token_view(spark: SparkSession, root: str) -> DataFrame:
 
 
 def word_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of every distinct token, ranked from the most frequent down."""
     return T.word_counts(T.tokenize(common.accepted(spark, root)))
 
 
 def hashtag_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Every token that starts with '#', the bare '#' included."""
     return T.hashtag_tokens(T.tokenize(common.accepted(spark, root)))
 
 
 def watched_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of watched tags, each spelling kept, with its upper-case form."""
     return T.watched_tokens(common.accepted(spark, root), common.watchlist(spark, root))
 
 
 def post_time_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Every post with an event time and its 10-second window."""
     return W.post_time_windows(common.accepted(spark, root))
 
 
 def late_posts(spark: SparkSession, root: str) -> DataFrame:
+    """Posts that landed more than 10 seconds after their window closed."""
     return W.late_posts(common.accepted(spark, root))
 
 
 def arrival_lag_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    """Per event hour: posts, late posts, mean and largest arrival lag."""
     return W.arrival_lag_by_hour(common.accepted(spark, root))
 
 
@@ -225,24 +231,30 @@ def windowed_tag_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def windowed_tag_counts_folded(spark: SparkSession, root: str) -> DataFrame:
+    """Watched tag counts per 10-second event-time window with case folded."""
     return W.windowed_tag_counts(_watched(spark, root), fold_case=True)
 
 
 def watched_tag_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of each watched spelling over the whole feed."""
     return W.watched_tag_totals(_watched(spark, root))
 
 
 def window_counts_ordered(spark: SparkSession, root: str) -> DataFrame:
+    """Each window's watched counts ranked from the highest down."""
     return W.window_counts_ordered(W.windowed_tag_counts(_watched(spark, root)))
 
 
 def window_preview(spark: SparkSession, root: str) -> DataFrame:
+    """The first 20 ranked counts of each window."""
     return W.window_preview(W.window_counts_ordered(W.windowed_tag_counts(_watched(spark, root))))
 
 
 def distinct_posts_per_tag(spark: SparkSession, root: str) -> DataFrame:
+    """Per window and tag: occurrences and the distinct posts carrying them."""
     return W.distinct_posts_per_tag(_watched(spark, root))
 
 
 def tag_share_per_window(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag's share of the watched occurrences in its window."""
     return W.tag_share_per_window(W.windowed_tag_counts(_watched(spark, root), fold_case=True))

@@ -84,22 +84,27 @@ def totals_map(spark: SparkSession, root: str, start: int = RANGE_START, end: in
 
 
 def sum_by_name(spark: SparkSession, root: str) -> DataFrame:
+    """Total stored count and records per tag name over the whole history."""
     return H.sum_by_name(common.tag_history(spark, root))
 
 
 def hourly_tag_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counts rolled up per tag name and UTC hour."""
     return H.hourly_tag_totals(common.tag_history(spark, root))
 
 
 def daily_tag_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Stored counts rolled up per tag name and UTC date."""
     return H.daily_tag_totals(common.tag_history(spark, root))
 
 
 def running_tag_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Each tag name's cumulative stored count over time."""
     return H.running_tag_totals(common.tag_history(spark, root))
 
 
 def dense_tag_series(spark: SparkSession, root: str, start: int = RANGE_START, end: int = RANGE_END) -> DataFrame:
+    """A count for every watched name and window end in a range, zero-filled."""
     return H.dense_tag_series(common.tag_history(spark, root), common.watchlist(spark, root), start, end)
 
 
@@ -123,8 +128,10 @@ def compact_history(spark: SparkSession, root: str, files_per_day: int = 1) -> D
 
 
 def history_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of stored records repeating one name, count and time."""
     return H.history_replay_duplicates(common.tag_history(spark, root))
 
 
 def history_bad_records(spark: SparkSession, root: str) -> DataFrame:
+    """Stored records a range query cannot use or that name no watched tag."""
     return H.history_bad_records(common.tag_history(spark, root), common.watchlist(spark, root))

@@ -138,6 +138,7 @@ def subscribe_topics(spark: SparkSession, root: str) -> DataFrame:
 
 
 def decode_messages(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct message with its count and window time decoded."""
     return M.decode_messages(common.topic_log(spark, root))
 
 
@@ -150,6 +151,7 @@ def rejected_messages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def dedupe_messages(spark: SparkSession, root: str) -> DataFrame:
+    """One message per topic, partition and window key; producer retries dropped."""
     return M.dedupe_messages(M.decode_messages(common.topic_log(spark, root)))
 
 
@@ -163,14 +165,17 @@ def upsert_window_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def unsubscribed_topic_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts published to topics the store never reads."""
     return M.unsubscribed_topic_counts(M.decode_messages(common.topic_log(spark, root)), common.watchlist(spark, root))
 
 
 def message_publish_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic: how long after the window closed its messages were published."""
     return M.message_publish_lag(M.decode_messages(common.topic_log(spark, root)))
 
 
 def offset_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of missing offsets in each topic partition."""
     return M.offset_gaps(common.topic_log(spark, root))
 
 
