@@ -13,13 +13,15 @@ _MODULES = (feed, messages, history, chain, analytics, streams)
 
 
 def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """Public functions of the ``plans`` modules whose first parameters are ``(spark, root)``."""
+    """Public functions of the ``plans`` modules callable as ``job(spark, root)``."""
     found: dict[str, Callable[[SparkSession, str], DataFrame]] = {}
     for module in _MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             if name.startswith("_") or fn.__module__ != module.__name__:
                 continue
-            params = list(inspect.signature(fn).parameters)
-            if params[:2] == ["spark", "root"]:
+            params = list(inspect.signature(fn).parameters.values())
+            names = [p.name for p in params]
+            rest_optional = all(p.default is not inspect.Parameter.empty for p in params[2:])
+            if names[:2] == ["spark", "root"] and rest_optional:
                 found[name] = fn
     return found
