@@ -10,7 +10,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tagpulse.operators import history as H
 from tagpulse.plans import common
+from tagpulse.plans.history import RANGE_END, RANGE_START
 from tagpulse.sources.tables import stream_table
 from tagpulse.sources.workspace import new_run_dir
 from tagpulse.streaming import jobs as S
@@ -87,3 +89,23 @@ def archive_counts_stream(spark: SparkSession, root: str, max_files_per_trigger:
     for query in queries:
         query.awaitTermination()
     return spark.read.schema(HISTORY_SCHEMA).parquet(f"{out}/history").drop("dt")
+
+
+def feed_to_totals_stream(
+    spark: SparkSession, root: str, start: int = RANGE_START, end: int = RANGE_END, fold_case: bool = False
+) -> DataFrame:
+    """The whole chain as two chained streams, then the range query over the stored history.
+
+    The feed stream publishes each closed window to the topic log; a second
+    stream follows that log into the date-partitioned history. With the whole
+    feed in one micro-batch every window that closes before the end of the
+    input is stored, so ranges that end before the last window agree with
+    ``chain.feed_to_totals``.
+    """
+    out = new_run_dir(spark, "feed_to_totals_stream")
+    wl = common.watchlist(spark, root)
+    feed = stream_table(spark, root, "feed_lines")
+    S.publish_window_counts_stream(feed, wl, f"{out}/topics", f"{out}/checkpoint/publish", fold_case).awaitTermination()
+    S.archive_published_stream(spark, f"{out}/topics", wl, f"{out}/history", f"{out}/checkpoint/archive").awaitTermination()
+    history = spark.read.schema("name STRING, count BIGINT, time BIGINT, dt DATE").parquet(f"{out}/history")
+    return H.range_totals(history, start, end)

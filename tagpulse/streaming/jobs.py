@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagpulse.functions.codec import encode_integer
+from tagpulse.functions.codec import decode_integer, encode_integer
 from tagpulse.functions.text import fold, is_hashtag, token_array
 from tagpulse.operators import messages as M
 from tagpulse.operators import posts as P
@@ -250,3 +250,67 @@ def archive_counts_stream(
         with_trigger(history_writer, trigger).start(history),
         with_trigger(reject_writer, trigger).start(rejects),
     ]
+
+
+PUBLISHED_SCHEMA = "key BINARY, value BINARY, published_at TIMESTAMP, topic STRING"
+
+
+def publish_window_counts_stream(
+    feed: DataFrame,
+    watchlist: Watchlist,
+    topic_log: str,
+    checkpoint: str,
+    fold_case: bool = False,
+    trigger: str | None = None,
+    delay: str = WINDOW,
+) -> StreamingQuery:
+    """Publish each closed event-time window's counts as messages, one folder per topic.
+
+    Append mode emits a window once, after the watermark passes its end, so
+    every message is final and the file sink commits it exactly once.
+    """
+    counts = event_time_counts(feed, watchlist, fold_case, delay)
+    messages = counts.select(
+        topic_name(F.col("word")).alias("topic"),
+        encode_integer(F.col("window_end")).alias("key"),
+        encode_integer(F.col("total")).alias("value"),
+        F.current_timestamp().alias("published_at"),
+    )
+    writer = (
+        messages.writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("topic")
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, trigger).start(topic_log)
+
+
+def archive_published_stream(
+    spark: SparkSession,
+    topic_log: str,
+    watchlist: Watchlist,
+    history: str,
+    checkpoint: str,
+    trigger: str | None = None,
+) -> StreamingQuery:
+    """Follow a published topic log and append its subscribed counts to the history store.
+
+    The log is another query's file sink, so only committed files are read.
+    Its messages are final and unique per topic and window, so no
+    deduplication state is needed.
+    """
+    log = spark.readStream.schema(PUBLISHED_SCHEMA).parquet(topic_log)
+    subscribed = M.subscribe(log, watchlist)
+    records = subscribed.select(
+        F.col("topic").alias("name"),
+        decode_integer(F.col("value")).alias("count"),
+        F.coalesce(decode_integer(F.col("key")), F.unix_seconds(F.col("published_at"))).alias("time"),
+    ).where(F.col("count").isNotNull())
+    writer = (
+        with_history_date(records)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("dt")
+        .option("checkpointLocation", checkpoint)
+    )
+    return with_trigger(writer, trigger).start(history)

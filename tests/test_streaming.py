@@ -200,3 +200,11 @@ def test_event_time_stream_restart_matches_single_run(spark, odd):
     b = spark.read.schema(streams.COUNTS_SCHEMA).parquet(f"{split}/c")
     assert a.count() > 0
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_streamed_chain_matches_batch_chain(spark, scale):
+    from tagpulse.plans import chain
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
+    assert_same_rows(streams.feed_to_totals_stream(spark, root), root, chain.FEED_TO_TOTALS_SQL)
