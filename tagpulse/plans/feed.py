@@ -135,6 +135,7 @@ WHERE EXISTS (SELECT 1 FROM watchlist w WHERE contains(upper(accepted.text), upp
 
 
 REJECTED_SCHEMA = "value STRING, landed_at TIMESTAMP, source_file STRING, reason STRING"
+DEDUPED_SCHEMA = "post_id BIGINT, ts_us BIGINT, text STRING, landed_at TIMESTAMP, deliveries BIGINT"
 
 
 def accepted_posts(spark: SparkSession, root: str) -> DataFrame:
@@ -153,7 +154,7 @@ def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     """One row per post id, written as a table clustered by post id."""
     out = new_run_dir(spark, "dedupe_posts")
     sinks.write_keyed(P.dedupe_posts(common.feed(spark, root)), f"{out}/posts", "post_id")
-    return spark.read.parquet(f"{out}/posts")
+    return spark.read.schema(DEDUPED_SCHEMA).parquet(f"{out}/posts")
 
 
 STAGED_SCHEMA = (
@@ -177,6 +178,11 @@ def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
         .when(P.is_tracked(F.col("text"), wl), F.lit("tracked"))
     )
     staged = common.classified(spark, root).withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
+    rejected = F.col("outcome") == "rejected"
+    # Only quarantined lines keep the raw line and its file; tracked posts keep their fields.
+    staged = staged.withColumn("value", F.when(rejected, F.col("value"))).withColumn(
+        "source_file", F.when(rejected, F.col("source_file"))
+    )
     columns = [c.split()[0] for c in STAGED_SCHEMA.split(", ")]
     staged.select(*columns).write.partitionBy("outcome").parquet(f"{out}/staged")
     stored = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
