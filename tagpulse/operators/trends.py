@@ -92,16 +92,19 @@ def tag_spike_windows(
 
 
 def window_count_forecast(
-    history: DataFrame, watchlist: Watchlist, horizon: int = 6, alpha: float = 0.05, step: int = 10
+    history: DataFrame, watchlist: Watchlist, horizon: int = 6, alpha: float = 0.01, step: int = 10
 ) -> DataFrame:
     """Forecast each watched name's next ``horizon`` window counts from the stored history.
 
     Stored records go to the window end ``e`` with ``e - step < time <= e``.
-    Per name, the level is an exponentially weighted mean over every window
-    from its first to its last stored window, with missing windows as zeros;
-    weights ``(1 - alpha)^age`` are summed in closed form, so the zero windows
-    are never materialised. The forecast is flat at that level, alongside the
-    mean count of the same time-of-day slot over the stored days.
+    The forecast starts after the latest stored window of any watched name
+    (the history's "now"), so a name that went quiet is not judged from its
+    last burst. Per name, the level is an exponentially weighted mean over
+    every window from its first stored window to now, missing windows
+    counting as zeros; the weights ``(1 - alpha)^age`` are summed in closed
+    form, so the zero windows are never materialised. The forecast is flat at
+    that level, next to the mean count of the same time-of-day slot over the
+    stored days.
     """
     names = watchlist.topic_list
     per_window = (
@@ -109,25 +112,25 @@ def window_count_forecast(
         .groupBy("name", window_end_for_time(F.col("time"), step).alias("window_end"))
         .agg(F.sum("count").cast("double").alias("y"))
     )
-    bounds = per_window.groupBy("name").agg(F.min("window_end").alias("first_end"), F.max("window_end").alias("last_end"))
-    joined = per_window.join(bounds, "name")
+    now = per_window.agg(F.max("window_end")).scalar()
+    first = per_window.groupBy("name").agg(F.min("window_end").alias("first_end"))
+    joined = per_window.join(first, "name")
     decay = 1.0 - alpha
-    age = (F.col("last_end") - F.col("window_end")) / F.lit(float(step))
+    age = (now - F.col("window_end")) / F.lit(float(step))
     slots_per_day = 86_400 // step
     slot = F.pmod(F.call_function("div", F.col("window_end"), F.lit(step)), F.lit(slots_per_day))
-    level = joined.groupBy("name", "first_end", "last_end").agg(
-        F.sum(F.col("y") * F.pow(F.lit(decay), age)).alias("_num")
-    )
-    windows = (F.col("last_end") - F.col("first_end")) / F.lit(float(step)) + F.lit(1.0)
+    level = joined.groupBy("name", "first_end").agg(F.sum(F.col("y") * F.pow(F.lit(decay), age)).alias("_num"))
+    windows = (now - F.col("first_end")) / F.lit(float(step)) + F.lit(1.0)
     level = level.select(
-        "name", "first_end", "last_end",
+        "name",
         (F.col("_num") * F.lit(alpha) / (F.lit(1.0) - F.pow(F.lit(decay), windows))).alias("level"),
         (windows / F.lit(float(slots_per_day))).alias("_days"),
+        now.alias("_now"),
     )
     slot_sums = joined.groupBy("name", slot.alias("slot")).agg(F.sum("y").alias("_slot_sum"))
     ahead = level.select(
         "name", "level", "_days",
-        F.explode(F.sequence(F.col("last_end") + step, F.col("last_end") + horizon * step, F.lit(step))).alias("window_end"),
+        F.explode(F.sequence(F.col("_now") + step, F.col("_now") + horizon * step, F.lit(step))).alias("window_end"),
     )
     ahead = ahead.withColumn("slot", F.pmod(F.call_function("div", F.col("window_end"), F.lit(step)), F.lit(slots_per_day)))
     return ahead.join(slot_sums, ["name", "slot"], "left").select(

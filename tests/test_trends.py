@@ -53,3 +53,24 @@ def test_forecast_counts_missing_windows_as_zero(spark):
     history = spark.createDataFrame(rows, "_id string, name string, count bigint, time bigint")
     got = R.window_count_forecast(history, wl, horizon=1, alpha=0.01).collect()
     assert len(got) == 1 and 4.5 < got[0].forecast < 5.5
+
+
+def test_forecast_beats_zero_on_held_out_windows(spark):
+    from tagpulse.plans.common import tag_history, watchlist
+
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    history = tag_history(spark, root).where("time IS NOT NULL AND count IS NOT NULL").cache()
+    wl = watchlist(spark, root)
+    rows = history.select("name", "count", "time").collect()
+    # Twelve cut points two hours apart, each followed by ten minutes of held-out windows.
+    cuts = [1712923200 + k * 2 * 3600 + 1234 for k in range(12)]
+    ours, zero = 0.0, 0.0
+    for cut in cuts:
+        forecast = R.window_count_forecast(history.where(f"time <= {cut}"), wl, horizon=60).collect()
+        for f in forecast:
+            actual = sum(r["count"] for r in rows if r.name == f.name and f.window_end - 10 < r.time <= f.window_end)
+            ours += (f.forecast - actual) ** 2
+            zero += actual**2
+    history.unpersist()
+    # The level estimates the mean count, so it must beat the zero forecast in squared error.
+    assert zero > 0 and ours < zero
