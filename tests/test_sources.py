@@ -44,3 +44,30 @@ def test_history_store_round_trip(spark, sf001):
     assert back.exceptAll(records).count() == 0 and records.exceptAll(back).count() == 0
     days = {p for p in os.listdir(f"{folder}/history") if p.startswith("dt=")}
     assert len(days) == records.select(F.to_date(F.timestamp_seconds("time"))).distinct().count()
+
+
+def test_ingest_stream_over_landed_json_lines(spark):
+    from tagpulse.sources.watchlist import Watchlist
+    from tagpulse.streaming import jobs
+
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    # Lines made up for the test, landed as two files: posts, a bad line and a notice.
+    files = [
+        ['{"id":1,"ts_us":5,"text":"go #RCB"}', '{"text":'],
+        ['{"id":2,"ts_us":6,"text":"nothing here"}', '{"delete":{"status":{"id":1}}}', '{"id":3,"text":"#rcb again"}'],
+    ]
+    for i, lines in enumerate(files):
+        path = os.path.join(folder, f"part-{i}.jsonl")
+        with open(path, "w", encoding="utf-8") as f:
+            f.write("\n".join(lines) + "\n")
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    stream = connectors.read_feed(spark, folder, streaming=True, fmt="text")
+    wl = Watchlist.from_tags(["#RCB"])
+    jobs.ingest_feed_stream(stream, wl, out, f"{out}/ck").awaitTermination()
+    tracked = sorted((r.post_id, r.text) for r in spark.read.parquet(f"{out}/tracked").collect())
+    assert tracked == [(1, "go #RCB"), (3, "#rcb again")]
+    reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
+    assert reasons == ["no_text", "not_json"]
+    sources = {r.source_file.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{out}/quarantine").collect()}
+    assert sources == {"part-0.jsonl", "part-1.jsonl"}
