@@ -17,9 +17,7 @@ from tagpulse.sources.tables import stream_table
 from tagpulse.sources.workspace import new_run_dir
 from tagpulse.streaming import jobs as S
 
-TRACKED_SCHEMA = "post_id BIGINT, ts_us BIGINT, text STRING, landed_at TIMESTAMP, batch_id BIGINT"
 COUNTS_SCHEMA = "window_start BIGINT, window_end BIGINT, word STRING, total BIGINT"
-BATCH_COUNTS_SCHEMA = "word STRING, total BIGINT, batch_id BIGINT"
 HISTORY_SCHEMA = "name STRING, count BIGINT, time BIGINT, partition INT, offset BIGINT, dt DATE"
 
 _LIVE = r"""
@@ -41,8 +39,9 @@ def ingest_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: in
     """Tracked posts of the feed read as a stream; quarantine and line folder written once per batch."""
     out = new_run_dir(spark, "ingest_feed_stream")
     feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
-    S.ingest_feed_stream(feed, common.watchlist(spark, root), out, f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema(TRACKED_SCHEMA).parquet(f"{out}/tracked").drop("batch_id")
+    for query in S.ingest_feed_stream(feed, common.watchlist(spark, root), out, f"{out}/checkpoint"):
+        query.awaitTermination()
+    return S.tracked_posts(spark, out)
 
 
 def windowed_tag_counts_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -76,7 +75,7 @@ def per_batch_tag_counts(spark: SparkSession, root: str, max_files_per_trigger:
     out = new_run_dir(spark, "per_batch_tag_counts")
     lines = stream_table(spark, root, "relay_lines", max_files_per_trigger)
     S.per_batch_tag_counts(lines, common.watchlist(spark, root), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
-    return spark.read.schema(BATCH_COUNTS_SCHEMA).parquet(f"{out}/counts").select("batch_id", "word", "total")
+    return S.batch_counts(spark, f"{out}/counts")
 
 
 def archive_counts_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:

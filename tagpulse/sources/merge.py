@@ -10,7 +10,7 @@ gives the same table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -54,3 +54,23 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], schema: str, ti
         .partitionBy("dt")
         .parquet(path)
     )
+
+
+def compact_store(spark: SparkSession, path: str, schema: str, files_per_day: int = 1, sort_by: tuple[str, ...] = ("name", "time")) -> None:
+    """Rewrite every date partition of the store at ``path`` into ``files_per_day`` files.
+
+    Dynamic partition overwrite writes the new files to a staging folder and
+    swaps each date in at job commit, so readers see either the old files or
+    the complete new ones, and every record is kept exactly once.
+    """
+    store = spark.read.schema(schema).parquet(path)
+    columns = [c.strip().split()[0] for c in schema.split(",")]
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in columns if c != "dt"]), F.lit(files_per_day))
+    (
+        store.repartition("dt", spread)
+        .sortWithinPartitions("dt", *sort_by)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("dt")
+        .parquet(path)
+    )

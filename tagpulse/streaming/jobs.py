@@ -1,13 +1,14 @@
 """Continuous versions of the jobs, on Structured Streaming with checkpoints.
 
 Every query keeps its progress in a checkpoint folder and writes through a
-sink that tolerates a replayed micro-batch:
+sink that tolerates a replayed micro-batch, without deleting anything:
 
-- File sinks (append mode) commit each batch once through their own log.
-- ``foreachBatch`` sinks write each batch into its own ``batch_id``
-  partition with dynamic partition overwrite; a batch replayed after a
-  failure carries the same id and the same rows, so it replaces its own
-  earlier output instead of adding to it.
+- File sinks (append mode) commit each batch once through their own log, and
+  a stream that follows such a folder reads only committed files.
+- ``foreachBatch`` sinks append each batch into its own ``batch_id``
+  partition. A batch replayed after a failure carries the same id and the
+  same rows, so a replay can only repeat identical rows inside that
+  partition; the readers of these outputs collapse such repeats.
 
 ``trigger`` is ``None`` to process what is available and stop
 (``availableNow``), or an interval such as ``"10 seconds"``.
@@ -39,15 +40,10 @@ def with_trigger(writer: DataStreamWriter, trigger: str | None) -> DataStreamWri
     return writer.trigger(processingTime=trigger)
 
 
-def write_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
-    """Write one micro-batch's rows into ``path/batch_id=<id>``, replacing an earlier attempt."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .format(fmt)
-        .save(path)
+def append_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "parquet") -> None:
+    """Append one micro-batch's rows under ``path/batch_id=<id>``."""
+    df.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy("batch_id").format(fmt).save(
+        path
     )
 
 
@@ -59,28 +55,77 @@ def for_each_batch(
     return with_trigger(writer, trigger).start()
 
 
+STAGED_SCHEMA = (
+    "post_id BIGINT, ts_us BIGINT, text STRING, landed_at TIMESTAMP, value STRING, source_file STRING, "
+    "reason STRING, outcome STRING"
+)
+
+
+def staged_feed(feed: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Labelled feed lines that matter downstream: tracked posts and rejected lines.
+
+    Only rejected lines keep the raw line and its file; tracked posts keep
+    their fields. ``outcome`` is ``tracked`` or ``rejected``.
+    """
+    labelled = P.classify_feed(feed)
+    rejected = F.col("reason").isNotNull()
+    outcome = F.when(rejected, F.lit("rejected")).when(P.is_tracked(F.col("text"), watchlist), F.lit("tracked"))
+    return labelled.select(
+        "post_id", "ts_us", "text", "landed_at",
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.col("source_file")).alias("source_file"),
+        "reason",
+        outcome.alias("outcome"),
+    ).where(F.col("outcome").isNotNull())
+
+
 def ingest_feed_stream(
     feed: DataFrame, watchlist: Watchlist, out: str, checkpoint: str, trigger: str | None = None
-) -> StreamingQuery:
+) -> list[StreamingQuery]:
     """Continuously sort landed feed lines into tracked posts, their text lines and a quarantine.
 
-    Each micro-batch is parsed once and kept for its three writes:
-    ``out/tracked`` (post rows), ``out/lines`` (UTF-8 text) and
-    ``out/quarantine`` (rejected lines with the reason).
+    One query parses the feed once and stages tracked posts and rejected
+    lines in a parquet file sink partitioned by outcome (``out/staged``; the
+    tracked posts are its ``outcome=tracked`` part). Two more queries follow
+    that folder: one writes the quarantine (``out/quarantine``), one the UTF-8
+    text lines (``out/lines``). Every sink commits each batch exactly once.
+    With ``trigger=None`` the staging query finishes before the others start.
     """
+    spark = feed.sparkSession
+    staging = (
+        staged_feed(feed, watchlist)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .partitionBy("outcome")
+        .option("checkpointLocation", f"{checkpoint}/staged")
+    )
+    queries = [with_trigger(staging, trigger).start(f"{out}/staged")]
+    if trigger is None:
+        queries[0].awaitTermination()
+    staged = spark.readStream.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    quarantine = (
+        staged.where(F.col("outcome") == "rejected")
+        .select(*P.REJECTED_COLUMNS)
+        .writeStream.outputMode("append")
+        .format("parquet")
+        .option("checkpointLocation", f"{checkpoint}/quarantine")
+    )
+    lines = (
+        staged.where(F.col("outcome") == "tracked")
+        .select(F.col("text").alias("value"))
+        .writeStream.outputMode("append")
+        .format("text")
+        .option("checkpointLocation", f"{checkpoint}/lines")
+    )
+    queries.append(with_trigger(quarantine, trigger).start(f"{out}/quarantine"))
+    queries.append(with_trigger(lines, trigger).start(f"{out}/lines"))
+    return queries
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        labelled = P.classify_feed(batch).persist()
-        try:
-            tracked = P.tracked_posts(labelled, watchlist)
-            write_batch_partition(tracked, f"{out}/tracked", batch_id)
-            write_batch_partition(tracked.select("text"), f"{out}/lines", batch_id, fmt="text")
-            rejected = labelled.where(F.col("reason").isNotNull()).select(*P.REJECTED_COLUMNS)
-            write_batch_partition(rejected, f"{out}/quarantine", batch_id)
-        finally:
-            labelled.unpersist()
 
-    return for_each_batch(feed, handle, checkpoint, trigger)
+def tracked_posts(spark: SparkSession, out: str) -> DataFrame:
+    """The tracked posts an ingest stream staged under ``out``."""
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    return staged.where(F.col("outcome") == "tracked").select("post_id", "ts_us", "text", "landed_at")
 
 
 def event_time_counts(feed: DataFrame, watchlist: Watchlist, fold_case: bool = False, delay: str = WINDOW) -> DataFrame:
@@ -168,7 +213,7 @@ def live_tag_counts(
                 encode_integer(F.col("total")).alias("value"),
                 F.current_timestamp().alias("published_at"),
             )
-            write_batch_partition(messages, topic_log, batch_id)
+            append_batch_partition(messages, topic_log, batch_id)
         finally:
             changed.unpersist()
 
@@ -195,7 +240,7 @@ def per_batch_tag_counts(
     """Count watched spellings within each micro-batch alone, as the live job did.
 
     Nothing carries over between batches; a batch without watched tokens
-    writes nothing.
+    writes nothing. Read the result with ``batch_counts``.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -204,13 +249,19 @@ def per_batch_tag_counts(
         counts = watched.groupBy("word").agg(F.count(F.lit(1)).alias("total")).persist()
         try:
             if not counts.isEmpty():
-                write_batch_partition(counts, out, batch_id)
+                append_batch_partition(counts, out, batch_id)
         finally:
             counts.unpersist()
 
     return for_each_batch(lines, handle, checkpoint, trigger)
 
 
+def batch_counts(spark: SparkSession, path: str) -> DataFrame:
+    """Per-batch counts written by ``per_batch_tag_counts``; a replayed batch's repeats collapse."""
+    counts = spark.read.schema("word STRING, total BIGINT, batch_id BIGINT").parquet(path)
+    return counts.dropDuplicates(["batch_id", "word"]).select("batch_id", "word", "total")
+
+
 def archive_counts_stream(
     log: DataFrame,
     watchlist: Watchlist,

@@ -29,3 +29,28 @@ def test_merge_replaces_matches_and_inserts_the_rest(spark):
     assert table(spark, path) == expected
     # A day the updates do not touch keeps its files.
     assert sorted(os.listdir(os.path.join(path, "dt=2024-04-13"))) == untouched
+
+
+def test_compact_store_in_place_keeps_every_record(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tagpulse.plans.common import tag_history
+    from tagpulse.sources.merge import compact_store
+    from tagpulse.sources.sinks import append_history
+
+    path = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "history")
+    records = tag_history(spark, sf001).where(F.col("time").isNotNull()).select("name", "count", "time")
+    # Land the history in many small appends, as a live archive would.
+    for part in range(4):
+        append_history(records.where(F.pmod(F.col("time"), F.lit(4)) == part), path)
+    schema = "name STRING, count BIGINT, time BIGINT, dt DATE"
+
+    def files():
+        return sum(len([f for f in os.listdir(os.path.join(path, d)) if f.endswith(".parquet")]) for d in os.listdir(path) if d.startswith("dt="))
+
+    before = files()
+    compact_store(spark, path, schema)
+    stored = spark.read.schema(schema).parquet(path).drop("dt")
+    assert stored.exceptAll(records).count() == 0 and records.exceptAll(stored).count() == 0
+    assert files() < before
+    assert files() == len([d for d in os.listdir(path) if d.startswith("dt=")])

@@ -64,8 +64,9 @@ def test_ingest_stream_over_landed_json_lines(spark):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream = connectors.read_feed(spark, folder, streaming=True, fmt="text")
     wl = Watchlist.from_tags(["#RCB"])
-    jobs.ingest_feed_stream(stream, wl, out, f"{out}/ck").awaitTermination()
-    tracked = sorted((r.post_id, r.text) for r in spark.read.parquet(f"{out}/tracked").collect())
+    for query in jobs.ingest_feed_stream(stream, wl, out, f"{out}/ck"):
+        query.awaitTermination()
+    tracked = sorted((r.post_id, r.text) for r in jobs.tracked_posts(spark, out).collect())
     assert tracked == [(1, "go #RCB"), (3, "#rcb again")]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["no_text", "not_json"]

@@ -54,23 +54,24 @@ def test_ingest_stream_survives_restarts_and_replays(spark, odd):
     wl = watchlist(spark, odd)
 
     def run():
-        S.ingest_feed_stream(stream_table(spark, folder, "feed_lines", 1), wl, out, f"{out}/checkpoint").awaitTermination()
+        for query in S.ingest_feed_stream(stream_table(spark, folder, "feed_lines", 1), wl, out, f"{out}/checkpoint"):
+            query.awaitTermination()
 
     run()
     land(later)
     run()
     # Forget the last commit, as a crash after writing but before committing would:
     # the batch is run again with the same id and must replace its own output.
-    commits = sorted(int(n) for n in os.listdir(f"{out}/checkpoint/commits") if n.isdigit())
-    os.remove(f"{out}/checkpoint/commits/{commits[-1]}")
-    crc = f"{out}/checkpoint/commits/.{commits[-1]}.crc"
+    commits = sorted(int(n) for n in os.listdir(f"{out}/checkpoint/staged/commits") if n.isdigit())
+    os.remove(f"{out}/checkpoint/staged/commits/{commits[-1]}")
+    crc = f"{out}/checkpoint/staged/commits/.{commits[-1]}.crc"
     if os.path.exists(crc):
         os.remove(crc)
     run()
     run()
-    tracked = spark.read.schema(streams.TRACKED_SCHEMA).parquet(f"{out}/tracked").drop("batch_id")
+    tracked = S.tracked_posts(spark, out)
     assert_same_rows(tracked, odd, feed.INGEST_FEED_SQL)
-    quarantine = spark.read.parquet(f"{out}/quarantine").drop("batch_id")
+    quarantine = spark.read.parquet(f"{out}/quarantine")
     assert_same_rows(quarantine, odd, feed.REJECTED_POSTS_SQL)
     lines = spark.read.text(f"{out}/lines")
     _, tracked_rows = spark_rows(tracked)
@@ -172,7 +173,7 @@ def test_per_batch_counts_add_up_to_the_stream(spark, odd):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     wl = watchlist(spark, odd)
     S.per_batch_tag_counts(stream_table(spark, folder, "relay_lines", 1), wl, f"{out}/counts", f"{out}/ck").awaitTermination()
-    per_batch = spark.read.schema(streams.BATCH_COUNTS_SCHEMA).parquet(f"{out}/counts")
+    per_batch = S.batch_counts(spark, f"{out}/counts")
     assert per_batch.select("batch_id").distinct().count() == 4
     totals = {r.word: r.t for r in per_batch.groupBy("word").agg({"total": "sum"}).withColumnRenamed("sum(total)", "t").collect()}
     _, rows = duckdb_rows(odd, "SELECT word, sum(total) FROM (" + streams.LIVE_TAG_COUNTS_SQL + ") GROUP BY word")
