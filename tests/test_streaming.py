@@ -61,7 +61,7 @@ def test_ingest_stream_survives_restarts_and_replays(spark, odd):
     land(later)
     run()
     # Forget the last commit, as a crash after writing but before committing would:
-    # the batch is run again with the same id and must replace its own output.
+    # the batch is run again with the same id and its rows must not appear twice.
     commits = sorted(int(n) for n in os.listdir(f"{out}/checkpoint/staged/commits") if n.isdigit())
     os.remove(f"{out}/checkpoint/staged/commits/{commits[-1]}")
     crc = f"{out}/checkpoint/staged/commits/.{commits[-1]}.crc"
