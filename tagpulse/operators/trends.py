@@ -98,7 +98,7 @@ def window_count_forecast(
 
     Stored records go to the window end ``e`` with ``e - step < time <= e``.
     The forecast starts after the latest stored window of any watched name
-    (the history's "now"), so a name that went quiet is not judged from its
+    (the history's "now"), so a name that went quiet is not forecast from its
     last burst. Per name, the level is an exponentially weighted mean over
     every window from its first stored window to now, missing windows
     counting as zeros; the weights ``(1 - alpha)^age`` are summed in closed

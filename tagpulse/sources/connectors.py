@@ -6,7 +6,7 @@ topic log with the broker record columns (``topic, partition, offset, key,
 value``) and a date-partitioned parquet history. The same functions take a
 ``fmt`` and options, so a broker (``fmt="kafka"``), a socket line source
 (``fmt="socket"``) or a document store connector can be used where its
-package is on the classpath; the column contracts stay the same.
+package is on the classpath; the columns stay the same.
 """
 
 from __future__ import annotations
