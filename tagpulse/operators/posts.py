@@ -86,3 +86,27 @@ def dedupe_posts(feed_or_classified: DataFrame) -> DataFrame:
         F.col("_kept.landed_at").alias("landed_at"),
         "deliveries",
     )
+
+
+STAGED_SCHEMA = (
+    "post_id BIGINT, ts_us BIGINT, text STRING, landed_at TIMESTAMP, value STRING, source_file STRING, "
+    "reason STRING, outcome STRING"
+)
+
+
+def staged_feed(feed: DataFrame, watchlist: Watchlist) -> DataFrame:
+    """Labelled feed lines that matter downstream: tracked posts and rejected lines.
+
+    Only rejected lines keep the raw line and its file; tracked posts keep
+    their fields. ``outcome`` is ``tracked`` or ``rejected``.
+    """
+    labelled = classify_feed(feed)
+    rejected = F.col("reason").isNotNull()
+    outcome = F.when(rejected, F.lit("rejected")).when(is_tracked(F.col("text"), watchlist), F.lit("tracked"))
+    return labelled.select(
+        "post_id", "ts_us", "text", "landed_at",
+        F.when(rejected, F.col("value")).alias("value"),
+        F.when(rejected, F.col("source_file")).alias("source_file"),
+        "reason",
+        outcome.alias("outcome"),
+    ).where(F.col("outcome").isNotNull())

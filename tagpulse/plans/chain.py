@@ -63,7 +63,7 @@ def archive_published(spark: SparkSession, topic_log: str, watchlist: Watchlist,
     sinks.append_history(records, history)
 
 
-STAGED_SCHEMA = (
+SORTED_OUT_SCHEMA = (
     "value STRING, landed_at TIMESTAMP, source_file STRING, reason STRING, ts_us BIGINT, word STRING, kind STRING"
 )
 
@@ -99,7 +99,7 @@ def run_chain(
     """Run every stage under ``out`` and return the range totals read from the stored history."""
     wl = common.watchlist(spark, root)
     sort_out(P.classify_feed(common.feed(spark, root)), wl).write.partitionBy("kind").parquet(f"{out}/staged")
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    staged = spark.read.schema(SORTED_OUT_SCHEMA).parquet(f"{out}/staged")
     quarantine = staged.where(F.col("kind") == "rejected").select(*P.REJECTED_COLUMNS)
     sinks.write_quarantine(quarantine, f"{out}/quarantine")
     watched = staged.where(F.col("kind") == "watched").withColumn("folded", fold(F.col("word")))

@@ -157,12 +157,6 @@ def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.schema(DEDUPED_SCHEMA).parquet(f"{out}/posts")
 
 
-STAGED_SCHEMA = (
-    "post_id BIGINT, ts_us BIGINT, text STRING, landed_at TIMESTAMP, value STRING, source_file STRING, "
-    "reason STRING, outcome STRING"
-)
-
-
 def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
     """Tracked posts of the feed; rejected lines are quarantined and tracked text is written as lines.
 
@@ -173,19 +167,8 @@ def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
     """
     wl = common.watchlist(spark, root)
     out = new_run_dir(spark, "ingest_feed")
-    outcome = (
-        F.when(F.col("reason").isNotNull(), F.lit("rejected"))
-        .when(P.is_tracked(F.col("text"), wl), F.lit("tracked"))
-    )
-    staged = common.classified(spark, root).withColumn("outcome", outcome).where(F.col("outcome").isNotNull())
-    rejected = F.col("outcome") == "rejected"
-    # Only quarantined lines keep the raw line and its file; tracked posts keep their fields.
-    staged = staged.withColumn("value", F.when(rejected, F.col("value"))).withColumn(
-        "source_file", F.when(rejected, F.col("source_file"))
-    )
-    columns = [c.split()[0] for c in STAGED_SCHEMA.split(", ")]
-    staged.select(*columns).write.partitionBy("outcome").parquet(f"{out}/staged")
-    stored = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    P.staged_feed(common.feed(spark, root), wl).write.partitionBy("outcome").parquet(f"{out}/staged")
+    stored = spark.read.schema(P.STAGED_SCHEMA).parquet(f"{out}/staged")
     sinks.write_quarantine(stored.where(F.col("outcome") == "rejected").select(*P.REJECTED_COLUMNS), f"{out}/quarantine")
     tracked = stored.where(F.col("outcome") == "tracked").select("post_id", "ts_us", "text", "landed_at")
     sinks.write_lines(tracked, f"{out}/lines")

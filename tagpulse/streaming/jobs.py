@@ -55,30 +55,6 @@ def for_each_batch(
     return with_trigger(writer, trigger).start()
 
 
-STAGED_SCHEMA = (
-    "post_id BIGINT, ts_us BIGINT, text STRING, landed_at TIMESTAMP, value STRING, source_file STRING, "
-    "reason STRING, outcome STRING"
-)
-
-
-def staged_feed(feed: DataFrame, watchlist: Watchlist) -> DataFrame:
-    """Labelled feed lines that matter downstream: tracked posts and rejected lines.
-
-    Only rejected lines keep the raw line and its file; tracked posts keep
-    their fields. ``outcome`` is ``tracked`` or ``rejected``.
-    """
-    labelled = P.classify_feed(feed)
-    rejected = F.col("reason").isNotNull()
-    outcome = F.when(rejected, F.lit("rejected")).when(P.is_tracked(F.col("text"), watchlist), F.lit("tracked"))
-    return labelled.select(
-        "post_id", "ts_us", "text", "landed_at",
-        F.when(rejected, F.col("value")).alias("value"),
-        F.when(rejected, F.col("source_file")).alias("source_file"),
-        "reason",
-        outcome.alias("outcome"),
-    ).where(F.col("outcome").isNotNull())
-
-
 def ingest_feed_stream(
     feed: DataFrame, watchlist: Watchlist, out: str, checkpoint: str, trigger: str | None = None
 ) -> list[StreamingQuery]:
@@ -93,7 +69,7 @@ def ingest_feed_stream(
     """
     spark = feed.sparkSession
     staging = (
-        staged_feed(feed, watchlist)
+        P.staged_feed(feed, watchlist)
         .writeStream.outputMode("append")
         .format("parquet")
         .partitionBy("outcome")
@@ -102,7 +78,7 @@ def ingest_feed_stream(
     queries = [with_trigger(staging, trigger).start(f"{out}/staged")]
     if trigger is None:
         queries[0].awaitTermination()
-    staged = spark.readStream.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    staged = spark.readStream.schema(P.STAGED_SCHEMA).parquet(f"{out}/staged")
     quarantine = (
         staged.where(F.col("outcome") == "rejected")
         .select(*P.REJECTED_COLUMNS)
@@ -124,7 +100,7 @@ def ingest_feed_stream(
 
 def tracked_posts(spark: SparkSession, out: str) -> DataFrame:
     """The tracked posts an ingest stream staged under ``out``."""
-    staged = spark.read.schema(STAGED_SCHEMA).parquet(f"{out}/staged")
+    staged = spark.read.schema(P.STAGED_SCHEMA).parquet(f"{out}/staged")
     return staged.where(F.col("outcome") == "tracked").select("post_id", "ts_us", "text", "landed_at")
 
 
