@@ -120,8 +120,8 @@ def pagerank(
     the scores of every component are rescaled to that mass at each check,
     which leaves only the faster mixing inside components. ``rounds_per_check``
     rounds run as one job (a round reads the previous scores once), then the
-    scores are rescaled and checkpointed, and the loop stops when the L1
-    change of the last round is below ``tolerance``.
+    scores are rescaled and checkpointed, and the loop stops when their L1
+    change since the previous checkpoint is below ``tolerance``.
     """
     spark = sets.sparkSession
     checkpoint_root(spark)
@@ -162,9 +162,11 @@ def pagerank(
         rescaled = current.join(components, "tag").select(
             "tag", "W", (F.col("score") * mass / F.sum("score").over(in_component)).alias("score")
         )
+        previous = scores.select("tag", F.col("score").alias("_before"))
         scores = rescaled.checkpoint()
-        step = pagerank_round(scores, linked, in_set, base, damping, spread_iso).withColumnRenamed("score", "_next")
-        delta = step.join(scores, "tag").agg(F.sum(F.abs(F.col("_next") - F.col("score")))).first()[0] or 0.0
+        # The change over the last ``rounds_per_check`` rounds bounds the change of the last
+        # round from above, so stopping on it is at least as strict.
+        delta = scores.join(previous, "tag").agg(F.sum(F.abs(F.col("score") - F.col("_before")))).first()[0] or 0.0
         if delta < tolerance:
             break
     isolated = degree.where(F.col("W") == 0).select("tag", F.lit(iso_score).alias("score"))
