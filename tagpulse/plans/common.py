@@ -34,4 +34,4 @@ def tag_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relay_lines(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "relay_lines")
+    return spread(read_table(spark, root, "relay_lines"))
