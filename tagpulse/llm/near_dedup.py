@@ -88,21 +88,22 @@ def _draws() -> tuple[np.ndarray, ...]:
     r = rng.gamma(2, 1, 1 << 16).astype("f4")
     log_c = np.log(rng.gamma(2, 1, 1 << 16)).astype("f4")
     beta = rng.random(1 << 16).astype("f4")
-    factors = rng.integers(1, 1 << 63, BANDS * ROWS, "u8") | np.uint64(1)
-    return r, (1 / r).astype("f4"), log_c, beta, factors[:, None]
+    factors = rng.integers(1, 1 << 32, (2, BANDS * ROWS, 1), "u4") | np.uint32(1)
+    return r, (1 / r).astype("f4"), log_c, beta, factors
 
 
 def weighted_samples(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 64-bit value per sample: the shingle drawn and its quantised weight."""
     r, inverse, log_c, beta, factors = _draws()
-    best, drawn = np.full(len(factors), np.inf, "f4"), np.zeros(len(factors), "u8")
+    best, drawn = np.full(BANDS * ROWS, np.inf, "f4"), np.zeros(BANDS * ROWS, "u8")
     for at in range(0, len(codes), 4096):
         own, log_w = codes[at : at + 4096], np.log(weights[at : at + 4096])
-        hashes = own * factors
-        first, second = hashes >> np.uint64(48), (hashes >> np.uint64(32)) & np.uint64(0xFFFF)
-        shift = beta[first]
-        level = np.floor(log_w * inverse[first] + shift)
-        value = log_c[second] - r[first] * (level - shift + 1)
+        short = (own >> np.uint64(32)).astype("u4")
+        first, second = ((short * factor >> np.uint32(16)).astype(np.intp) for factor in factors)
+        # Indexes have 16 bits, so nothing is clipped; the mode only spares a check of bounds.
+        shift = beta.take(first, mode="clip")
+        level = np.floor(log_w * inverse.take(first, mode="clip") + shift)
+        value = log_c.take(second, mode="clip") - r.take(first, mode="clip") * (level - shift + 1)
         least = value.argmin(axis=1)[:, None]
         smallest = np.take_along_axis(value, least, 1)[:, 0]
         sample = mix(own[least[:, 0]] + np.take_along_axis(level, least, 1)[:, 0].astype("i8").view("u8"))
