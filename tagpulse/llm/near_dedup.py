@@ -163,16 +163,18 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     """Find pairs worth verifying in rows ``bucket, id, mate, marks`` sorted by bucket and id.
 
     Samples estimate the similarity of a row to the rows before it in its
-    bucket. Rows that are surely similar form a cluster, and a row is paired
-    with one member of each cluster it may belong to: the first one surely
-    similar, else the closest. So a bucket of n copies gives about n pairs.
+    bucket. A row is paired with one member of each cluster it may belong to:
+    the first one that is surely similar, else the closest. Clusters joined by
+    a row that seems similar to both become one, so a bucket of n copies gives
+    about n pairs.
 
     Runs twice: before the shuffle on the rows that share a task, passing on
     up to 32 rows of each cluster (``forward``), then on what is left of each
     bucket. A bucket that holds most documents so reaches its task as a few
     rows. A pair is a row with a ``mate``; those found earlier pass through.
     """
-    sure, possible, shown = 0.9 * BANDS * ROWS, 0.64 * BANDS * ROWS, 32
+    sure, likely, possible = (share * BANDS * ROWS for share in (0.9, SIMILARITY, 0.64))
+    shown = 32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, marks, size = None, np.zeros((64, BANDS * ROWS), "u1"), 0
@@ -189,13 +191,18 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 if bucket != key:
                     key, ids, clusters, members, size = bucket, [], [], [], 0
                 near: dict[int, tuple[bool, int, int]] = {}
+                joined: list[int] = []
                 if size:
                     same = (marks[:size] == own[i]).sum(axis=1)
                     for j in np.flatnonzero(same >= possible).tolist():
                         rank = (bool(same[j] >= sure), -j if same[j] >= sure else int(same[j]), j)
                         near[clusters[j]] = max(near.get(clusters[j], rank), rank)
                     found += [(bucket, ids[j], doc) for _, _, j in near.values()]
-                cluster = next((c for c, (surely, _, _) in near.items() if surely), len(members))
+                    joined = sorted(c for c, (_, _, j) in near.items() if same[j] >= likely)
+                cluster = joined[0] if joined else len(members)
+                if len(joined) > 1:
+                    members[cluster] = sum(members[c] for c in joined)
+                    clusters = [cluster if c in joined else c for c in clusters]
                 if cluster == len(members):
                     members.append(0)
                 members[cluster] += 1
