@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
 SECONDS_PER_HOUR = 3_600
+#: Days since 1970-01-01 of 0001-01-01 and 9999-12-31.
+MIN_DAY, MAX_DAY = -719162, 2932896
 SECONDS_PER_DAY = 86_400
 
 
@@ -47,5 +49,6 @@ def hour_start(ts_us: Column) -> Column:
 
 
 def utc_date(seconds: Column) -> Column:
-    """The UTC calendar date of an epoch-second instant."""
-    return F.date_from_unix_date(floor_div(seconds, SECONDS_PER_DAY).cast("int"))
+    """The UTC calendar date of an epoch-second instant, null outside the years 1 to 9999."""
+    day = floor_div(seconds, SECONDS_PER_DAY)
+    return F.when(day.between(MIN_DAY, MAX_DAY), F.date_from_unix_date(day.try_cast("int")))

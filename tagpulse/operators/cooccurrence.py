@@ -67,7 +67,7 @@ def membership(sets: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(sets: DataFrame, max_rounds: int = 200, rounds_per_check: int = 4) -> DataFrame:
+def connected_components(sets: DataFrame, rounds_per_check: int = 4) -> DataFrame:
     """Each tag with the smallest tag of its component and the component's size.
 
     Labels start as the tags themselves; each round every set takes the
@@ -75,19 +75,21 @@ def connected_components(sets: DataFrame, max_rounds: int = 200, rounds_per_chec
     smallest label of its sets. A round reads the previous labels once, so
     ``rounds_per_check`` rounds run as one job; labels are then checkpointed
     and compared with the last checkpoint, and the loop ends when none changed.
+    Before each check every tag takes the label of its label, so long chains
+    need few rounds.
     """
     checkpoint_root(sets.sparkSession)
     member = membership(sets).select("set_id", "tag").checkpoint()
     labels = member.select("tag").distinct().withColumn("label", F.col("tag")).checkpoint()
     in_set = Window.partitionBy("set_id")
-    done = 0
-    while done < max_rounds:
+    while True:
         current = labels
-        for _ in range(min(rounds_per_check, max_rounds - done)):
+        for _ in range(rounds_per_check):
             set_min = member.join(current, "tag").withColumn("set_label", F.min("label").over(in_set))
             current = set_min.groupBy("tag").agg(F.min("set_label").alias("label"))
-            done += 1
         current = current.checkpoint()
+        further = current.select(F.col("tag").alias("label"), F.col("label").alias("_next"))
+        current = current.join(further, "label").select("tag", F.col("_next").alias("label")).checkpoint()
         before = labels.withColumnRenamed("label", "_before")
         changed = current.join(before, "tag").where(F.col("label") != F.col("_before")).limit(1).count()
         labels = current
@@ -101,7 +103,6 @@ def pagerank(
     sets: DataFrame,
     damping: float = 0.85,
     tolerance: float = 1e-10,
-    max_rounds: int = 500,
     rounds_per_check: int = 5,
 ) -> DataFrame:
     """Stationary PageRank of the weighted co-mention graph, one row per tag with ``score``.
@@ -148,20 +149,19 @@ def pagerank(
     mass = F.col("size") * F.lit(iso_score / (1.0 - damping))
     # Start from each component's exact mass, shared in proportion to weighted degree.
     start = degree.where(F.col("W") > 0).join(components, "tag")
-    in_component = Window.partitionBy("component")
-    scores = start.select(
-        "tag", "W", (mass * F.col("W") / F.sum("W").over(in_component)).alias("score")
-    ).checkpoint()
+
+    def share_mass(rows: DataFrame, column: str) -> DataFrame:
+        """Scores in proportion to ``column`` that add up to each component's mass."""
+        sums = rows.groupBy("component").agg(F.sum(column).alias("_sum"))
+        return rows.join(sums, "component").select("tag", "W", (mass * F.col(column) / F.col("_sum")).alias("score"))
+
+    scores = share_mass(start, "W").checkpoint()
     in_set = Window.partitionBy("set_id")
-    done = 0
-    while done < max_rounds:
+    while True:
         current = scores
-        for _ in range(min(rounds_per_check, max_rounds - done)):
+        for _ in range(rounds_per_check):
             current = pagerank_round(current, linked, in_set, base, damping, spread_iso)
-            done += 1
-        rescaled = current.join(components, "tag").select(
-            "tag", "W", (F.col("score") * mass / F.sum("score").over(in_component)).alias("score")
-        )
+        rescaled = share_mass(current.join(components, "tag").checkpoint(), "score")
         previous = scores.select("tag", F.col("score").alias("_before"))
         scores = rescaled.checkpoint()
         # The change over the last ``rounds_per_check`` rounds bounds the change of the last

@@ -170,8 +170,9 @@ def tag_cooccurrence_rank(spark: SparkSession, root: str) -> DataFrame:
     """Hashtags ranked by PageRank in the co-mention graph."""
     scores = C.pagerank(C.tag_sets(common.accepted(spark, root), C.hashtag_keep))
     # Scores equal in exact arithmetic can differ in the last bits after summation
-    # in another order, so ranks compare scores rounded to 13 decimal places.
-    ranked = global_rank(scores, [F.round("score", 13).desc(), F.col("tag").asc()])
+    # in another order, so ranks compare scores to nine significant digits.
+    digits = F.format_string("%.8e", F.col("score")).cast("double")
+    ranked = global_rank(scores, [digits.desc(), F.col("tag").asc()])
     return ranked.select(F.col("tag").alias("hashtag"), "score", "rank")
 
 

@@ -66,14 +66,14 @@ def _estimated_bytes(df: DataFrame) -> int:
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """File stream over the parquet files of table ``name`` in ``folder``.
 
-    Files are picked up oldest first by modification time. ``folder`` may hold
-    one ``<name>.parquet`` file next to other tables or a directory of landed
-    part files; the glob keeps only files of this table.
+    Files are picked up oldest first by modification time. The table may be one
+    ``<name>.parquet`` file, a folder of that name with part files, or several
+    landed files or folders whose names start with it.
     """
-    reader = spark.readStream.schema(SCHEMAS[name]).option("pathGlobFilter", f"{name}*.parquet")
+    reader = spark.readStream.schema(SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}*.parquet")
 
 
 def read_feed_text(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

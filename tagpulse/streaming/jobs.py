@@ -47,6 +47,11 @@ def append_batch_partition(df: DataFrame, path: str, batch_id: int, fmt: str = "
     )
 
 
+def open_batch_log(spark: SparkSession, path: str, schema: str) -> None:
+    """Create an output of ``append_batch_partition`` without rows, so it can be read before any batch has some."""
+    append_batch_partition(spark.createDataFrame([], schema), path, 0)
+
+
 def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str | None
 ) -> StreamingQuery:
@@ -177,6 +182,7 @@ def live_tag_counts(
     batch without watched tokens publishes nothing.
     """
     counts = arrival_counts(lines, watchlist, fold_case, delay)
+    open_batch_log(lines.sparkSession, topic_log, PUBLISHED_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
@@ -218,6 +224,7 @@ def per_batch_tag_counts(
     Nothing carries over between batches; a batch without watched tokens
     writes nothing. Read the result with ``batch_counts``.
     """
+    open_batch_log(lines.sparkSession, out, "word STRING, total BIGINT")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tokens = batch.select(F.explode(token_array(F.col("line"))).alias("word"))
