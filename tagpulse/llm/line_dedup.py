@@ -21,10 +21,15 @@ MIN_WORDS = 50
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: ``doc``, ``line`` (place in the text), its id and words."""
+    """One row per line with a word: ``doc``, ``line`` (place in the text), its id and words.
+
+    Words are what single blanks part, which is cheap to count.
+    """
     rows = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
-    words = F.regexp_count("value", F.lit(r"\S+"))
-    return rows.select("doc", "line", F.md5("value").alias("id"), words.alias("words")).where("words > 0")
+    blanks = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
+    return rows.where(F.trim("value") != "").select(
+        "doc", "line", F.md5("value").alias("id"), (blanks + 1).alias("words")
+    )
 
 
 def _sorted_ranks(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -173,7 +173,7 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     bucket. A bucket that holds most documents so reaches its task as a few
     rows. A pair is a row with a ``mate``; those found earlier pass through.
     """
-    sure, likely, possible = (share * BANDS * ROWS for share in (0.9, SIMILARITY, 0.64))
+    sure, likely, possible = (share * BANDS * ROWS for share in (0.86, SIMILARITY, 0.64))
     shown = 32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

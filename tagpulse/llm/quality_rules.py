@@ -75,7 +75,7 @@ RULES: dict[str, Rule] = {
     "too_short": lambda text, words: F.size(words) < 50,
     "repetitive": lambda text, words: 100 * repeated_words(words) > 50 * F.size(words),
     "symbols": lambda text, words: 10 * symbol_count(text) > F.size(words),
-    "word_length": lambda text, words: ~(word_chars(text) / F.size(words)).between(2, 12),
+    "word_length": lambda text, words: ~word_chars(text).between(2 * F.size(words), 12 * F.size(words)),
     "duplicate_lines": lambda text, words: 2 * duplicate_lines(text) > F.size(F.split(text, "\n")),
 }
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import stored
+from tagpulse.llm.tables import let, stored
 
 FEMALE = "Mrs|Ms|Miss|Frau|Madame|Mme|Señora|Sra|Г-жа"
 MALE = "Mr|Herr|Monsieur|Señor|Sr|Г-н"
@@ -28,6 +28,9 @@ KINDS = {
     "name": rf"(?<=(?<!\p{{L}})(?:{FEMALE}|{MALE})\.? )\p{{Lu}}\p{{Ll}}+(?: \p{{Lu}}\p{{Ll}}+)?",
 }
 ANY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
+#: Every text with a value has seven characters like a number's, or one of these words.
+NUMBER = r"\d[\d .()-]{6}"
+WORDS = ("@", "AKIA", "ASIA", "passw", "secret", "token", "api_key", *FEMALE.split("|"), *MALE.split("|"))
 #: Letters that stand for each other, by script and case.
 ALPHABETS = (
     "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ",
@@ -37,8 +40,8 @@ ALPHABETS = (
 
 
 def _kind(value: Column) -> Column:
-    kind = F.lit("name")
-    for name in ("key", "phone", "card", "ip", "email"):
+    kind = F.lit("key")
+    for name in ("phone", "card", "ip", "email"):
         kind = F.when(value.rlike(f"^(?:{KINDS[name]})$"), name).otherwise(kind)
     return F.when(value.rlike(r"^\p{Lu}\p{Ll}+( \p{Lu}\p{Ll}+)?$"), "name").otherwise(kind)
 
@@ -111,18 +114,25 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     test guesses.
     """
     text = F.coalesce("text", F.lit(""))
-    found = docs.select(F.md5(text).alias("text_key"), text.alias("text")).select(
-        "text_key", "text", F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(1)).alias("values")
-    )
+    may_hold_values = F.col("text").rlike(NUMBER)
+    for word in WORDS:
+        may_hold_values |= F.contains(F.col("text"), F.lit(word))
+
     # Titles stand before the values, so each value's gender is read from the text before it.
-    parts = F.split("text", ANY, -1)
     female = rf"(?<!\p{{L}})(?:{FEMALE})\.? $"
-    before = F.transform(parts, lambda part: F.when(part.rlike(female), "f").otherwise("m"))
+
+    def with_gender(values: Column) -> Column:
+        gender = F.transform(F.split("text", ANY, -1), lambda part: F.when(part.rlike(female), "f").otherwise("m"))
+        both = F.zip_with(values, gender, lambda value, g: F.struct(value.alias("value"), g.alias("gender")))
+        return F.when(F.size(values) > 0, F.slice(both, 1, F.size(values)))
+
     places = (
-        found.where(F.size("values") > 0)
-        .select("text_key", F.arrays_zip("values", F.slice(before, 1, F.size("values")).alias("genders")).alias("found"))
-        .select("text_key", F.posexplode("found").alias("at", "x"))
-        .select("text_key", "at", F.col("x.values").alias("value"), F.col("x.genders").alias("gender"))
+        # Most texts hold nothing that a value needs and are passed over quickly.
+        docs.select(text.alias("text")).where(may_hold_values)
+        .select(F.md5("text").alias("text_key"), F.posexplode(
+            let(F.regexp_extract_all("text", F.lit(f"({ANY})"), F.lit(1)), with_gender)
+        ).alias("at", "x"))
+        .select("text_key", "at", "x.value", "x.gender")
         .withColumn("gender", F.when(_kind(F.col("value")) == "name", F.col("gender")).otherwise(""))
         .distinct()
     )

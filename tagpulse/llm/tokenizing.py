@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from array import array
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_500_000
 
 
 def tokenizer_path(file_name: str) -> str:

@@ -111,7 +111,8 @@ def score(urls: DataFrame, model: DataFrame) -> DataFrame:
 def threshold(scored: DataFrame) -> float:
     """The score from which to allow, with the best balanced accuracy on ``scored(allowed, score)``.
 
-    Scores are compared in steps of 0.01; without URLs of both kinds it is 0.
+    Scores are compared in steps of 0.01, and the threshold lies halfway to the
+    next lower score found; without URLs of both kinds it is 0.
     """
     step = F.greatest(F.least(F.round(F.col("score") * 100), F.lit(1000)), F.lit(-1000)).alias("step")
     steps = scored.where("score IS NOT NULL").groupBy(step).agg(
@@ -119,9 +120,10 @@ def threshold(scored: DataFrame) -> float:
     )
     up, every = Window.orderBy("step").rowsBetween(0, Window.unboundedFollowing), Window.partitionBy()
     shares = [F.try_divide(F.sum(x).over(up), F.sum(x).over(every)) for x in ("good", "bad")]
-    best = steps.select("step", (shares[0] - shares[1]).alias("gain")).where("gain IS NOT NULL")
+    below = F.coalesce(F.lag("step").over(Window.orderBy("step")), F.col("step") - 1).alias("below")
+    best = steps.select("step", below, (shares[0] - shares[1]).alias("gain")).where("gain IS NOT NULL")
     row = best.orderBy(F.desc("gain"), F.abs("step")).first()
-    return (row["step"] - 0.5) / 100 if row else 0.0
+    return (row["step"] + row["below"]) / 200 if row else 0.0
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str] | None = None) -> DataFrame:
