@@ -37,12 +37,14 @@ def time_range_filter(history: DataFrame, start: int, end: int) -> DataFrame:
     ``time`` is compared as BIGINT, so bounds up to 10^14 and beyond are fine;
     ``start > end`` keeps nothing. A ``dt`` column, when present, gets the
     matching date bounds so the scan prunes partitions; records whose time
-    has no date, such as one in microseconds, lie in the partition without one.
+    has no date, such as one in microseconds, lie in the partition without one,
+    which is read only for bounds beyond all dates.
     """
     cond = F.col("time").isNotNull() & (F.col("time") >= F.lit(start)) & (F.col("time") <= F.lit(end))
     if "dt" in history.columns and start <= end:
         in_days = F.col("dt").between(F.lit(_date_bound(start)), F.lit(_date_bound(end)))
-        cond = cond & (in_days | F.col("dt").isNull())
+        beyond = start // SECONDS_PER_DAY < _MIN_DAY or end // SECONDS_PER_DAY > _MAX_DAY
+        cond = cond & (in_days | F.col("dt").isNull() if beyond else in_days)
     return history.where(cond)
 
 
