@@ -4,7 +4,8 @@ A shingle is five words in a row; its weight is its count in the text times the
 mean inverse document frequency of its words. Improved consistent weighted
 sampling gives each text 64 samples that two texts share with a probability
 equal to their weighted Jaccard similarity. Texts that agree on a band of four
-samples meet in a bucket, and the pairs found there are verified on whole texts.
+samples meet in a bucket. A finer sketch of 256 marks tells which of them can be
+similar, and those pairs are verified on whole texts.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from tagpulse.llm.tables import stored
 
 SHINGLE_WORDS = 5
 BANDS, ROWS = 16, 4
+MARKS = 256
 SIMILARITY = 0.8
 #: Word frequencies are counted in this many hash buckets, which bounds the table sent to every task.
 WORD_BUCKETS = 1 << 20
@@ -112,6 +114,32 @@ def weighted_samples(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return drawn
 
 
+def shingle_marks(codes: np.ndarray, weights: np.ndarray) -> bytes:
+    """A sketch of 256 marks of four bits, of which similar texts share as large a part as of their weight.
+
+    Each shingle counts as one element per half unit of weight. Elements fall
+    into 256 bins, and a bin's mark comes from its smallest element; 0 is an
+    empty bin.
+    """
+    most = np.uint64((1 << 64) - 1)
+    least = np.full(MARKS, most, "u8")
+    for at in range(0, len(codes), 1 << 16):
+        times = np.maximum(np.rint(2 * weights[at : at + (1 << 16)]), 1).astype("i8")
+        number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+        elements = np.sort(mix(np.repeat(codes[at : at + (1 << 16)], times) + number.astype("u8")))
+        bins, first = np.unique((elements >> np.uint64(56)).astype("i8"), return_index=True)
+        least[bins] = np.minimum(least[bins], elements[first])
+    marks = np.where(least == most, 0, least % np.uint64(15) + np.uint64(1)).astype("u1")
+    return (marks[: MARKS // 2] << 4 | marks[MARKS // 2 :]).tobytes()
+
+
+def shared_marks(marks: np.ndarray, own: np.ndarray) -> np.ndarray:
+    """The part of marks that each row of ``marks`` has in common with ``own``, bins empty in both left aside."""
+    equal = marks == own
+    empty = np.count_nonzero(equal[:, own == 0], axis=1)
+    return (np.count_nonzero(equal, axis=1) - empty) / (MARKS - empty)
+
+
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two results of ``shingles``; 0 if either has none."""
     _, at, other = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
@@ -162,7 +190,7 @@ def _band_keys(samples: np.ndarray) -> np.ndarray:
 def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Find pairs worth verifying in rows ``bucket, id, mate, marks`` sorted by bucket and id.
 
-    Samples estimate the similarity of a row to the rows before it in its
+    Marks estimate the similarity of a row to the rows before it in its
     bucket. A row is paired with one member of each cluster it may belong to:
     the first one that is surely similar, else the closest. Clusters joined by
     a row that seems similar to both become one, so a bucket of n copies gives
@@ -173,29 +201,31 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     bucket. A bucket that holds most documents so reaches its task as a few
     rows. A pair is a row with a ``mate``; those found earlier pass through.
     """
-    sure, likely, possible = (share * BANDS * ROWS for share in (0.86, SIMILARITY, 0.64))
+    # An estimate is off by 0.025 in the mean, so `possible` leaves four times that.
+    sure, likely, possible = 0.86, SIMILARITY, 0.7
     shown = 32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, marks, size = None, np.zeros((64, BANDS * ROWS), "u1"), 0
+        key, marks, size = None, np.zeros((64, MARKS), "u1"), 0
         ids: list[int] = []
         clusters: list[int] = []
         members: list[int] = []
         for batch in batches:
             done = batch.filter(pc.is_valid(batch["mate"]))
             rows = batch.filter(pc.is_null(batch["mate"]))
-            own = np.frombuffer(b"".join(rows["marks"].to_pylist()), "u1").reshape(-1, BANDS * ROWS)
+            packed = np.frombuffer(b"".join(rows["marks"].to_pylist()), "u1").reshape(-1, MARKS // 2)
+            own = np.concatenate([packed >> 4, packed & 15], axis=1)
             found: list[tuple[int, int, int]] = []
             passed = np.zeros(len(own), bool)
             for i, (bucket, doc) in enumerate(zip(rows["bucket"].to_pylist(), rows["id"].to_pylist(), strict=True)):
                 if bucket != key:
                     key, ids, clusters, members, size = bucket, [], [], [], 0
-                near: dict[int, tuple[bool, int, int]] = {}
+                near: dict[int, tuple[bool, float, int]] = {}
                 joined: list[int] = []
                 if size:
-                    same = (marks[:size] == own[i]).sum(axis=1)
+                    same = shared_marks(marks[:size], own[i])
                     for j in np.flatnonzero(same >= possible).tolist():
-                        rank = (bool(same[j] >= sure), -j if same[j] >= sure else int(same[j]), j)
+                        rank = (bool(same[j] >= sure), -j if same[j] >= sure else float(same[j]), j)
                         near[clusters[j]] = max(near.get(clusters[j], rank), rank)
                     found += [(bucket, ids[j], doc) for _, _, j in near.values()]
                     joined = sorted(c for c, (_, _, j) in near.items() if same[j] >= likely)
@@ -224,16 +254,16 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
-    """For every row its ``id``, a digest of its words, its bucket per band and a byte of each sample."""
+    """For every row its ``id``, a digest of its words, its bucket per band and its marks."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             digests, keys, marks = [], [], []
             for words in word_hashes(batch["text"]):
                 digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).hexdigest())
-                samples = weighted_samples(*shingles(words, idf.value)) if len(words) else None
-                keys.append(None if samples is None else _band_keys(samples))
-                marks.append(None if samples is None else samples.astype("u1").tobytes())
+                own = shingles(words, idf.value)
+                keys.append(_band_keys(weighted_samples(*own)) if len(words) else None)
+                marks.append(shingle_marks(*own) if len(words) else None)
             columns = [pa.array(digests, pa.string()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["id", "words_key", "buckets", "marks"])
 

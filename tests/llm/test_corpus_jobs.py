@@ -122,6 +122,17 @@ def test_samples_estimate_weighted_similarity():
     assert abs(same - near_dedup.similarity(a, b)) < 0.2
 
 
+@pytest.mark.parametrize("size", [40, 400, 4000])
+def test_marks_estimate_weighted_similarity(size):
+    rng = np.random.default_rng(size)
+    codes = np.unique(rng.integers(0, 1 << 63, size, "u8"))
+    weights = rng.uniform(1, 5, len(codes)).astype("f4")
+    a, b = (codes[len(codes) // 9 :], weights[len(codes) // 9 :]), (codes[: -(len(codes) // 9)], weights[: -(len(codes) // 9)])
+    packed = [np.frombuffer(near_dedup.shingle_marks(*x), "u1") for x in (a, b)]
+    marks = [np.concatenate([x >> 4, x & 15]) for x in packed]
+    assert abs(near_dedup.shared_marks(marks[0][None], marks[1])[0] - near_dedup.similarity(a, b)) < 0.1
+
+
 def test_components(spark):
     edges = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(100, 90), (7, 7)], "a long, b long")
     found = {r.id: r.root for r in components.connected_components(edges).collect()}
