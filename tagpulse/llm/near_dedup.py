@@ -31,6 +31,8 @@ SIMILARITY = 0.8
 #: Word frequencies are counted in this many hash buckets, which bounds the table sent to every task.
 WORD_BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 20
+#: Shingles sampled at once, so that their draws stay in the processor's cache.
+CHUNK = 4096
 
 _SPACE = np.isin(np.arange(256), [9, 10, 11, 12, 13, 32])
 _BYTE = np.random.default_rng(1).integers(1, 1 << 63, 256, "u8")
@@ -80,7 +82,7 @@ def shingles(words: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray
         codes = (codes ^ words[k : k + n]) * np.uint64(0x9E3779B97F4A7C15) + np.uint64(width)
         weights += rarity[k : k + n]
     distinct, first, times = np.unique(mix(codes), return_index=True, return_counts=True)
-    return distinct, weights[first] / width * times
+    return distinct, weights[first] / np.float32(width) * times.astype("f4")
 
 
 @functools.cache
@@ -89,23 +91,23 @@ def _draws() -> tuple[np.ndarray, ...]:
     rng = np.random.default_rng(2)
     r = rng.gamma(2, 1, 1 << 16).astype("f4")
     log_c = np.log(rng.gamma(2, 1, 1 << 16)).astype("f4")
-    beta = rng.random(1 << 16).astype("f4")
     factors = rng.integers(1, 1 << 32, (2, BANDS * ROWS, 1), "u4") | np.uint32(1)
-    return r, (1 / r).astype("f4"), log_c, beta, factors
+    return r, log_c, factors
 
 
 def weighted_samples(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """One 64-bit value per sample: the shingle drawn and its quantised weight."""
-    r, inverse, log_c, beta, factors = _draws()
+    r, log_c, factors = _draws()
     best, drawn = np.full(BANDS * ROWS, np.inf, "f4"), np.zeros(BANDS * ROWS, "u8")
-    for at in range(0, len(codes), 4096):
-        own, log_w = codes[at : at + 4096], np.log(weights[at : at + 4096])
+    for at in range(0, len(codes), CHUNK):
+        own, log_w = codes[at : at + CHUNK], np.log(weights[at : at + CHUNK])
         short = (own >> np.uint64(32)).astype("u4")
-        first, second = ((short * factor >> np.uint32(16)).astype(np.intp) for factor in factors)
+        products = [short * factor for factor in factors]
+        first, second = ((product >> np.uint32(16)).astype(np.intp) for product in products)
         # Indexes have 16 bits, so nothing is clipped; the mode only spares a check of bounds.
-        shift = beta.take(first, mode="clip")
-        level = np.floor(log_w * inverse.take(first, mode="clip") + shift)
-        value = log_c.take(second, mode="clip") - r.take(first, mode="clip") * (level - shift + 1)
+        step, shift = r.take(first, mode="clip"), products[0].astype("u2") * np.float32(2**-16)
+        level = np.floor(log_w / step + shift)
+        value = log_c.take(second, mode="clip") - step * (level - shift + 1)
         least = value.argmin(axis=1)[:, None]
         smallest = np.take_along_axis(value, least, 1)[:, 0]
         sample = mix(own[least[:, 0]] + np.take_along_axis(level, least, 1)[:, 0].astype("i8").view("u8"))
@@ -117,18 +119,19 @@ def weighted_samples(codes: np.ndarray, weights: np.ndarray) -> np.ndarray:
 def shingle_marks(codes: np.ndarray, weights: np.ndarray) -> bytes:
     """A sketch of 256 marks of four bits, of which similar texts share as large a part as of their weight.
 
-    Each shingle counts as one element per half unit of weight. Elements fall
-    into 256 bins, and a bin's mark comes from its smallest element; 0 is an
-    empty bin.
+    Each shingle counts as one element per unit of weight. Elements fall into
+    256 bins, and a bin's mark comes from its smallest element; 0 is an empty
+    bin.
     """
     most = np.uint64((1 << 64) - 1)
     least = np.full(MARKS, most, "u8")
     for at in range(0, len(codes), 1 << 16):
-        times = np.maximum(np.rint(2 * weights[at : at + (1 << 16)]), 1).astype("i8")
+        times = np.maximum(np.rint(weights[at : at + (1 << 16)]), 1).astype("i8")
         number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
         elements = np.sort(mix(np.repeat(codes[at : at + (1 << 16)], times) + number.astype("u8")))
-        bins, first = np.unique((elements >> np.uint64(56)).astype("i8"), return_index=True)
-        least[bins] = np.minimum(least[bins], elements[first])
+        bins = (elements >> np.uint64(56)).astype("u1")
+        first = np.flatnonzero(np.concatenate([[True], bins[1:] != bins[:-1]]))
+        least[bins[first]] = np.minimum(least[bins[first]], elements[first])
     marks = np.where(least == most, 0, least % np.uint64(15) + np.uint64(1)).astype("u1")
     return (marks[: MARKS // 2] << 4 | marks[MARKS // 2 :]).tobytes()
 
