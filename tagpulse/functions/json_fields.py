@@ -27,6 +27,11 @@ def typed_field(v: Column, path: str, sql_type: str, variant_type: str) -> Colum
     return F.when(F.schema_of_variant(_field(v, path)) == variant_type, F.try_variant_get(v, path, sql_type))
 
 
+def deleted_post_id(v: Column) -> Column:
+    """The id of the post that a parsed delete notice names, or NULL."""
+    return typed_field(v, "$.delete.status.id", "bigint", _INTEGER)
+
+
 def reject_reason(v: Column) -> Column:
     """Why a parsed line is not a post, or NULL when it is one.
 

@@ -1,12 +1,15 @@
 """Approximate answers in one pass with bounded memory per task.
 
 Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's mergeable quantile summaries (``percentile_approx``); both aggregate
-partially on each task and merge small sketches after the shuffle.
+Spark's mergeable quantile summaries (``percentile_approx``), heavy hitters a
+frequent-items sketch (``approx_top_k``); all aggregate partially on each task
+and merge small sketches after the shuffle.
 """
 
 from __future__ import annotations
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ from tagpulse.functions.epoch import MICROS_PER_SECOND, epoch_micros, floor_div,
 DISTINCT_RSD = 0.01
 # Quantile accuracy: rank error at most 1 / accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
+# Items a frequent-items sketch tracks: counts are off by at most 0.04% of all occurrences.
+TRACKED_ITEMS = 10_000
 
 
 def approx_distinct_authors_per_tag(watched: DataFrame) -> DataFrame:
@@ -36,16 +41,17 @@ def approx_distinct_hashtags_per_hour(hashtags: DataFrame) -> DataFrame:
 
 
 def approx_top_hashtags(hashtags: DataFrame, report_share: float = 0.0075) -> DataFrame:
-    """Hashtags holding at least ``report_share`` of all hashtag occurrences, with their counts.
+    """Hashtags holding about ``report_share`` or more of all hashtag occurrences, with estimated counts.
 
-    Counts aggregate partially on each task, so a heavy hitter costs one row
-    per task before the shuffle. The total is a scalar subquery over the
-    aggregated counts, not a join.
+    One aggregation gives the candidates, at most ``1 / report_share`` of
+    them, and the number of all occurrences.
     """
-    counts = hashtags.groupBy("hashtag").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n")).scalar()
-    return counts.where(F.col("n") >= F.lit(report_share) * total).select(
-        "hashtag", F.col("n").cast("double").alias("est_total")
+    k = ceil(1 / report_share)
+    top = hashtags.agg(F.expr(f"approx_top_k(hashtag, {k}, {TRACKED_ITEMS})").alias("top"), F.count("hashtag").alias("n"))
+    return (
+        top.select("n", F.explode("top").alias("x"))
+        .where(F.col("x.count") >= F.lit(report_share) * F.col("n"))
+        .select(F.col("x.item").alias("hashtag"), F.col("x.count").cast("double").alias("est_total"))
     )
 
 

@@ -69,6 +69,22 @@ def totals_map(totals: DataFrame) -> DataFrame:
     return totals.agg(F.map_from_entries(entries).alias("totals"))
 
 
+def lost_windows(counts: DataFrame, history: DataFrame, watchlist: Watchlist, within: int = 60) -> DataFrame:
+    """History records for the 10-second windows in ``counts`` that ``history`` lacks.
+
+    A stored record carries its window's end or a moment up to ``within``
+    seconds later, so it accounts for each window end in that span.
+    """
+    expected = counts.select(
+        F.substr("word", F.lit(2)).alias("name"), F.col("window_end").alias("time"), F.col("total").alias("count")
+    ).where(F.col("name").isin(watchlist.topic_list))
+    # Times beyond these are no seconds of any window.
+    stored = history.where("name IS NOT NULL AND count IS NOT NULL AND time BETWEEN -10000000000000 AND 10000000000000")
+    last = floor_div(F.col("time"), 10) * 10
+    ends = stored.select("name", F.explode(F.sequence(last - (within - 10), last, F.lit(10))).alias("time")).distinct()
+    return expected.join(ends, ["name", "time"], "left_anti").select("name", "time", "count")
+
+
 def sum_by_name(history: DataFrame) -> DataFrame:
     """Total count and record count per name over the whole history."""
     return history.where(F.col("name").isNotNull()).groupBy("name").agg(

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.json_fields import post_fields, reject_reason
+from tagpulse.functions.json_fields import deleted_post_id, post_fields, reject_reason
 from tagpulse.sources.watchlist import Watchlist
 
 ACCEPTED_COLUMNS = ["post_id", "ts_us", "user_id", "lang", "text", "landed_at"]
@@ -67,25 +67,36 @@ def dedupe_posts(feed_or_classified: DataFrame) -> DataFrame:
     """One row per post id, keeping the earliest landed delivery.
 
     Ties on ``landed_at`` go to the smallest raw line in binary order.
-    A single aggregation does it: the minimum of ``(landed_at, value, ...)``
-    is taken per id with map-side partial aggregation, so redelivery groups
-    never need a sort or a window.
+    A single aggregation does it: the minimum of ``(landed_at, value)`` is taken
+    per id with map-side partial aggregation, so redelivery groups never need a
+    sort or a window. The kept line is parsed again afterwards, which spares
+    the shuffle a second copy of its text.
     """
     classified = (
         feed_or_classified if "reason" in feed_or_classified.columns else classify_feed(feed_or_classified)
     )
     accepted = classified.where(F.col("reason").isNull() & F.col("post_id").isNotNull())
     grouped = accepted.groupBy("post_id").agg(
-        F.min(F.struct("landed_at", "value", "ts_us", "text")).alias("_kept"),
+        F.min(F.struct("landed_at", "value")).alias("_kept"),
         F.count(F.lit(1)).alias("deliveries"),
     )
-    return grouped.select(
-        "post_id",
-        F.col("_kept.ts_us").alias("ts_us"),
-        F.col("_kept.text").alias("text"),
-        F.col("_kept.landed_at").alias("landed_at"),
-        "deliveries",
+    kept = classify_feed(grouped.select("_kept.*", "deliveries"))
+    return kept.select("post_id", "ts_us", "text", "landed_at", "deliveries")
+
+
+def purge_deleted(feed: DataFrame) -> DataFrame:
+    """The feed lines, unchanged, without any copy of a post that a delete notice names.
+
+    Notices count wherever they land, before or after the post. Lines without
+    an integer id, notices among them, pass by the join.
+    """
+    parsed = feed.select("*", F.explode(F.array(F.try_parse_json("value"))).alias("_v"))
+    labelled = parsed.select(
+        *feed.columns, post_fields(F.col("_v"))[0], deleted_post_id(F.col("_v")).alias("_deleted")
     )
+    deleted = labelled.where("_deleted IS NOT NULL").select(F.col("_deleted").alias("post_id")).distinct()
+    kept = labelled.where("post_id IS NOT NULL").join(deleted, "post_id", "left_anti")
+    return kept.select(*feed.columns).unionByName(labelled.where("post_id IS NULL").select(*feed.columns))
 
 
 STAGED_SCHEMA = (

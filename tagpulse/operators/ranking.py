@@ -2,9 +2,7 @@
 
 ``global_rank`` numbers rows in a total order across the cluster: a range
 partitioned sort, per-partition row counts, and a prefix sum over those
-counts (one row per partition). ``top_k_per_group`` picks the first k rows of
-each group in two rounds, first inside hash buckets of a group and then among
-the survivors, so one huge group does not land in a single task.
+counts (one row per partition).
 """
 
 from __future__ import annotations
@@ -40,27 +38,3 @@ def global_rank(df: DataFrame, order: list[Column], rank_col: str = "rank") -> D
         rank_col, F.col("_offset") + in_partition + F.lit(1)
     )
     return ranked.drop("_pid", "_mid", "_offset")
-
-
-def top_k_per_group(
-    df: DataFrame,
-    group: list[str],
-    order: list[Column],
-    k: int,
-    spread_on: str,
-    buckets: int = 64,
-    rank_col: str = "rank",
-) -> DataFrame:
-    """The first ``k`` rows of each group under ``order``, with a 1-based ``rank_col``.
-
-    ``order`` must be a total order within a group. Rows are first ranked
-    inside ``buckets`` hash buckets of ``spread_on`` per group; every global
-    top-k row is in the top k of its bucket, so the final ranking sees at most
-    ``k * buckets`` rows per group however large the group is.
-    """
-    bucket = F.pmod(F.xxhash64(F.col(spread_on)), F.lit(buckets))
-    staged = df.withColumn("_bucket", bucket)
-    first = staged.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_bucket").orderBy(*order)))
-    survivors = first.where(F.col("_r") <= k).drop("_r", "_bucket")
-    final = survivors.withColumn(rank_col, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
-    return final.where(F.col(rank_col) <= k)

@@ -1,54 +1,38 @@
 """Rebuilding posts from the line stream.
 
-A post that holds line breaks reaches the line stream as several rows
-received exactly 1 µs apart. Reassembly needs no global sort and pairs no
-rows with each other:
-
-- a row starts a post when no row was received 1 µs before it (an anti
-  join on the arrival instant);
-- arrival time is cut into buckets of ``max_post_lines`` microseconds, so a
-  post spans at most two buckets. Inside a bucket, a running maximum of the
-  start instants over rows in arrival order gives each row its post; rows
-  before the bucket's first start belong to the last post started in the
-  previous bucket, read from a table of one row per bucket.
-
-Exact repeats of a row (a landed file delivered twice) are one row here.
+A post that holds line breaks reaches the line stream as several rows received
+exactly 1 µs apart. Numbering the distinct arrival instants in order makes
+instant minus number the same for all instants that follow each other without
+a gap, so posts of any length come from one distributed sort and one grouping.
+
+Posts that happen to land 1 µs apart cannot be told from one post and are joined.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.epoch import epoch_micros, floor_div
-
-# Longest post, in lines, that reassembly keeps whole (a 10 ms arrival bucket).
-MAX_POST_LINES = 10_000
+from tagpulse.functions.epoch import epoch_micros
+from tagpulse.operators.ranking import global_rank
 
 
-def relay_posts(lines: DataFrame, max_post_lines: int = MAX_POST_LINES) -> DataFrame:
+def relay_posts(lines: DataFrame) -> DataFrame:
     """One row per reassembled post: ``received_at`` of its first line, ``lines`` and ``text``.
 
     ``text`` joins the lines with LF; a trailing CR stays on its line. Rows
-    sharing one arrival instant keep line order.
+    sharing one arrival instant keep line order. Exact repeats of a row (a
+    landed file delivered twice) are one row here. A row without an arrival
+    time is a post of its own.
     """
     rows = lines.select("line", epoch_micros(F.col("received_at")).alias("t")).distinct()
-    instants = rows.select("t").distinct()
-    after = instants.select((F.col("t") + 1).alias("t"))
-    starts = instants.join(after, "t", "left_anti").select("t", F.col("t").alias("start_t"))
-    bucket = floor_div(F.col("t"), max_post_lines)
-    marked = rows.join(starts, "t", "left").withColumn("bucket", bucket)
-    running = Window.partitionBy("bucket").orderBy("t", "line").rowsBetween(Window.unboundedPreceding, 0)
-    local = marked.withColumn("local_start", F.max("start_t").over(running))
-    last_start = starts.groupBy(floor_div(F.col("t"), max_post_lines).alias("bucket")).agg(
-        F.max("start_t").alias("carried")
-    )
-    previous = last_start.select((F.col("bucket") + 1).alias("bucket"), "carried")
-    owned = local.join(previous, "bucket", "left").select(
-        "line", "t", F.coalesce("local_start", "carried").alias("start")
-    )
-    posts = owned.groupBy("start").agg(
-        F.array_sort(F.collect_list(F.struct("t", "line"))).alias("_parts"), F.count(F.lit(1)).alias("lines")
+    instants = global_rank(rows.where("t IS NOT NULL").select("t").distinct(), [F.col("t").asc()])
+    runs = instants.select("t", (F.col("t") - F.col("rank")).alias("run"))
+    alone = F.when(F.col("t").isNull(), F.col("line")).alias("alone")
+    posts = rows.join(runs, "t", "left").groupBy("run", alone).agg(
+        F.min("t").alias("start"),
+        F.array_sort(F.collect_list(F.struct("t", "line"))).alias("_parts"),
+        F.count(F.lit(1)).alias("lines"),
     )
     return posts.select(
         F.timestamp_micros("start").alias("received_at"),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tagpulse.functions.text import token_array
 from tagpulse.operators import approx as A
+from tagpulse.operators import audience as U
 from tagpulse.operators import cooccurrence as C
 from tagpulse.operators import insights as I
 from tagpulse.operators import relay as Y
@@ -84,6 +85,34 @@ TAG_COOCCURRENCE_SQL = _with(
 SELECT a.folded AS tag_a, b.folded AS tag_b, count(*) AS posts
 FROM sets a JOIN sets b ON a.rid = b.rid AND a.folded < b.folded GROUP BY 1, 2"""
 )
+TAG_AUDIENCE_OVERLAP_SQL = _with(
+    """mentions AS (SELECT DISTINCT folded AS tag, user_id FROM watched WHERE user_id IS NOT NULL),
+sizes AS (SELECT tag, count(*) AS authors FROM mentions GROUP BY 1),
+shared AS (SELECT a.tag AS tag_a, b.tag AS tag_b, count(*) AS n
+           FROM mentions a JOIN mentions b ON a.user_id = b.user_id AND a.tag < b.tag GROUP BY 1, 2)
+SELECT a.tag AS tag_a, b.tag AS tag_b, a.authors AS authors_a, b.authors AS authors_b,
+       coalesce(n, 0) AS authors_both, coalesce(n, 0) / (a.authors + b.authors - coalesce(n, 0)) AS jaccard
+FROM sizes a JOIN sizes b ON a.tag < b.tag LEFT JOIN shared ON tag_a = a.tag AND tag_b = b.tag"""
+)
+TAG_AUTHOR_RETENTION_SQL = _with(
+    """days AS (SELECT DISTINCT folded AS tag, user_id, CAST(make_timestamp(ts_us) AS DATE) AS day
+         FROM watched WHERE user_id IS NOT NULL AND ts_us IS NOT NULL),
+firsts AS (SELECT *, min(day) OVER (PARTITION BY tag, user_id) AS first_day FROM days),
+counts AS (SELECT tag, first_day, day, count(*) AS authors FROM firsts GROUP BY 1, 2, 3)
+SELECT c.*, c.authors / s.authors AS share
+FROM counts c JOIN counts s ON s.tag = c.tag AND s.first_day = c.first_day AND s.day = s.first_day"""
+)
+WATCHLIST_SUGGESTIONS_SQL = _with(
+    _HASHTAGS
+    + """,
+held AS (SELECT DISTINCT rid, hashtag, hashtag IN (SELECT upper(tag) FROM watchlist) AS watched FROM hashtags),
+posts AS (SELECT hashtag, count(*) AS posts FROM held GROUP BY 1),
+pairs AS (SELECT a.hashtag AS tag, b.hashtag AS hashtag, count(*) AS shared
+          FROM held a JOIN held b USING (rid) WHERE a.watched AND NOT b.watched GROUP BY 1, 2 HAVING count(*) >= 5)
+SELECT tag, pairs.hashtag, shared, h.posts, shared * n / (t.posts * h.posts) AS lift
+FROM pairs JOIN posts h ON h.hashtag = pairs.hashtag JOIN posts t ON t.hashtag = tag, (SELECT count(*) AS n FROM accepted)
+WHERE shared * n > t.posts * h.posts"""
+)
 TAG_HOURLY_TREND_SQL = _with(
     f"""hourly AS (
   SELECT folded AS tag, (floor(ts_us / 1000000)::BIGINT - {TREND_SPAN_START}) // 3600 AS h, count(*)::DOUBLE AS y
@@ -176,6 +205,21 @@ def tag_cooccurrence_rank(spark: SparkSession, root: str) -> DataFrame:
     return ranked.select(F.col("tag").alias("hashtag"), "score", "rank")
 
 
+def tag_audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Authors that each pair of watched tags has in common."""
+    return U.tag_audience_overlap(_watched(spark, root))
+
+
+def tag_author_retention(spark: SparkSession, root: str) -> DataFrame:
+    """How many new authors of each watched tag and day return on later days."""
+    return U.tag_author_retention(_watched(spark, root))
+
+
+def watchlist_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    """Unwatched hashtags that come with a watched tag more often than chance."""
+    return U.watchlist_suggestions(common.accepted(spark, root), common.watchlist(spark, root))
+
+
 def tag_hourly_trend(spark: SparkSession, root: str) -> DataFrame:
     """Least-squares line through each watched tag's hourly counts."""
     return R.tag_hourly_trend(_folded_counts(spark, root), TREND_SPAN_START, TREND_SPAN_HOURS)
@@ -229,8 +273,5 @@ def tag_activity_sessions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def relay_posts(spark: SparkSession, root: str) -> DataFrame:
-    """Posts rebuilt from the line stream: rows received 1 µs apart joined back into one text.
-
-    Posts of up to ``relay.MAX_POST_LINES`` lines are kept whole.
-    """
+    """Posts rebuilt from the line stream: rows received 1 µs apart joined back into one text."""
     return Y.relay_posts(common.relay_lines(spark, root))

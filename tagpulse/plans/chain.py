@@ -100,8 +100,7 @@ def run_chain(
     wl = common.watchlist(spark, root)
     sort_out(P.classify_feed(common.feed(spark, root)), wl).write.partitionBy("kind").parquet(f"{out}/staged")
     staged = spark.read.schema(SORTED_OUT_SCHEMA).parquet(f"{out}/staged")
-    quarantine = staged.where(F.col("kind") == "rejected").select(*P.REJECTED_COLUMNS)
-    sinks.write_quarantine(quarantine, f"{out}/quarantine")
+    # The rejected partition of the staged table is the quarantine.
     watched = staged.where(F.col("kind") == "watched").withColumn("folded", fold(F.col("word")))
     counts = W.windowed_tag_counts(watched, fold_case=fold_case)
     publish_window_counts(counts, f"{out}/topics")

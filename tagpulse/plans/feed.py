@@ -19,6 +19,7 @@ from tagpulse.operators import tokens as T
 from tagpulse.operators import windows as W
 from tagpulse.plans import common
 from tagpulse.sources import sinks
+from tagpulse.sources.tables import FEED_LINES_SCHEMA
 from tagpulse.sources.workspace import new_run_dir
 
 # Feed lines labelled with a reject reason, and the accepted posts with fields.
@@ -81,6 +82,18 @@ HASHTAG_TOKENS_SQL = _with(
 WATCHED_TOKENS_SQL = _with(
     "SELECT post_id, ts_us, CAST(position AS INTEGER) AS position, word, folded FROM watched"
 )
+PURGE_DELETED_POSTS_SQL = _with(
+    """, ids AS (
+  SELECT value, landed_at, source_file,
+         CASE WHEN json_type(j, '$.id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.id') AS BIGINT) END AS id,
+         CASE WHEN json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')
+              THEN TRY_CAST(json_extract_string(j, '$.delete.status.id') AS BIGINT) END AS deleted
+  FROM parsed
+)
+SELECT value, landed_at, source_file FROM ids
+WHERE id IS NULL OR id NOT IN (SELECT deleted FROM ids WHERE deleted IS NOT NULL)"""
+)
 POST_TIME_WINDOWS_SQL = _with(
     """SELECT post_id, ts_us, floor(ts_us / 10000000)::BIGINT * 10 AS window_start,
        floor(ts_us / 10000000)::BIGINT * 10 + 10 AS window_end
@@ -158,23 +171,29 @@ def dedupe_posts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
-    """Tracked posts of the feed; rejected lines are quarantined and tracked text is written as lines.
+    """Tracked posts of the feed; rejected lines are set apart and tracked text is written as lines.
 
     The feed is parsed once: the labelled lines are written in one job to a
     staging table partitioned by outcome (tracked or rejected; untracked posts
-    are not kept), and the quarantine, the tracked table and the line folder
-    are read from it with partition pruning.
+    are not kept). Its rejected partition is the quarantine; the tracked one
+    is returned and gives the line folder.
     """
     wl = common.watchlist(spark, root)
     out = new_run_dir(spark, "ingest_feed")
     P.staged_feed(common.feed(spark, root), wl).write.partitionBy("outcome").parquet(f"{out}/staged")
     stored = spark.read.schema(P.STAGED_SCHEMA).parquet(f"{out}/staged")
-    sinks.write_quarantine(stored.where(F.col("outcome") == "rejected").select(*P.REJECTED_COLUMNS), f"{out}/quarantine")
     tracked = stored.where(F.col("outcome") == "tracked").select("post_id", "ts_us", "text", "landed_at")
     sinks.write_lines(tracked, f"{out}/lines")
     return tracked
 
 
+def purge_deleted_posts(spark: SparkSession, root: str) -> DataFrame:
+    """The landed feed without deleted posts, written as a table."""
+    out = new_run_dir(spark, "purge_deleted_posts")
+    P.purge_deleted(common.feed(spark, root)).write.parquet(f"{out}/feed_lines")
+    return spark.read.schema(FEED_LINES_SCHEMA).parquet(f"{out}/feed_lines")
+
+
 def token_view(spark: SparkSession, root: str) -> DataFrame:
     """Every token occurrence of every accepted post, also registered as the SQL view ``words``."""
     return T.token_view(common.accepted(spark, root), name="words")

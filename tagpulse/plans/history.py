@@ -6,7 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.operators import history as H
+from tagpulse.operators import tokens as T
+from tagpulse.operators import windows as W
 from tagpulse.plans import common
+from tagpulse.plans.feed import WINDOWED_TAG_COUNTS_SQL
+from tagpulse.sources.sinks import append_history
 from tagpulse.sources.workspace import new_run_dir
 
 # The default inclusive range of the range jobs: 2024-04-12 12:00 to 14:00 UTC.
@@ -26,6 +30,11 @@ TOTALS_MAP_SQL = (
     "SELECT coalesce(map_from_entries(list({'k': name, 'v': total} ORDER BY name)), MAP {}) AS totals "
     "FROM (" + RANGE_TOTALS_SQL + ")"
 )
+BACKFILL_HISTORY_SQL = f"""
+SELECT substr(word, 2) AS name, window_end AS time, total AS count FROM ({WINDOWED_TAG_COUNTS_SQL}) w
+WHERE substr(word, 2) IN (SELECT topic FROM watchlist) AND NOT EXISTS (
+  SELECT 1 FROM tag_history h
+  WHERE h.name = substr(w.word, 2) AND h.count IS NOT NULL AND h.time >= w.window_end AND h.time < w.window_end + 60)"""
 SUM_BY_NAME_SQL = (
     "SELECT name, coalesce(sum(count), 0)::BIGINT AS total, count(*) AS records "
     "FROM tag_history WHERE name IS NOT NULL GROUP BY name"
@@ -108,18 +117,17 @@ def dense_tag_series(spark: SparkSession, root: str, start: int = RANGE_START, e
     return H.dense_tag_series(common.tag_history(spark, root), common.watchlist(spark, root), start, end)
 
 
-def compact_history(spark: SparkSession, root: str, files_per_day: int = 1) -> DataFrame:
+def compact_history(spark: SparkSession, root: str) -> DataFrame:
     """Rewrite the history into a store partitioned by UTC date and read it back.
 
-    Each date gets ``files_per_day`` files. The store is written to a fresh
+    A date gets one file, or several where it is large. The store is written to a fresh
     folder and only becomes visible when Spark commits the job, so a reader
     never sees a half-written store.
     """
     out = f"{new_run_dir(spark, 'compact_history')}/store"
     records = H.compact_history(common.tag_history(spark, root))
-    bucket = F.pmod(F.xxhash64("_id"), F.lit(files_per_day))
     (
-        records.repartition("dt", bucket)
+        records.hint("rebalance", "dt")
         .sortWithinPartitions("dt", "name", "time")
         .write.partitionBy("dt")
         .parquet(out)
@@ -127,6 +135,15 @@ def compact_history(spark: SparkSession, root: str, files_per_day: int = 1) -> D
     return spark.read.schema(COMPACT_SCHEMA).parquet(out)
 
 
+def backfill_history(spark: SparkSession, root: str) -> DataFrame:
+    """Windows that the history lost, recounted from the feed and appended to a history store."""
+    out = new_run_dir(spark, "backfill_history")
+    wl = common.watchlist(spark, root)
+    counts = W.windowed_tag_counts(T.watched_tokens(common.accepted(spark, root), wl))
+    append_history(H.lost_windows(counts, common.tag_history(spark, root), wl), f"{out}/history")
+    return spark.read.schema("name STRING, time BIGINT, count BIGINT, dt DATE").parquet(f"{out}/history").drop("dt")
+
+
 def history_replay_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Groups of stored records repeating one name, count and time."""
     return H.history_replay_duplicates(common.tag_history(spark, root))

@@ -12,11 +12,10 @@ from tagpulse.sources.tables import (
     stream_table,
     table_path,
 )
-from tagpulse.sources.watchlist import DEFAULT_TAGS, MAX_WATCHLIST_ENTRIES, Watchlist, load_watchlist
+from tagpulse.sources.watchlist import MAX_WATCHLIST_ENTRIES, Watchlist, load_watchlist
 from tagpulse.sources.workspace import checkpoint_root, new_run_dir
 
 __all__ = [
-    "DEFAULT_TAGS",
     "FEED_LINES_SCHEMA",
     "MAX_WATCHLIST_ENTRIES",
     "RELAY_LINES_SCHEMA",

@@ -3,9 +3,9 @@
 Rows of the update replace stored rows with the same key and are inserted
 otherwise. Only the date partitions the update touches are read and
 rewritten, through dynamic partition overwrite: Spark writes the new
-partition files to a staging folder and swaps them in at job commit, so a
-reader never sees a half-written partition and a re-run of the same update
-gives the same table.
+partition files to a staging folder and moves them in at job commit, after
+deleting the old ones, so a reader can miss a date for that moment. A re-run of
+the same update gives the same table.
 """
 
 from __future__ import annotations
@@ -37,7 +37,7 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], schema: str, ti
     dated = updates.withColumn("dt", utc_date(F.col(time_col))).select(*columns)
     existing = _read_existing(updates, path, schema)
     if existing is None:
-        dated.repartition("dt").write.mode("append").partitionBy("dt").parquet(path)
+        dated.hint("rebalance", "dt").write.mode("append").partitionBy("dt").parquet(path)
         return
     touched = dated.select("dt").distinct()
     old = existing.join(touched, "dt", "left_semi")
@@ -48,7 +48,7 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], schema: str, ti
     )
     merged = merged.withColumn("dt", utc_date(F.col(time_col))).select(*columns)
     (
-        merged.repartition("dt")
+        merged.hint("rebalance", "dt")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("dt")
@@ -56,18 +56,15 @@ def merge_by_key(updates: DataFrame, path: str, keys: list[str], schema: str, ti
     )
 
 
-def compact_store(spark: SparkSession, path: str, schema: str, files_per_day: int = 1, sort_by: tuple[str, ...] = ("name", "time")) -> None:
-    """Rewrite every date partition of the store at ``path`` into ``files_per_day`` files.
+def compact_store(spark: SparkSession, path: str, schema: str, sort_by: tuple[str, ...] = ("name", "time")) -> None:
+    """Rewrite every date partition of the store at ``path`` into one file, or several where it is large.
 
-    Dynamic partition overwrite writes the new files to a staging folder and
-    swaps each date in at job commit, so readers see either the old files or
-    the complete new ones, and every record is kept exactly once.
+    Every record is kept exactly once. Readers can miss a date for the moment in
+    which its files are replaced.
     """
     store = spark.read.schema(schema).parquet(path)
-    columns = [c.strip().split()[0] for c in schema.split(",")]
-    spread = F.pmod(F.xxhash64(*[F.col(c) for c in columns if c != "dt"]), F.lit(files_per_day))
     (
-        store.repartition("dt", spread)
+        store.hint("rebalance", "dt")
         .sortWithinPartitions("dt", *sort_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

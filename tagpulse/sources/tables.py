@@ -35,32 +35,16 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-# Scans below this estimated size may be spread over all cores; larger ones never are.
-SPREAD_MAX_BYTES = 1 << 30
+def spread(df: DataFrame) -> DataFrame:
+    """Use every core on a scan that yields fewer splits than the cluster has cores.
 
-
-def spread(df: DataFrame, max_bytes: int = SPREAD_MAX_BYTES) -> DataFrame:
-    """Use every core on a small scan that yields fewer splits than the cluster has cores.
-
-    Parquet splits at row-group boundaries, so a small table written as one
-    or two row groups is read by one or two tasks. Parsing and tokenising are
+    Parquet splits at row-group boundaries, so a table written as one or two
+    row groups is read by one or two tasks. Parsing and tokenising are
     CPU-bound, so such a scan is spread round-robin over the default
-    parallelism. Only scans the optimizer estimates below ``max_bytes`` are
-    spread: a larger table already has many splits, and shuffling it just to
-    add tasks would cost more than it saves.
+    parallelism. A scan with more splits stays as it is.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target or _estimated_bytes(df) > max_bytes:
-        return df
-    return df.repartition(target)
-
-
-def _estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size estimate of ``df``; unknown counts as large."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return 1 << 62
+    return df if df.rdd.getNumPartitions() >= target else df.repartition(target)
 
 
 def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:

@@ -13,12 +13,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# A watchlist larger than this is refused: it is configuration, not data.
+# A watchlist larger than this is refused by default: it is configuration, not data.
 MAX_WATCHLIST_ENTRIES = 10_000
 
-# The tags the original live counter watched, in its order.
-DEFAULT_TAGS = ("#RCB", "#CSK", "#SRH", "#MI", "#ELONMUSK")
-
 
 @dataclass(frozen=True)
 class Watchlist:
@@ -49,15 +46,15 @@ class Watchlist:
         return cls(tags=tags, topics=tuple(t[1:] for t in tags), track_terms=tags)
 
 
-def load_watchlist(df: DataFrame) -> Watchlist:
+def load_watchlist(df: DataFrame, max_entries: int = MAX_WATCHLIST_ENTRIES) -> Watchlist:
     """Read a ``tag, topic, track_term`` table into a :class:`Watchlist`.
 
     Raises ``ValueError`` when the table holds more than
-    ``MAX_WATCHLIST_ENTRIES`` rows, so nothing unbounded reaches the driver.
+    ``max_entries`` rows, so nothing unbounded reaches the driver.
     """
-    rows = df.select("tag", "topic", "track_term").limit(MAX_WATCHLIST_ENTRIES + 1).collect()
-    if len(rows) > MAX_WATCHLIST_ENTRIES:
-        raise ValueError(f"watchlist has more than {MAX_WATCHLIST_ENTRIES} entries")
+    rows = df.select("tag", "topic", "track_term").limit(max_entries + 1).collect()
+    if len(rows) > max_entries:
+        raise ValueError(f"watchlist has more than {max_entries} entries")
     rows = [r for r in rows if r["tag"] is not None]
     return Watchlist(
         tags=tuple(r["tag"] for r in rows),

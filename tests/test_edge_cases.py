@@ -12,9 +12,9 @@ from tagpulse.operators import messages as M
 from tagpulse.operators import posts as P
 from tagpulse.operators import tokens as T
 from tagpulse.operators import windows as W
-from tagpulse.sources.watchlist import DEFAULT_TAGS, Watchlist
+from tagpulse.sources.watchlist import Watchlist
 
-WL = Watchlist.from_tags(DEFAULT_TAGS)
+WL = Watchlist.from_tags(["#VRN", "#QLX", "#TPZ", "#KIV"])
 LANDED = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -39,7 +39,7 @@ def test_feed_line_reasons(spark):
         '[{"text":"a"}]': "no_text",
         '{"text":null}': "not_string",
         '{"text":5}': "not_string",
-        '{"text":["x #RCB y"]}': "not_string",
+        '{"text":["x #VRN y"]}': "not_string",
         '{"text":true}': "not_string",
         '{"text":{"a":1}}': "not_string",
     }
@@ -67,16 +67,16 @@ def test_post_fields_need_the_right_json_type(spark):
 @pytest.mark.parametrize(
     "text,expected",
     [
-        ("go #RCB today", ["#RCB"]),
-        ("#MI #MI", ["#MI", "#MI"]),
-        ("#RCB #rcb #Rcb", ["#RCB", "#rcb", "#Rcb"]),
-        ("#RCB! (#CSK) #RCB#MI #MIfans", []),
-        ("tab\t#SRH", []),
-        ("a\n#SRH\r\nb", ["#SRH"]),
-        ("  #CSK  # #other RCB", ["#CSK"]),
-        ("#mı", ["#mı"]),
-        (" #CSK", []),
-        ("＃CSK", []),
+        ("go #VRN today", ["#VRN"]),
+        ("#KIV #KIV", ["#KIV", "#KIV"]),
+        ("#VRN #vrn #Vrn", ["#VRN", "#vrn", "#Vrn"]),
+        ("#VRN! (#QLX) #VRN#KIV #KIVfans", []),
+        ("tab\t#TPZ", []),
+        ("a\n#TPZ\r\nb", ["#TPZ"]),
+        ("  #QLX  # #other VRN", ["#QLX"]),
+        ("#kıv", ["#kıv"]),
+        (" #QLX", []),
+        ("＃QLX", []),
         ("", []),
         (None, []),
     ],
@@ -99,12 +99,12 @@ def test_windows_are_half_open_and_epoch_aligned(spark):
 
 
 def test_occurrences_not_posts_and_fold(spark):
-    posts = post_of(spark, ["#MI #MI #mi", "#RCB"])
+    posts = post_of(spark, ["#KIV #KIV #kiv", "#VRN"])
     watched = T.watched_tokens(posts, WL)
     exact = {(r.word, r.total) for r in W.windowed_tag_counts(watched).collect()}
     folded = {(r.word, r.total) for r in W.windowed_tag_counts(watched, fold_case=True).collect()}
-    assert exact == {("#MI", 2), ("#mi", 1), ("#RCB", 1)}
-    assert folded == {("#MI", 3), ("#RCB", 1)}
+    assert exact == {("#KIV", 2), ("#kiv", 1), ("#VRN", 1)}
+    assert folded == {("#KIV", 3), ("#VRN", 1)}
 
 
 @pytest.mark.parametrize(
@@ -137,17 +137,17 @@ def test_encode_then_decode_round_trip(spark):
     assert {tuple(r) for r in back.collect()} == {("Vrn", 10, 3), ("kıv", 15, 12345678901)}
 
 
-HISTORY = [("RCB", 3, 100), ("CSK", 1, 100), ("RCB", 2, 110), ("MI", 4, 120), ("RCB", 5, 121)]
+HISTORY = [("VRN", 3, 100), ("QLX", 1, 100), ("VRN", 2, 110), ("KIV", 4, 120), ("VRN", 5, 121)]
 
 
 @pytest.mark.parametrize(
     "start,end,expected",
     [
-        (100, 120, {"RCB": 5, "CSK": 1, "MI": 4}),
-        (110, 110, {"RCB": 2}),
+        (100, 120, {"VRN": 5, "QLX": 1, "KIV": 4}),
+        (110, 110, {"VRN": 2}),
         (101, 109, {}),
         (120, 100, {}),
-        (0, 100_000_000_000_000, {"RCB": 10, "CSK": 1, "MI": 4}),
+        (0, 100_000_000_000_000, {"VRN": 10, "QLX": 1, "KIV": 4}),
     ],
 )
 def test_range_totals_bounds(spark, start, end, expected):
@@ -159,7 +159,7 @@ def test_range_totals_bounds(spark, start, end, expected):
 
 
 def test_range_totals_add_up(spark):
-    history = spark.createDataFrame(HISTORY + [("RCB", None, 115), (None, 9, 115)], "name string, count bigint, time bigint")
+    history = spark.createDataFrame(HISTORY + [("VRN", None, 115), (None, 9, 115)], "name string, count bigint, time bigint")
 
     def totals(a, b):
         return {r.name: r.total for r in H.range_totals(history, a, b).collect()}

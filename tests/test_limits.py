@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from tagpulse.operators import cooccurrence, history
+from tagpulse.operators import cooccurrence, history, relay
 from tagpulse.plans import common, feed, streams
 from tagpulse.sources.sinks import append_history
 from tagpulse.sources.tables import read_table, stream_table
@@ -44,3 +44,32 @@ def test_history_keeps_times_in_any_unit(spark, tmp_path):
 def test_components_follow_long_chains(spark):
     sets = spark.createDataFrame([([f"#{i:03}", f"#{i + 1:03}"], 1) for i in range(60)], "tags ARRAY<STRING>, rows BIGINT")
     assert {(r.component, r["size"]) for r in cooccurrence.connected_components(sets).collect()} == {("#000", 61)}
+
+
+def test_a_post_of_any_length_stays_whole(spark):
+    """Made-up lines: one post of 25,000 lines, one of a single line, one without an arrival time."""
+    lines = spark.range(25_000).select(F.lit("a").alias("line"), F.timestamp_micros(F.col("id") + 9_990).alias("received_at"))
+    other = spark.sql("SELECT 'b' AS line, timestamp_micros(1000000) AS received_at UNION ALL SELECT 'c', NULL")
+    posts = relay.relay_posts(lines.unionByName(other))
+    assert sorted((r.lines, r.text[:1], r.received_at is None) for r in posts.collect()) == [
+        (1, "b", False), (1, "c", True), (25_000, "a", False),
+    ]
+
+
+def test_a_stream_on_an_interval_takes_up_new_files(spark, sf001, tmp_path):
+    lines, wl = read_table(spark, sf001, "relay_lines"), common.watchlist(spark, sf001)
+    middle = lines.select(F.timestamp_seconds(F.median(F.unix_seconds("received_at")))).first()[0]
+    early, late = lines.where(F.col("received_at") < middle), lines.where(F.col("received_at") >= middle)
+    folder, out = str(tmp_path / "in"), str(tmp_path / "out")
+    early.coalesce(1).write.parquet(f"{folder}/relay_lines-1.parquet")
+    # Both folders exist when the stream starts; the second gets its lines while it runs.
+    late.where("false").write.parquet(f"{folder}/relay_lines-2.parquet")
+    query = jobs.live_tag_counts(stream_table(spark, folder, "relay_lines"), wl, out, str(tmp_path / "ck"), trigger="1 second")
+    try:
+        query.processAllAvailable()
+        assert query.isActive and not jobs.compacted_counts(spark, out).isEmpty()
+        late.coalesce(1).write.mode("append").parquet(f"{folder}/relay_lines-2.parquet")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sorted(jobs.compacted_counts(spark, out).collect()) == sorted(streams.live_tag_counts(spark, sf001).collect())

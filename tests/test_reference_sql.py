@@ -16,6 +16,7 @@ JOBS = [
     (feed, "rejected_posts"),
     (feed, "dedupe_posts"),
     (feed, "ingest_feed"),
+    (feed, "purge_deleted_posts"),
     (feed, "token_view"),
     (feed, "word_counts"),
     (feed, "hashtag_tokens"),
@@ -49,6 +50,7 @@ JOBS = [
     (history, "daily_tag_totals"),
     (history, "running_tag_totals"),
     (history, "dense_tag_series"),
+    (history, "backfill_history"),
     (history, "compact_history"),
     (history, "history_replay_duplicates"),
     (history, "history_bad_records"),
@@ -63,6 +65,9 @@ JOBS = [
     (analytics, "top_hashtags_per_hour"),
     (analytics, "hashtag_first_seen"),
     (analytics, "tag_cooccurrence"),
+    (analytics, "tag_audience_overlap"),
+    (analytics, "tag_author_retention"),
+    (analytics, "watchlist_suggestions"),
     (analytics, "tag_hourly_trend"),
     (streams, "live_tag_counts"),
     (streams, "live_tag_counts_folded"),

@@ -13,27 +13,27 @@ from tagpulse.sources import connectors, sinks
 def test_landed_json_lines_are_read_with_file_metadata(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Lines made up for the test: two posts, a cut-short line and a feed notice.
-    lines = ['{"id":1,"ts_us":5,"text":"go #RCB"}', '{"text":', '{"limit":{"track":3}}', '{"id":2,"text":"#CSK wins"}']
+    lines = ['{"id":1,"ts_us":5,"text":"go #VRN"}', '{"text":', '{"limit":{"track":3}}', '{"id":2,"text":"#QLX wins"}']
     with open(os.path.join(folder, "part-0.jsonl"), "w", encoding="utf-8") as f:
         f.write("\n".join(lines) + "\n")
     feed = connectors.read_feed(spark, folder, fmt="text")
     rows = P.classify_feed(feed).select("reason", "text", "landed_at", "source_file").collect()
     assert sorted((r.reason or "", r.text or "") for r in rows) == sorted(
-        [("", "go #RCB"), ("not_json", ""), ("no_text", ""), ("", "#CSK wins")]
+        [("", "go #VRN"), ("not_json", ""), ("no_text", ""), ("", "#QLX wins")]
     )
     assert all(r.landed_at is not None and r.source_file.endswith("part-0.jsonl") for r in rows)
 
 
 def test_line_hand_off_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    posts = spark.createDataFrame([("go #RCB",), ("#CSK wins",), ("#MI\n#SRH",)], "text string")
+    posts = spark.createDataFrame([("go #VRN",), ("#QLX wins",), ("#KIV\n#TPZ",)], "text string")
     sinks.write_lines(posts, f"{folder}/lines")
     stream = connectors.read_lines(spark, path=f"{folder}/lines")
     out = f"{folder}/copy"
     query = stream.select("line").writeStream.format("parquet").option("checkpointLocation", f"{folder}/ck")
     query.trigger(availableNow=True).start(out).awaitTermination()
     got = sorted(r.line for r in spark.read.parquet(out).collect())
-    assert got == sorted(["go #RCB", "#CSK wins", "#MI", "#SRH"])
+    assert got == sorted(["go #VRN", "#QLX wins", "#KIV", "#TPZ"])
 
 
 def test_history_store_round_trip(spark, sf001):
@@ -53,8 +53,8 @@ def test_ingest_stream_over_landed_json_lines(spark):
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     # Lines made up for the test, landed as two files: posts, a bad line and a notice.
     files = [
-        ['{"id":1,"ts_us":5,"text":"go #RCB"}', '{"text":'],
-        ['{"id":2,"ts_us":6,"text":"nothing here"}', '{"delete":{"status":{"id":1}}}', '{"id":3,"text":"#rcb again"}'],
+        ['{"id":1,"ts_us":5,"text":"go #VRN"}', '{"text":'],
+        ['{"id":2,"ts_us":6,"text":"nothing here"}', '{"delete":{"status":{"id":1}}}', '{"id":3,"text":"#vrn again"}'],
     ]
     for i, lines in enumerate(files):
         path = os.path.join(folder, f"part-{i}.jsonl")
@@ -63,11 +63,11 @@ def test_ingest_stream_over_landed_json_lines(spark):
         os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     stream = connectors.read_feed(spark, folder, streaming=True, fmt="text")
-    wl = Watchlist.from_tags(["#RCB"])
+    wl = Watchlist.from_tags(["#VRN"])
     for query in jobs.ingest_feed_stream(stream, wl, out, f"{out}/ck"):
         query.awaitTermination()
     tracked = sorted((r.post_id, r.text) for r in jobs.tracked_posts(spark, out).collect())
-    assert tracked == [(1, "go #RCB"), (3, "#rcb again")]
+    assert tracked == [(1, "go #VRN"), (3, "#vrn again")]
     reasons = sorted(r.reason for r in spark.read.parquet(f"{out}/quarantine").collect())
     assert reasons == ["no_text", "not_json"]
     sources = {r.source_file.rsplit("/", 1)[-1] for r in spark.read.parquet(f"{out}/quarantine").collect()}

@@ -12,7 +12,7 @@ from oracle import assert_same_rows, duckdb_rows, spark_rows
 from tagpulse.plans import feed, messages, streams
 from tagpulse.plans.common import watchlist
 from tagpulse.sources.tables import stream_table
-from tagpulse.sources.watchlist import DEFAULT_TAGS, Watchlist
+from tagpulse.sources.watchlist import Watchlist
 from tagpulse.streaming import jobs as S
 
 
@@ -129,10 +129,10 @@ def test_event_time_watermark_drops_late_rows(spark):
     """Five landed files: two windows open, an out-of-order row within the watermark,
     the first windows close, a row too late, and a row that moves time on."""
     files = [
-        [(1, "#RCB #RCB"), (12, "#CSK")],
-        [(9, "#RCB"), (35, "#MI")],
-        [(36, "#MI")],
-        [(2, "#RCB")],
+        [(1, "#VRN #VRN"), (12, "#QLX")],
+        [(9, "#VRN"), (35, "#KIV")],
+        [(36, "#KIV")],
+        [(2, "#VRN")],
         [(120, "no tags")],
     ]
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
@@ -146,10 +146,10 @@ def test_event_time_watermark_drops_late_rows(spark):
         os.rename(os.path.join(path, part), target)
         os.utime(target, (1_700_000_000 + i, 1_700_000_000 + i))
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
-    wl = Watchlist.from_tags(DEFAULT_TAGS)
+    wl = Watchlist.from_tags(["#VRN", "#QLX", "#TPZ", "#KIV"])
     S.windowed_tag_counts_stream(stream_table(spark, folder, "feed_lines", 1), wl, f"{out}/counts", f"{out}/ck").awaitTermination()
     got = {(r.window_start - 1_704_067_200, r.word, r.total) for r in spark.read.parquet(f"{out}/counts").collect()}
-    assert got == {(0, "#RCB", 3), (10, "#CSK", 1), (30, "#MI", 2)}
+    assert got == {(0, "#VRN", 3), (10, "#QLX", 1), (30, "#KIV", 2)}
 
 
 def streams_schema():
