@@ -21,9 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 from tagpulse.llm.tables import number_in_group, stored
-from tagpulse.llm.tokenizing import word_tokenizer
+from tagpulse.llm.tokenizing import slices, word_tokenizer
 
-TEXTS_AT_ONCE = 500
 #: Sequences of one kind: how many, and the lengths of the pieces in each.
 Filling = tuple[int, tuple[int, ...]]
 
@@ -37,22 +36,27 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part, rows = batch.slice(at, TEXTS_AT_ONCE), []
-                for doc_id, ids in zip(
-                    part["doc_id"].to_pylist(), tokenizer.encode(part["text"].to_pylist()), strict=True
-                ):
-                    ids += end
-                    size = len(ids) // 4
-                    bounds = [0, *range((size - 1) % capacity + 1, size + 1, capacity)]
-                    for piece, (a, b) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                        rows.append((doc_id, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
-                columns = list(zip(*rows, strict=True))
-                types = [pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+            for part in slices(batch):
+                ids, ends = tokenizer.encode(part["text"], end_id)
+                sizes = np.diff(ends, prepend=0)
+                n_pieces = -(-sizes // capacity)
+                doc = np.repeat(np.arange(len(sizes)), n_pieces)
+                piece = np.arange(len(doc)) - np.repeat(np.cumsum(n_pieces) - n_pieces, n_pieces)
+                # Counted from the end of the document, all pieces but the last one found, its first, are full.
+                stop = sizes[doc] - (n_pieces[doc] - 1 - piece) * capacity
+                start = np.maximum(stop - capacity, 0)
+                shift = (ends - sizes)[doc]
+                sums = [zlib.crc32(ids[a:b]) for a, b in zip(shift + start, shift + stop, strict=True)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(columns, types, strict=True)],
+                    [
+                        part["doc_id"].take(pa.array(doc)),
+                        pa.array(piece, pa.int32()),
+                        pa.array(start),
+                        pa.array(stop - start),
+                        pa.array(sums, pa.int64()),
+                    ],
                     ["doc_id", "piece", "start", "length", "ids_crc32"],
                 )
 

@@ -17,10 +17,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tagpulse.llm.tables import stored
-from tagpulse.llm.tokenizing import word_tokenizer
+from tagpulse.llm.tokenizing import slices, word_tokenizer
 
 END_ID = 2
-TEXTS_AT_ONCE = 500
 
 
 def file_options(row_group_bytes: int = 64 << 20, page_rows: int = 1000) -> dict[str, str]:
@@ -45,17 +44,15 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, end_id: int = END_ID) ->
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, end = word_tokenizer(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        tokenizer = word_tokenizer(tokenizer_file)
         for batch in batches:
-            for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
-                part = batch.slice(at, TEXTS_AT_ONCE)
-                coded = [ids + end for ids in tokenizer.encode(part["text"].to_pylist())]
-                sizes = np.array([len(ids) // 4 for ids in coded], "i8")
-                values = pa.array(np.frombuffer(b"".join(coded), "<i4"))
-                starts = pa.array(np.concatenate([[0], np.cumsum(sizes)]).astype("i4"))
-                lists = pa.ListArray.from_arrays(starts, values)
+            for part in slices(batch):
+                ids, ends = tokenizer.encode(part["text"], end_id)
+                bounds = np.concatenate([[0], ends])
+                lists = pa.ListArray.from_arrays(pa.array(bounds.astype("i4")), pa.array(ids.view("<i4")))
                 yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], part["part"], pa.array(sizes), lists], ["doc_id", "part", "n_tokens", "token_ids"]
+                    [part["doc_id"], part["part"], pa.array(np.diff(bounds)), lists],
+                    ["doc_id", "part", "n_tokens", "token_ids"],
                 )
 
     ordered = (
