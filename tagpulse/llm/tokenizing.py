@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 1_500_000
-TEXT_BYTES = 8 << 20
+CACHED_WORDS = 750_000
+TEXT_BYTES = 4 << 20
 
 _SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Texts with white space beside a space or line feed, or with the character that parts words below.
