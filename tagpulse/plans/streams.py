@@ -33,6 +33,10 @@ WHERE starts_with(word, '#') AND upper(word) IN (SELECT upper(tag) FROM watchlis
 GROUP BY 1, 2, 3"""
 LIVE_TAG_COUNTS_SQL = _LIVE.format(word="word")
 LIVE_TAG_COUNTS_FOLDED_SQL = _LIVE.format(word="upper(word)")
+LIVE_COUNTS_TO_HISTORY_SQL = f"""
+SELECT word[2:] AS name, total AS count, window_end AS time
+FROM ({LIVE_TAG_COUNTS_SQL})
+WHERE word[2:] IN (SELECT topic FROM watchlist)"""
 
 
 def ingest_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -70,6 +74,16 @@ def live_tag_counts_folded(spark: SparkSession, root: str, max_files_per_trigger
     return _live(spark, root, True, "live_tag_counts_folded", max_files_per_trigger)
 
 
+def live_counts_to_history(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Arrival-window counts of the line stream, published and stored, so range totals cover the latest lines."""
+    out = new_run_dir(spark, "live_counts_to_history")
+    lines = stream_table(spark, root, "relay_lines", max_files_per_trigger)
+    S.live_tag_counts(
+        lines, common.watchlist(spark, root), f"{out}/topics", f"{out}/checkpoint", history=f"{out}/history"
+    ).awaitTermination()
+    return S.live_history(spark, f"{out}/history")
+
+
 def per_batch_tag_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Watched spelling counts of each micro-batch of the line stream alone."""
     out = new_run_dir(spark, "per_batch_tag_counts")

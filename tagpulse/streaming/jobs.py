@@ -171,6 +171,7 @@ def live_tag_counts(
     fold_case: bool = False,
     trigger: str | None = None,
     delay: str = "1 hour",
+    history: str | None = None,
 ) -> StreamingQuery:
     """Publish arrival-window counts of the line stream as count messages, one topic per tag.
 
@@ -180,9 +181,14 @@ def live_tag_counts(
     ``compacted_counts``), as a compacted broker topic is, so every window
     ends with exactly one count however the input was split into batches. A
     batch without watched tokens publishes nothing.
+
+    With ``history``, counts of the watchlist's topics are also stored there;
+    read them with ``live_history``.
     """
     counts = arrival_counts(lines, watchlist, fold_case, delay)
     open_batch_log(lines.sparkSession, topic_log, PUBLISHED_SCHEMA)
+    if history:
+        open_batch_log(lines.sparkSession, history, LIVE_HISTORY_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         changed = batch.persist()
@@ -196,6 +202,10 @@ def live_tag_counts(
                 F.current_timestamp().alias("published_at"),
             )
             append_batch_partition(messages, topic_log, batch_id)
+            if history:
+                named = changed.select(topic_name(F.col("word")).alias("topic"), "total", "window_end")
+                records = M.subscribe(named, watchlist).toDF("name", "count", "time")
+                append_batch_partition(records, history, batch_id)
         finally:
             changed.unpersist()
 
@@ -216,6 +226,13 @@ def compacted_counts(spark: SparkSession, topic_log: str) -> DataFrame:
     )
 
 
+def live_history(spark: SparkSession, history: str) -> DataFrame:
+    """The full count of each name and window end that ``live_tag_counts`` stored, once each."""
+    records = spark.read.schema(f"{LIVE_HISTORY_SCHEMA}, batch_id BIGINT").parquet(history)
+    latest = records.groupBy("name", "time").agg(F.max_by("count", "batch_id").alias("count"))
+    return latest.select("name", "count", "time")
+
+
 def per_batch_tag_counts(
     lines: DataFrame, watchlist: Watchlist, out: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
@@ -287,6 +304,7 @@ def archive_counts_stream(
 
 
 PUBLISHED_SCHEMA = "key BINARY, value BINARY, published_at TIMESTAMP, topic STRING"
+LIVE_HISTORY_SCHEMA = "name STRING, count BIGINT, time BIGINT"
 
 
 def publish_window_counts_stream(

@@ -70,6 +70,7 @@ JOBS = [
     (analytics, "watchlist_suggestions"),
     (analytics, "tag_hourly_trend"),
     (streams, "live_tag_counts"),
+    (streams, "live_counts_to_history"),
     (streams, "live_tag_counts_folded"),
 ]
 

@@ -4,6 +4,7 @@ import datetime as dt
 import json
 import os
 import tempfile
+import time
 
 import pyarrow.parquet as pq
 import pytest
@@ -95,6 +96,29 @@ def test_live_counts_survive_restarts(spark, odd):
     assert_same_rows(S.compacted_counts(spark, f"{out}/topics"), odd, streams.LIVE_TAG_COUNTS_SQL)
 
 
+def test_stored_live_counts_take_up_lines_that_land_between_and_during_runs(spark, odd):
+    folder, paths = land_in_parts(odd, "relay_lines", "received_at", 4)
+    last, later = hide(paths[3:]), hide(paths[1:3])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wl = watchlist(spark, odd)
+
+    def start(trigger=None):
+        lines = stream_table(spark, folder, "relay_lines", 1)
+        return S.live_tag_counts(lines, wl, f"{out}/topics", f"{out}/ck", trigger=trigger, history=f"{out}/history")
+
+    start().awaitTermination()
+    query = start("1 second")
+    land(later)
+    deadline = time.time() + 60
+    while len([p for p in os.listdir(f"{out}/ck/sources/0") if p.isdigit()]) < 3 and time.time() < deadline:
+        time.sleep(0.2)
+    query.processAllAvailable()
+    query.stop()
+    land(last)
+    start().awaitTermination()
+    assert_same_rows(S.live_history(spark, f"{out}/history"), odd, streams.LIVE_COUNTS_TO_HISTORY_SQL)
+
+
 def test_archive_stream_stores_each_message_once(spark, odd):
     folder, paths = land_in_parts(odd, "topic_log", "published_at", 4)
     later = hide(paths[2:])
