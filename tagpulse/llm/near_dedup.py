@@ -5,13 +5,17 @@ mean inverse document frequency of its words. Improved consistent weighted
 sampling gives each text 64 samples that two texts share with a probability
 equal to their weighted Jaccard similarity. Texts that agree on a band of four
 samples meet in a bucket. A finer sketch of 256 marks tells which of them can be
-similar, and those pairs are verified on whole texts.
+similar, and those pairs are verified on whole texts. A first choice of pairs
+links most texts; then every other pair that can be similar is verified, from
+the closest on, unless its texts are linked by then.
 """
 
 from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -28,6 +32,10 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 16, 4
 MARKS = 256
 SIMILARITY = 0.8
+#: From which estimate on pairs are verified, in turn. An estimate is off by 0.025 in the mean, so the last leaves four times that.
+ESTIMATES = (0.8, 0.75, 0.7)
+#: Rows of a bucket's largest class that are compared with its other rows in one go.
+PART_ROWS = 1000
 #: Word frequencies are counted in this many hash buckets, which bounds the table sent to every task.
 WORD_BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 20
@@ -191,21 +199,20 @@ def _band_keys(samples: np.ndarray) -> np.ndarray:
 
 
 def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Find pairs worth verifying in rows ``bucket, id, mate, marks`` sorted by bucket and id.
+    """Choose the first pairs to verify in rows ``bucket, id, mate, marks`` sorted by bucket and id.
 
     Marks estimate the similarity of a row to the rows before it in its
     bucket. A row is paired with one member of each cluster it may belong to:
     the first one that is surely similar, else the closest. Clusters joined by
     a row that seems similar to both become one, so a bucket of n copies gives
-    about n pairs.
+    about n pairs. Links that this choice misses are found by ``_unlinked_pairs``.
 
     Runs twice: before the shuffle on the rows that share a task, passing on
     up to 32 rows of each cluster (``forward``), then on what is left of each
     bucket. A bucket that holds most documents so reaches its task as a few
     rows. A pair is a row with a ``mate``; those found earlier pass through.
     """
-    # An estimate is off by 0.025 in the mean, so `possible` leaves four times that.
-    sure, likely, possible = 0.86, SIMILARITY, 0.7
+    sure, likely, possible = 0.86, SIMILARITY, ESTIMATES[-1]
     shown = 32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -256,6 +263,60 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
+def _unlinked_pairs(signed: DataFrame, roots: DataFrame, least: float, below: float) -> DataFrame:
+    """All pairs ``a``, ``b`` of one bucket but different classes with an estimate from ``least`` to ``below``.
+
+    ``signed`` has ``id``, ``buckets`` and ``marks``, ``roots`` the class of
+    each linked ``id``. Rows of a bucket's largest class are dealt over parts,
+    and the others, its guests, visit every part.
+    """
+    classed = signed.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "buckets", "marks")
+    rows = classed.select(F.explode("buckets").alias("bucket"), "id", "root", "marks")
+    mixed = (
+        rows.groupBy("bucket", "root").agg(F.count("*").alias("n"))
+        .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
+        .where("most < n").select("bucket", "main", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+    )
+    own, guest = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.col("root") != F.col("main")
+    visits = (
+        rows.join(mixed, "bucket").withColumns({"own": own, "guest": guest})
+        .withColumn("part", F.explode(F.when(guest, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
+        .select("bucket", "part", "id", "root", "guest", (F.col("own") == F.col("part")).alias("home"), "marks")
+    )
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = None
+        for batch in itertools.chain(batches, [None]):
+            parts = [rest, batch and pa.Table.from_batches([batch])]
+            table = pa.concat_tables([x for x in parts if x]).combine_chunks() if any(parts) else None
+            if table is None:
+                continue
+            bucket, part, ids, root, guest, home = (table[k].to_numpy() for k in range(6))
+            starts = np.flatnonzero(np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(part) != 0)]))
+            # The last group may go on in the next batch.
+            groups = np.append(starts, len(table)) if batch is None else starts
+            rest = table.slice(int(groups[-1]))
+            packed = np.frombuffer(b"".join(table["marks"].slice(0, int(groups[-1])).to_pylist()), "u1").reshape(-1, MARKS // 2)
+            marks = np.concatenate([packed >> 4, packed & 15], axis=1)
+            found: list[tuple[np.ndarray, np.ndarray]] = []
+            for a, b in itertools.pairwise(groups.tolist()):
+                at_home = a + np.flatnonzero(home[a:b])
+                for i in (a + np.flatnonzero(guest[a:b])).tolist():
+                    # Two guests are compared where the one with the smaller id is at home.
+                    others = at_home[(root[at_home] != root[i]) & (~guest[at_home] | (ids[at_home] < ids[i]))]
+                    if len(others):
+                        same = shared_marks(marks[others], marks[i])
+                        others = others[(same >= least) & (same < below)]
+                        found.append((ids[others], np.full(len(others), ids[i])))
+            if found:
+                left, right = (np.concatenate(side) for side in zip(*found, strict=True))
+                columns = [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))]
+                yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+
+    dealt = visits.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
+    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+
 def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
     """For every row its ``id``, a digest of its words, its bucket per band and its marks."""
 
@@ -322,6 +383,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         buckets = buckets.repartition("bucket") if forward else buckets
     pairs = stored(buckets.select(F.col("id").alias("a"), F.col("mate").alias("b")).distinct(), "pairs")
     roots = connected_components(_verified(pairs, docs, idf))
+    unique = signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").where("buckets IS NOT NULL")
+    for least, below in zip(ESTIMATES, (math.inf, *ESTIMATES), strict=False):
+        pairs = stored(_unlinked_pairs(unique, roots, least, below), "pairs")
+        if pairs.isEmpty():
+            continue
+        more = stored(_verified(pairs, docs, idf), "similar-pairs")
+        if not more.isEmpty():
+            # Classes stand for the links found before.
+            links = more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
+            roots = connected_components(links)
     classed = ids.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("root", "first").alias("class_id")
     )

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -114,6 +115,23 @@ def test_near_duplicates(docs):
     assert {9, 10, 11} in classes.values() and {7, 8} in classes.values() and {4} in classes.values()
 
 
+def test_original_links_copies_that_differ_from_each_other(spark):
+    """Made-up copies, each with a stretch of its own replaced; most have smaller ids than the original."""
+    rng = random.Random(8)
+    words = made_up_text(rng, 600).split(" ")
+    texts = []
+    for _ in range(200):
+        at = rng.randrange(570)
+        texts.append(" ".join([*words[:at], *made_up_text(rng, 21).split(" "), *words[at + 21 :]]))
+    texts.insert(150, " ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    idf = near_dedup.word_rarity(docs)
+    own = [near_dedup.shingles(x, idf) for x in near_dedup.word_hashes(pa.array(texts))]
+    similar = {i for i, x in enumerate(own) if near_dedup.similarity(own[150], x) >= near_dedup.SIMILARITY}
+    classes = {r.doc_id: r.class_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert len(similar) > 150 and {classes[i] for i in similar} == {0}
+
+
 def test_samples_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     codes, weights = np.sort(rng.integers(1, 1 << 63, 900, "u8")), rng.uniform(1, 9, 900).astype("f4")
