@@ -5,9 +5,10 @@ sorted by prefix doubling: ranks by the first 2^k lines follow from pairs of
 ranks by 2^(k-1) lines, and every round is one distributed sort. Neighbours in
 that order with a common prefix of a passage's length are its copies.
 
-A passage counts from ``min_words`` words on. Sorting deeper than its shortest
-stretch of lines would not change what is removed, because longer repeats are
-chains of such stretches; so rounds end at the logarithm of ``min_words``.
+A passage counts from ``min_words`` words on. Every line of a longer one lies in
+a stretch of it that has so many words and loses them without its first or
+without its last line. So comparing those stretches finds whole passages, and
+rounds end at the logarithm of ``min_words``.
 """
 
 from __future__ import annotations
@@ -53,29 +54,36 @@ def repeated_lines(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
         .withColumn("run", F.col("at") - F.row_number().over(in_doc.orderBy("at")))
         .withColumn("before", F.sum("words").over(Window.partitionBy("doc", "run").orderBy("at")) - F.col("words"))
     )
-    # How many lines make a passage from each line on, or null where the run ends too early.
+    # How many lines make a passage from each line on, or null where the run ends too early, and
+    # how many there can be before the passage has enough words without that line.
     ahead = Window.partitionBy("doc", "run").orderBy("before").rangeBetween(0, min_words - 1)
     enough = F.max(F.col("before") + F.col("words")).over(ahead) >= F.col("before") + min_words
-    needed = F.when(enough, F.count("*").over(ahead)).alias("needed")
-    suffixes = places = stored(places.select("doc", "run", "at", "line", "rank", needed), "suffixes")
+    after = Window.partitionBy("doc", "run").orderBy(F.col("before") + F.col("words")).rangeBetween(0, min_words - 1)
+    needed = F.when(enough, F.count("*").over(ahead))
+    most = F.when(enough, F.greatest(needed, F.count("*").over(after)))
+    suffixes = places = stored(
+        places.select("doc", "run", "at", "line", "rank", needed.alias("needed"), most.alias("most")), "suffixes"
+    )
 
     found, length = None, 1
     while True:
         following = suffixes.select("doc", "run", F.col("at").alias("other"), F.col("rank").alias("next"))
         # Two ranks that overlap cover a prefix of any length up to twice that of the ranks.
-        due = suffixes.where((F.col("needed") >= length) & (F.col("needed") < 2 * length))
+        due = suffixes.where((F.col("most") >= length) & (F.col("needed") < 2 * length))
+        sizes = F.sequence(F.greatest("needed", F.lit(length)), F.least("most", F.lit(2 * length - 1)))
+        due = due.withColumn("needed", F.explode(sizes))
         due = due.withColumn("other", F.col("at") + F.col("needed") - length).join(following, ["doc", "run", "other"])
         prefix = ["needed", "rank", "next"]
         first = due.groupBy(*prefix).agg(F.count("*").alias("copies"), F.min(F.struct("doc", "at")).alias("first"))
         later = due.join(first.where("copies > 1"), prefix).where(F.struct("doc", "at") != F.col("first"))
         later = later.select("doc", "at", "needed")
         found = later if found is None else found.unionByName(later)
-        if suffixes.where(F.col("needed") >= 2 * length).isEmpty():
+        if suffixes.where(F.col("most") >= 2 * length).isEmpty():
             break
         pairs = suffixes.withColumn("other", F.col("at") + length).join(following, ["doc", "run", "other"])
-        pairs = stored(pairs.select("doc", "run", "at", "rank", "next", "needed"), "rank-pairs")
+        pairs = stored(pairs.select("doc", "run", "at", "rank", "next", "needed", "most"), "rank-pairs")
         doubled = pairs.join(_sorted_ranks(pairs, ["rank", "next"]), ["rank", "next"])
-        suffixes = stored(doubled.select("doc", "run", "at", F.col("new").alias("rank"), "needed"), "suffixes")
+        suffixes = stored(doubled.select("doc", "run", "at", F.col("new").alias("rank"), "needed", "most"), "suffixes")
         length *= 2
     covered = found.select("doc", F.explode(F.sequence("at", F.col("at") + F.col("needed") - 1)).alias("at")).distinct()
     return places.select("doc", "at", "line").join(covered, ["doc", "at"]).select("doc", "line")

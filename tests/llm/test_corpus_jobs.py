@@ -157,10 +157,10 @@ def test_components(spark):
     assert found == {i: 0 for i in range(41)} | {100: 90, 90: 90}
 
 
-def test_repeated_lines(docs, rows):
-    """Every stretch of lines with 50 words or more that was there before is to go."""
+def repeated_runs(texts):
+    """The lines of every run of 50 words or more that was there before, whatever its length."""
     seen, gone = set(), set()
-    for i, text, *_ in rows:
+    for i, text in enumerate(texts):
         lines = [(k, line, line.count(" ") + 1) for k, line in enumerate((text or "").split("\n")) if line.strip(" ")]
         for a in range(len(lines)):
             for b in range(a + 1, len(lines) + 1):
@@ -168,8 +168,21 @@ def test_repeated_lines(docs, rows):
                     run = tuple(x[1] for x in lines[a:b])
                     gone |= {(i, x[0]) for x in lines[a:b]} if run in seen else set()
                     seen.add(run)
-                    break
+    return gone
+
+
+def test_repeated_lines(spark, docs, rows):
+    gone = repeated_runs([text for _, text, *_ in rows])
     assert gone and {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == gone
+    rng = random.Random(4)
+    lines = [made_up_text(rng, n) for n in (60, 20, 20, 5, 45, 1, 30, 8)]
+    texts = ["\n".join(lines[:3]), "\n".join(lines[:3])]
+    for _ in range(40):
+        at = rng.randrange(6)
+        texts.append("\n".join([*lines[at : at + rng.randrange(1, 6)], made_up_text(rng, 9), *lines[rng.randrange(6) :]]))
+    gone = repeated_runs(texts)
+    found = line_dedup.repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {(1, 0), (1, 1), (1, 2)} <= gone and {tuple(r) for r in found.collect()} == gone
 
 
 @pytest.mark.parametrize("file", [WORD_FILE, BYTE_FILE])
