@@ -16,21 +16,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tagpulse.llm.mixing import count_words
 from tagpulse.llm.tables import number_in_group, stored
 
 MIN_WORDS = 50
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """One row per line with a word: ``doc``, ``line`` (place in the text), its id and words.
-
-    Words are what single blanks part, which is cheap to count.
-    """
+    """One row per line with a word: ``doc``, ``line`` (place in the text), its id and words."""
     rows = docs.select(F.col("doc_id").alias("doc"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    value = F.col("value")
+    uneven = value.startswith(" ") | value.endswith(" ")
+    for space in ("  ", "\t", "\r", "\v", "\f"):
+        uneven |= value.contains(space)
+    # Where single blanks part the words, counting blanks is enough and much cheaper.
     blanks = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
-    return rows.where(F.trim("value") != "").select(
-        "doc", "line", F.md5("value").alias("id"), (blanks + 1).alias("words")
-    )
+    words = F.when(uneven, count_words(value)).otherwise(blanks + 1)
+    return rows.where("value <> ''").select("doc", "line", F.md5("value").alias("id"), words.alias("words")).where("words > 0")
 
 
 def _sorted_ranks(rows: DataFrame, keys: list[str]) -> DataFrame:

@@ -161,7 +161,7 @@ def repeated_runs(texts):
     """The lines of every run of 50 words or more that was there before, whatever its length."""
     seen, gone = set(), set()
     for i, text in enumerate(texts):
-        lines = [(k, line, line.count(" ") + 1) for k, line in enumerate((text or "").split("\n")) if line.strip(" ")]
+        lines = [(k, line, len(line.split())) for k, line in enumerate((text or "").split("\n")) if line.split()]
         for a in range(len(lines)):
             for b in range(a + 1, len(lines) + 1):
                 if sum(x[2] for x in lines[a:b]) >= 50:
@@ -185,6 +185,14 @@ def test_repeated_lines(spark, docs, rows):
     assert {(1, 0), (1, 1), (1, 2)} <= gone and {tuple(r) for r in found.collect()} == gone
 
 
+def test_white_space_does_not_count_as_words(spark):
+    tabs = "\t".join(["cell"] * 55)
+    docs = spark.createDataFrame([(i, f"{' ' * 60}Title\n\t\n{tabs}\nend {i}") for i in range(2)], "doc_id long, text string")
+    assert {tuple(r) for r in line_dedup.repeated_lines(docs).collect()} == {(1, 0), (1, 2)}
+    titles = docs.selectExpr("doc_id", "substring_index(text, '\n', 1) AS text")
+    assert line_dedup.repeated_lines(titles).isEmpty()
+
+
 @pytest.mark.parametrize("file", [WORD_FILE, BYTE_FILE])
 def test_token_files(docs, rows, file):
     plain = Tokenizer.from_file(tokenizer_path(file))
