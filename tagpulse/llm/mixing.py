@@ -8,7 +8,8 @@ more often than allowed, or the one at which the weights have a wanted entropy.
 Weights become budgets in words. The largest budget that needs no document left
 out is used, so every document appears at least once. Each pass over a source
 takes its blocks in an order of its own, and the last pass ends where the
-budget does.
+budget does. Sources advance together, each by the same share of its budget, so
+every stretch of the training order has the target weights.
 """
 
 from __future__ import annotations
@@ -76,8 +77,8 @@ def mix_sources(
     """``docs`` with the documents of small sources repeated up to their source's budget.
 
     Takes ``doc_id``, ``text`` and ``source``; all columns pass through, and
-    ``mix_pass`` (from 0) and ``mix_order`` are added: sorting by them gives
-    the training order. Rows without a source form one source. A row repeated
+    ``mix_pass`` (from 0, over the row's source) and ``mix_order`` are added:
+    sorting by ``mix_order`` gives the training order. Rows without a source form one source. A row repeated
     in the input counts as often as it is there.
     """
     source, words = F.coalesce("source", F.lit("")), count_words(F.col("text"))
@@ -86,7 +87,7 @@ def mix_sources(
     _, weighted = source_weights(stored(sources, "mix-sources"), repetition_limit, entropy)
     plan = stored(
         weighted.select(
-            "source", "weight", F.floor(F.col("passes") + 1e-9).cast("int").alias("whole"),
+            "source", "weight", F.col("words").alias("total"), F.floor(F.col("passes") + 1e-9).cast("int").alias("whole"),
             (F.col("words") * (F.col("passes") + 1e-9 - F.floor(F.col("passes") + 1e-9))).alias("rest"),
             F.ceil(F.greatest("words", F.lit(1)) / block_words).alias("blocks"),
         ),
@@ -95,14 +96,22 @@ def mix_sources(
 
     # The last pass takes blocks in a random order until the budget ends, and part of the block where it does.
     block = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), "blocks").alias("block")
-    place = F.xxhash64(F.lit(SEED + 1), "doc_id")
-    so_far = Window.partitionBy("source").orderBy(F.xxhash64(F.lit(SEED), "source", "block"), "block")
-    rows = slim.join(plan, "source").select("source", block, place.alias("place"), "words", "rest")
-    blocks = (
-        rows.groupBy("source", "block", "rest").agg(F.sum("words").alias("n"))
-        .withColumn("before", F.sum("n").over(so_far) - F.col("n"))
-        .withColumn("within", F.col("rest") - F.col("before"))
+
+    def place(number: str) -> Column:
+        """Where a document stands in its block in the pass with this number."""
+        return F.xxhash64(F.lit(SEED + 1), number, "doc_id")
+
+    so_far = Window.partitionBy("source", "pass").orderBy(F.xxhash64(F.lit(SEED), "pass", "source", "block"), "block")
+    rows = slim.join(plan, "source").select("source", block, place("whole").alias("place"), "words", "rest", "whole")
+    # One row per block and pass.
+    turns = stored(
+        rows.groupBy("source", "block", "rest", "whole").agg(F.sum("words").alias("n"))
+        .withColumn("pass", F.explode(F.sequence(F.lit(0), "whole")))
+        .withColumn("before", F.sum("n").over(so_far) - F.col("n")),
+        "mix-blocks",
     )
+    blocks = turns.where("pass = whole").withColumn("within", F.col("rest") - F.col("before"))
+    starts = turns.groupBy("source", "block").agg(F.array_sort(F.collect_list(F.struct("pass", "before"))).alias("_starts"))
     cut = blocks.where("within > 0 AND within < n").select("source", "block", "within")
     in_cut = Window.partitionBy("source").orderBy("place").rangeBetween(Window.unboundedPreceding, 0)
     ends = (
@@ -110,21 +119,29 @@ def mix_sources(
         .where(F.col("sum") <= F.col("within")).groupBy("source", "block").agg(F.max("place").alias("end"))
     )
     least, most = F.lit(-(1 << 63)).cast("long"), F.lit((1 << 63) - 1)
-    limits = blocks.join(ends, ["source", "block"], "left").select(
+    limits = blocks.join(ends, ["source", "block"], "left").join(starts, ["source", "block"]).select(
+        "_starts", F.col("n").alias("_n"),
         F.col("source").alias("_source"), F.col("block").alias("_block"),
         F.when(F.col("within") >= F.col("n"), most).when(F.col("within") <= 0, least)
         .otherwise(F.coalesce("end", least)).alias("_end"),
     )
-    sizes = plan.select(F.col("source").alias("_source"), F.col("blocks").alias("_blocks"), F.col("whole").alias("_whole"))
+    sizes = plan.select(
+        F.col("source").alias("_source"), F.col("blocks").alias("_blocks"), F.col("whole").alias("_whole"),
+        F.col("total").alias("_total"), (F.col("whole") * F.col("total") + F.col("rest")).alias("_budget"),
+    )
     own_block = F.pmod(F.xxhash64(F.lit(SEED), "doc_id"), "_blocks")
-    last = (place <= F.col("_end")) & (F.col("_end") > least)
+    last = (place("_whole") <= F.col("_end")) & (F.col("_end") > least)
     passes = F.sequence(F.lit(0), F.col("_whole") - F.when(last, 0).otherwise(1))
+    # Places are evenly spread, so they also tell which part of the block's words comes before.
+    part = place("mix_pass") / 2.0**64 + 0.5
+    used = F.col("mix_pass") * F.col("_total") + F.col("_starts")[F.col("mix_pass")]["before"] + F.col("_n") * part
+    share = F.when(F.col("_budget") > 0, F.try_divide(used, F.col("_budget"))).otherwise(part)
     return (
         docs.withColumn("_source", source)
         .join(sizes, "_source")
         .withColumn("_block", own_block)
         .join(limits, ["_source", "_block"])
         .withColumn("mix_pass", F.explode(passes))
-        .withColumn("mix_order", F.xxhash64("mix_pass", "_source", "_block", "doc_id"))
+        .withColumn("mix_order", (share * 2.0**62).cast("long"))
         .select(*docs.columns, "mix_pass", "mix_order")
     )

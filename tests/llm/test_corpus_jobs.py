@@ -233,6 +233,10 @@ def test_mixing_repeats_small_sources(spark):
     found = mixing.mix_sources(docs, block_words=500).groupBy("source").count().collect()
     counts = {r.source: r["count"] for r in found}
     assert counts["big"] == 800 and 390 <= counts["small"] <= 400
+    order = [r.source for r in mixing.mix_sources(docs, block_words=500).orderBy("mix_order").collect()]
+    for at in range(0, 1000, 200):
+        # A third of the training order comes from the small source, in every stretch.
+        assert 45 <= order[at : at + 200].count("small") <= 90
     sources = spark.createDataFrame([("a", 1000), ("b", 10)], "source string, words long")
     _, weighted = mixing.source_weights(sources, entropy=0.5)
     weights = [r.weight for r in weighted.collect()]
