@@ -2,13 +2,14 @@
 
 Byte-pair tokenizers of this kind never merge across the start of a white-space
 run, nor across a letter and a sign after it. So a text whose words are parted by
-single spaces or line feeds has the ids of its words in a row. Other texts are
-encoded whole.
+single spaces or line feeds has the ids of its words in a row. Other texts, and
+those that hold one of the tokenizer's added tokens, are encoded whole.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections.abc import Iterator
 
@@ -42,14 +43,16 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 
 
 class WordTokenizer:
-    """Encodes columns of texts, without special tokens."""
+    """Encodes columns of texts, without adding special tokens."""
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        added = [re.escape(token.content) for token in self.tokenizer.get_added_tokens_decoder().values()]
+        # Some tokenizers look for added tokens after a change of case.
+        self.whole = "|".join([_UNEVEN, *(f"(?i:{token})" for token in added)])
         self.known: dict[str, bytes] = {}
         alone, after_blank = self._ids(["a", " a"])
         self.ignores_blanks = alone == after_blank
@@ -60,7 +63,7 @@ class WordTokenizer:
         A null text has no ids but the last.
         """
         texts = pc.fill_null(texts, "")
-        uneven = pc.match_substring_regex(texts, _UNEVEN)
+        uneven = pc.match_substring_regex(texts, self.whole)
         words = self._words(texts.filter(pc.invert(uneven)))
         distinct = words.flatten().dictionary_encode()
         whole = texts.filter(uneven).to_pylist()

@@ -203,6 +203,17 @@ def test_token_files(docs, rows, file):
     assert sorted(tuple(r) for r in token_store.token_index(tokens).collect()) == want
 
 
+@pytest.mark.parametrize("file", [WORD_FILE, BYTE_FILE])
+def test_special_tokens_in_texts(spark, file):
+    """Made-up texts that hold the tokenizer's own end mark."""
+    plain = Tokenizer.from_file(tokenizer_path(file))
+    texts = ["one <|endoftext|> two", "one<|endoftext|>", "<|EndOfText|> x", "plain <|end"]
+    ids = [np.array([*plain.encode(text, add_special_tokens=False).ids, 2], "<u4") for text in texts]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = token_store.token_index(token_store.write_tokens(docs, tokenizer_path(file))).orderBy("doc_id").collect()
+    assert [(r.n_tokens, r.ids_crc32) for r in found] == [(len(x), zlib.crc32(x)) for x in ids]
+
+
 def test_packing(docs):
     packed = packing.pack(packing.pieces(docs, tokenizer_path(BYTE_FILE))).toPandas().sort_values(["sequence_id", "offset"])
     ends = packed.groupby("sequence_id").length.cumsum()
