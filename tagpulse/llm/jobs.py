@@ -47,8 +47,7 @@ def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """All documents moved from their present files to 40 shards with equal row counts."""
-    docs = resharding.file_shards(spark, f"{folder}/documents.parquet")
-    return resharding.reshard(docs, SHARDS).select(
+    return resharding.reshard_files(spark, f"{folder}/documents.parquet", SHARDS).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "old_shard",
     )

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from tagpulse.llm.tables import number_in_group, stored
 from tagpulse.sources.workspace import new_run_dir
 
+#: Rows of a shard that one task writes together.
+PIECE_ROWS = 10_000
 #: A block of documents: old shard, first and last place by size there (exclusive), new shard.
 Transfer = tuple[int, int, int, int]
 
@@ -49,13 +51,13 @@ def transfers(held: dict[int, int], wanted: dict[int, int]) -> list[Transfer]:
 
 
 def file_shards(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table with ``old_shard``, the number of the file that holds each row."""
+    """A Parquet table with ``old_shard``, the number of the file that holds each row, and ``old_row``, its place there."""
     table = spark.read.parquet(path)
-    rows = table.select("*", F.col("_metadata.file_path").alias("_file"))
+    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("old_row"))
     # One row per file.
     files = sorted(row[0] for row in rows.select("_file").distinct().collect())
     numbers = spark.createDataFrame(list(enumerate(files)), "old_shard int, _file string")
-    return rows.join(numbers, "_file").select(*table.columns, "old_shard")
+    return rows.join(F.broadcast(numbers), "_file").select(*table.columns, "old_shard", "old_row")
 
 
 def reshard(docs: DataFrame, shards: int) -> DataFrame:
@@ -65,11 +67,12 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     returns ``doc_id``, ``size`` (UTF-8 bytes of the text plus 16 for the
     id and length), ``text_crc32``, ``old_shard``, ``shard`` and ``slot`` (place in
     the shard by id, from 0 without gaps). A null text counts as empty;
-    repeated rows are placed like others.
+    repeated rows are placed like others. A column ``old_row`` passes through.
     """
     text = F.coalesce("text", F.lit(""))
     sized = docs.select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "old_shard"
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "old_shard",
+        *(["old_row"] if "old_row" in docs.columns else []),
     )
     ranked = stored(number_in_group(sized, ["old_shard"], ["size", "doc_id"], "rank"), "ranked-sizes")
     # One row per shard each.
@@ -87,16 +90,37 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     return number_in_group(placed.select(*sized.columns, "shard"), ["shard"], ["doc_id"], "slot")
 
 
-def write_changed_shards(docs: DataFrame, placed: DataFrame) -> str:
-    """Write the shards that gained or lost documents, one folder ``shard=N`` each, and return their path.
+def _changed(placed: DataFrame) -> DataFrame:
+    moved = placed.where("shard <> old_shard")
+    return moved.select("shard").union(moved.select("old_shard")).distinct()
+
+
+def write_changed_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
+    """Write the shards that gained or lost documents, one folder ``shard=N`` each, and return the stored rows.
 
-    ``docs`` holds the rows, with distinct ``doc_id``; ``placed`` comes from
-    ``reshard``. Shards that are not written are as they were.
+    ``docs`` comes from ``file_shards``, ``placed`` from ``reshard`` over it.
+    Shards that are not written are as they were.
     """
     path = new_run_dir(docs.sparkSession, "shards")
-    moved = placed.where("shard <> old_shard")
-    changed = moved.select("shard").union(moved.select("old_shard")).distinct()
-    rows = placed.join(changed, "shard", "left_semi").select("doc_id", "shard", "slot")
-    own = docs.drop("old_shard", "shard", "slot").join(rows, "doc_id")
-    own.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return path
+    rows = placed.join(_changed(placed), "shard", "left_semi").select("old_shard", "old_row", "slot", "shard")
+    own = docs.drop("slot", "shard").join(rows, ["old_shard", "old_row"])
+    # Splitting by numbers spares the second run of the join that a range partitioner's sample takes.
+    dealt = own.repartition("shard", F.floor(F.col("slot") / PIECE_ROWS))
+    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(own.schema).parquet(path)
+
+
+def reshard_files(spark: SparkSession, path: str, shards: int) -> DataFrame:
+    """Move the documents of a Parquet table to ``shards`` shards and return what these hold.
+
+    The columns are those of ``reshard``. They are read from the new files of
+    shards that changed, and from the old files of the others.
+    """
+    docs = file_shards(spark, path)
+    placed = stored(reshard(docs, shards), "placed")
+    text = F.coalesce("text", F.lit(""))
+    written = write_changed_shards(docs, placed).select(
+        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
+        "old_shard", "shard", "slot",
+    )
+    return written.unionByName(placed.join(_changed(placed), "shard", "left_anti").select(written.columns))

@@ -239,6 +239,25 @@ def test_resharding_moves_fewest_bytes(docs):
         assert moved.empty or moved.max() <= stay.min()
 
 
+@pytest.mark.parametrize("shards", [2, 5])
+def test_resharded_files_hold_every_text(spark, docs, tmp_path, shards):
+    repeated = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 4").selectExpr("null", "text", "source", "part", "id", "old_shard"))
+    repeated.drop("old_shard").repartition(3).write.parquet(f"{tmp_path}/table")
+    old = resharding.file_shards(spark, f"{tmp_path}/table")
+    placed = resharding.reshard(old, shards)
+    texts = collections.Counter((r.doc_id, r.text) for r in repeated.collect())
+    written = resharding.write_changed_shards(old, placed).collect()
+    changed = {x for r in placed.collect() if r["shard"] != r.old_shard for x in (r["shard"], r.old_shard)}
+    kept = [r for r in old.collect() if r.old_shard not in changed]
+    assert written and collections.Counter((r.doc_id, r.text) for r in [*written, *kept]) == texts
+    found = resharding.reshard_files(spark, f"{tmp_path}/table", shards)
+    columns = ["doc_id", "size", "text_crc32", "shard"]
+    count = lambda rows: collections.Counter(tuple(r) for r in rows.select(columns).collect())
+    assert count(found) == count(placed)
+    for _, own in found.toPandas().groupby("shard"):
+        assert sorted(own.slot) == list(range(len(own)))
+
+
 def test_mixing_repeats_small_sources(spark):
     docs = spark.createDataFrame([(i, "w " * 10, "big" if i < 800 else "small") for i in range(1000)], "doc_id long, text string, source string")
     found = mixing.mix_sources(docs, block_words=500).groupBy("source").count().collect()
