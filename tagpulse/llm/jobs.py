@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm import (
+    backoff_model,
     exact_dedup,
+    lexical_search,
     line_dedup,
+    merkle,
     mixing,
     near_dedup,
     packing,
@@ -77,3 +80,39 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text with personal data replaced by invented values."""
     return surrogates.replace_personal_data(documents(spark, folder), SURROGATE_KEY)
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's proof that it belongs to the dataset, checked on rows of which some were tampered with.
+
+    Where 7 divides the checksum of the id, the check reads ``n_chars`` one too large.
+    """
+    docs = documents(spark, folder)
+    fields = {c: merkle.field(F.col(c)) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    changed = merkle.field(F.col("n_chars").cast("decimal(20,0)") + 1)
+    is_changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    leaves = docs.select(
+        "doc_id",
+        F.col("lang").alias("group"),
+        merkle.digest(*fields.values()).alias("leaf"),
+        F.when(is_changed, merkle.digest(*(fields | {"n_chars": changed}).values())).alias("changed_leaf"),
+    )
+    folded = merkle.fold(F.coalesce("changed_leaf", "leaf"), F.col("path"))
+    siblings = F.array_join(F.transform("path", lambda side: F.concat(side["before"], side["after"])), "")
+    return merkle.manifest(leaves).select(
+        "doc_id", "leaf", "subroot", "root", F.sha2(siblings, 256).alias("proof_sha256"), folded.alias("folded_root"),
+        (folded == F.col("root")).alias("verified"),
+    )
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best, to find what leaked into the corpus."""
+    return lexical_search.search(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability under a model of six sevenths of them."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return backoff_model.score_texts(documents(spark, folder), ~held_out).select(
+        "doc_id", (~F.col("learned")).alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
