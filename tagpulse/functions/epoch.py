@@ -18,14 +18,15 @@ SECONDS_PER_DAY = 86_400
 
 
 def floor_div(col: Column, divisor: int) -> Column:
-    """Floor of ``col / divisor`` as BIGINT, correct for negative values too."""
+    """Floor of ``col / divisor`` as BIGINT, for every BIGINT and a positive divisor."""
     d = F.lit(divisor)
-    return F.call_function("div", col - F.pmod(col, d), d)
+    return F.call_function("div", col, d) - F.when(col % d < 0, 1).otherwise(0)
 
 
 def ceil_div(col: Column, divisor: int) -> Column:
-    """Ceiling of ``col / divisor`` as BIGINT."""
-    return -floor_div(-col, divisor)
+    """Ceiling of ``col / divisor`` as BIGINT, for every BIGINT and a positive divisor."""
+    d = F.lit(divisor)
+    return F.call_function("div", col, d) + F.when(col % d > 0, 1).otherwise(0)
 
 
 def epoch_micros(ts: Column) -> Column:
@@ -43,9 +44,20 @@ def window_end_for_time(seconds: Column, size_seconds: int = 10) -> Column:
     return ceil_div(seconds, size_seconds) * size_seconds
 
 
+def seconds_between(later_us: Column, earlier_us: Column) -> Column:
+    """Seconds from one epoch-microsecond instant to another as DOUBLE, for any two BIGINTs."""
+    return (later_us.cast("double") - earlier_us.cast("double")) / F.lit(float(MICROS_PER_SECOND))
+
+
+def hour_of_seconds(seconds: Column) -> Column:
+    """The UTC hour containing an epoch-second instant as a TIMESTAMP, null outside the years 1 to 9999."""
+    has_date = seconds.between(MIN_DAY * SECONDS_PER_DAY, (MAX_DAY + 1) * SECONDS_PER_DAY - 1)
+    return F.timestamp_seconds(F.when(has_date, floor_div(seconds, SECONDS_PER_HOUR) * SECONDS_PER_HOUR))
+
+
 def hour_start(ts_us: Column) -> Column:
-    """The UTC hour containing an epoch-microsecond instant, as a TIMESTAMP."""
-    return F.timestamp_seconds(floor_div(ts_us, SECONDS_PER_HOUR * MICROS_PER_SECOND) * SECONDS_PER_HOUR)
+    """The UTC hour containing an epoch-microsecond instant as a TIMESTAMP, null outside the years 1 to 9999."""
+    return hour_of_seconds(floor_div(ts_us, MICROS_PER_SECOND))
 
 
 def utc_date(seconds: Column) -> Column:

@@ -13,7 +13,7 @@ from math import ceil
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.functions.epoch import MICROS_PER_SECOND, epoch_micros, floor_div, hour_start, utc_date
+from tagpulse.functions.epoch import MICROS_PER_SECOND, epoch_micros, floor_div, hour_start, seconds_between, utc_date
 
 # Relative standard error of the distinct-count sketches: 1%, so 5% is five sigmas.
 DISTINCT_RSD = 0.01
@@ -58,7 +58,7 @@ def approx_top_hashtags(hashtags: DataFrame, report_share: float = 0.0075) -> Da
 def approx_arrival_lag_quantiles(posts: DataFrame) -> DataFrame:
     """Estimated median, 90th and 99th percentile of arrival lag per UTC event hour."""
     rows = posts.where(F.col("ts_us").isNotNull())
-    lag = (epoch_micros(F.col("landed_at")) - F.col("ts_us")) / F.lit(float(MICROS_PER_SECOND))
+    lag = seconds_between(epoch_micros(F.col("landed_at")), F.col("ts_us"))
     q = F.percentile_approx(lag, [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
     agg = rows.groupBy(hour_start(F.col("ts_us")).alias("hour_start")).agg(q.alias("_q"))
     return agg.select("hour_start", *[F.col("_q")[i].alias(name) for i, name in enumerate(["p50", "p90", "p99"])])

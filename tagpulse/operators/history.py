@@ -13,7 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.epoch import SECONDS_PER_DAY, floor_div, utc_date, window_end_for_time
+from tagpulse.functions.epoch import SECONDS_PER_DAY, floor_div, hour_of_seconds, utc_date, window_end_for_time
 from tagpulse.sources.watchlist import Watchlist
 
 _EPOCH = _dt.date(1970, 1, 1)
@@ -98,8 +98,7 @@ def _timed(history: DataFrame) -> DataFrame:
 
 def hourly_tag_totals(history: DataFrame) -> DataFrame:
     """Per name and UTC hour of ``time``: summed count and records."""
-    hour = F.timestamp_seconds(floor_div(F.col("time"), 3600) * 3600)
-    return _timed(history).groupBy("name", hour.alias("hour_start")).agg(
+    return _timed(history).groupBy("name", hour_of_seconds(F.col("time")).alias("hour_start")).agg(
         sum_count().alias("total"), F.count(F.lit(1)).alias("records")
     )
 
@@ -222,21 +221,18 @@ def stage_totals_by_hour(feed_counts: DataFrame, log_counts: DataFrame, history:
     """
     topics = watchlist.topic_list
 
-    def hour_of(seconds: F.Column) -> F.Column:
-        return F.timestamp_seconds(floor_div(seconds, 3600) * 3600)
-
     feed = (
         feed_counts.select(F.substring("word", 2, 2_147_483_647).alias("name"), "window_end", "total")
         .where(F.col("name").isin(topics))
-        .groupBy("name", hour_of(F.col("window_end")).alias("hour_start"))
+        .groupBy("name", hour_of_seconds(F.col("window_end")).alias("hour_start"))
         .agg(F.sum("total").alias("feed_total"))
     )
     logged = (
-        log_counts.groupBy("name", hour_of(F.col("time")).alias("hour_start")).agg(F.sum("count").alias("log_total"))
+        log_counts.groupBy("name", hour_of_seconds(F.col("time")).alias("hour_start")).agg(F.sum("count").alias("log_total"))
     )
     stored = (
         history.where(F.col("name").isin(topics) & F.col("time").isNotNull())
-        .groupBy("name", hour_of(F.col("time")).alias("hour_start"))
+        .groupBy("name", hour_of_seconds(F.col("time")).alias("hour_start"))
         .agg(sum_count().alias("history_total"))
     )
     joined = feed.join(logged, ["name", "hour_start"], "full_outer").join(stored, ["name", "hour_start"], "full_outer")

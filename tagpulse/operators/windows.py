@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tagpulse.functions.epoch import MICROS_PER_SECOND, epoch_micros, hour_start, window_start_seconds
+from tagpulse.functions.epoch import (
+    MICROS_PER_SECOND,
+    epoch_micros,
+    floor_div,
+    hour_start,
+    seconds_between,
+    window_start_seconds,
+)
 
 WINDOW_SECONDS = 10
 COUNT_COLUMNS = ["window_start", "window_end", "word", "total"]
@@ -82,11 +89,12 @@ def post_time_windows(posts: DataFrame, size_seconds: int = WINDOW_SECONDS) -> D
 
 
 def _lag_seconds() -> F.Column:
-    return (epoch_micros(F.col("landed_at")) - F.col("ts_us")) / F.lit(float(MICROS_PER_SECOND))
+    return seconds_between(epoch_micros(F.col("landed_at")), F.col("ts_us"))
 
 
 def _is_late(allowed_seconds: int) -> F.Column:
-    return epoch_micros(F.col("landed_at")) > (F.col("window_end") + allowed_seconds) * MICROS_PER_SECOND
+    # The last whole second before landing, since the end of a far window in microseconds fits no BIGINT.
+    return floor_div(epoch_micros(F.col("landed_at")) - 1, MICROS_PER_SECOND) >= F.col("window_end") + allowed_seconds
 
 
 def late_posts(posts: DataFrame, allowed_seconds: int = 10, size_seconds: int = WINDOW_SECONDS) -> DataFrame:

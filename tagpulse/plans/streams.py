@@ -61,7 +61,7 @@ def _live(spark: SparkSession, root: str, fold_case: bool, job: str, max_files_p
     lines = stream_table(spark, root, "relay_lines", max_files_per_trigger)
     query = S.live_tag_counts(lines, common.watchlist(spark, root), f"{out}/topics", f"{out}/checkpoint", fold_case)
     query.awaitTermination()
-    return S.compacted_counts(spark, f"{out}/topics")
+    return S.published_counts(spark, f"{out}/topics")
 
 
 def live_tag_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -81,7 +81,7 @@ def live_counts_to_history(spark: SparkSession, root: str, max_files_per_trigger
     S.live_tag_counts(
         lines, common.watchlist(spark, root), f"{out}/topics", f"{out}/checkpoint", history=f"{out}/history"
     ).awaitTermination()
-    return S.live_history(spark, f"{out}/history")
+    return spark.read.schema(S.LIVE_HISTORY_SCHEMA).parquet(f"{out}/history").select("name", "count", "time")
 
 
 def per_batch_tag_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -105,20 +105,21 @@ def archive_counts_stream(spark: SparkSession, root: str, max_files_per_trigger:
 
 
 def feed_to_totals_stream(
-    spark: SparkSession, root: str, start: int = RANGE_START, end: int = RANGE_END, fold_case: bool = False
+    spark: SparkSession,
+    root: str,
+    start: int = RANGE_START,
+    end: int = RANGE_END,
+    fold_case: bool = False,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """The whole chain as two chained streams, then the range query over the stored history.
+    """The whole chain as a stream into the topic log and the stored history, then the range query over the latter.
 
-    The feed stream publishes each closed window to the topic log; a second
-    stream follows that log into the date-partitioned history. With the whole
-    feed in one micro-batch every window that closes before the end of the
-    input is stored, so ranges that end before the last window agree with
-    ``chain.feed_to_totals``.
+    Every window is stored with its full count, late posts and the last
+    windows included, so any range agrees with ``chain.feed_to_totals``.
     """
     out = new_run_dir(spark, "feed_to_totals_stream")
-    wl = common.watchlist(spark, root)
-    feed = stream_table(spark, root, "feed_lines")
-    S.publish_window_counts_stream(feed, wl, f"{out}/topics", f"{out}/checkpoint/publish", fold_case).awaitTermination()
-    S.archive_published_stream(spark, f"{out}/topics", wl, f"{out}/history", f"{out}/checkpoint/archive").awaitTermination()
-    history = spark.read.schema("name STRING, count BIGINT, time BIGINT, dt DATE").parquet(f"{out}/history")
-    return H.range_totals(history, start, end)
+    feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
+    S.feed_tag_counts(
+        feed, common.watchlist(spark, root), f"{out}/topics", f"{out}/checkpoint", fold_case, history=f"{out}/history"
+    ).awaitTermination()
+    return H.range_totals(spark.read.schema(S.LIVE_HISTORY_SCHEMA).parquet(f"{out}/history"), start, end)

@@ -1,7 +1,7 @@
 """Continuous versions of the jobs, on Structured Streaming with checkpoints.
 
 Every query keeps its progress in a checkpoint folder and writes through a
-sink that tolerates a replayed micro-batch, without deleting anything:
+sink that tolerates a replayed micro-batch:
 
 - File sinks (append mode) commit each batch once through their own log, and
   a stream that follows such a folder reads only committed files.
@@ -9,6 +9,8 @@ sink that tolerates a replayed micro-batch, without deleting anything:
   partition. A batch replayed after a failure carries the same id and the
   same rows, so a replay can only repeat identical rows inside that
   partition; the readers of these outputs collapse such repeats.
+- Window counts are kept in stores whose hours are recounted and replaced as
+  rows land, see ``tagpulse.streaming.window_store``.
 
 ``trigger`` is ``None`` to process what is available and stop
 (``availableNow``), or an interval such as ``"10 seconds"``.
@@ -22,13 +24,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tagpulse.functions.codec import decode_integer, encode_integer
+from tagpulse.functions.codec import encode_integer
 from tagpulse.functions.text import fold, is_hashtag, token_array
 from tagpulse.operators import messages as M
 from tagpulse.operators import posts as P
-from tagpulse.operators.messages import MESSAGE_ID, topic_name
+from tagpulse.operators.messages import topic_name
+from tagpulse.operators.tokens import watched_tokens
+from tagpulse.operators.windows import windowed_tag_counts
 from tagpulse.sources.sinks import with_history_date
 from tagpulse.sources.watchlist import Watchlist
+from tagpulse.streaming.consumed import first_deliveries
+from tagpulse.streaming.window_store import keep_counts, open_store, replace_hours, with_date_and_hour
 
 WINDOW = "10 seconds"
 
@@ -143,24 +149,52 @@ def windowed_tag_counts_stream(
     return with_trigger(writer, trigger).start(out)
 
 
-def arrival_counts(lines: DataFrame, watchlist: Watchlist, fold_case: bool = False, delay: str = "1 hour") -> DataFrame:
-    """Streaming watched tag counts per 10-second arrival window of the line stream.
+def publish_counts(watchlist: Watchlist, topic_log: str, history: str | None) -> Callable[[DataFrame], None]:
+    """A function that puts recounted windows into the topic log and, for the watchlist's topics, into the history."""
 
-    The watermark on ``received_at`` bounds the state to windows younger
-    than ``delay`` before the newest arrival; repeated lines that land within
-    that delay count again.
+    def publish(counts: DataFrame) -> None:
+        messages = counts.select(
+            topic_name(F.col("word")).alias("topic"),
+            "hour",
+            encode_integer(F.col("window_end")).alias("key"),
+            encode_integer(F.col("total")).alias("value"),
+            F.current_timestamp().alias("published_at"),
+        )
+        replace_hours(messages, topic_log, "topic", "hour")
+        if history:
+            named = counts.select(topic_name(F.col("word")).alias("topic"), "total", "window_end")
+            records = M.subscribe(named, watchlist).toDF("name", "count", "time")
+            replace_hours(with_date_and_hour(records), history, "dt", "hour")
+
+    return publish
+
+
+def keep_window_counts(
+    rows: DataFrame,
+    count: Callable[[DataFrame], DataFrame],
+    watchlist: Watchlist,
+    topic_log: str,
+    checkpoint: str,
+    trigger: str | None = None,
+    history: str | None = None,
+) -> StreamingQuery:
+    """Count a stream per window and keep the topic log and the history at the full counts.
+
+    ``count`` turns a micro-batch into ``(window_end, word, total)``. The
+    topic log holds one message per topic and window end, and the history one
+    record, whatever the order in which rows land, the split into batches and
+    the number of restarts. Additions are kept beside the checkpoint.
     """
-    timed = lines.withWatermark("received_at", delay)
-    tokens = timed.select("received_at", F.explode(token_array(F.col("line"))).alias("word"))
-    watched = tokens.where(is_hashtag(F.col("word")) & fold(F.col("word")).isin(watchlist.upper_tags))
-    key = fold(F.col("word")) if fold_case else F.col("word")
-    counts = watched.groupBy(F.window("received_at", WINDOW), key.alias("word")).agg(F.count(F.lit(1)).alias("total"))
-    return counts.select(
-        F.unix_seconds(F.col("window.start")).alias("window_start"),
-        F.unix_seconds(F.col("window.end")).alias("window_end"),
-        "word",
-        "total",
-    )
+    spark = rows.sparkSession
+    open_store(spark, topic_log, PUBLISHED_SCHEMA, "topic", "hour")
+    if history:
+        open_store(spark, history, LIVE_HISTORY_SCHEMA, "dt", "hour")
+    publish = publish_counts(watchlist, topic_log, history)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        keep_counts(count(batch), batch_id, f"{checkpoint}/counts", publish)
+
+    return for_each_batch(rows, handle, checkpoint, trigger)
 
 
 def live_tag_counts(
@@ -170,55 +204,47 @@ def live_tag_counts(
     checkpoint: str,
     fold_case: bool = False,
     trigger: str | None = None,
-    delay: str = "1 hour",
     history: str | None = None,
 ) -> StreamingQuery:
-    """Publish arrival-window counts of the line stream as count messages, one topic per tag.
+    """Publish the line stream's counts per 10-second arrival window, one topic per tag.
+
+    With ``history``, counts of the watchlist's topics are also stored there.
+    Repeated lines count again. See ``keep_window_counts``.
+    """
+
+    def count(batch: DataFrame) -> DataFrame:
+        timed = batch.select(F.unix_micros("received_at").alias("ts_us"), F.col("line").alias("text"))
+        return windowed_tag_counts(watched_tokens(timed, watchlist, keep=["ts_us"]), fold_case)
+
+    return keep_window_counts(lines, count, watchlist, topic_log, checkpoint, trigger, history)
+
 
-    The query runs in update mode: each micro-batch publishes the current
-    total of every window it changed, keyed by topic and window end. The log
-    is read compacted (the latest message per topic and key, see
-    ``compacted_counts``), as a compacted broker topic is, so every window
-    ends with exactly one count however the input was split into batches. A
-    batch without watched tokens publishes nothing.
+def feed_tag_counts(
+    feed: DataFrame,
+    watchlist: Watchlist,
+    topic_log: str,
+    checkpoint: str,
+    fold_case: bool = False,
+    trigger: str | None = None,
+    history: str | None = None,
+) -> StreamingQuery:
+    """Publish the feed's counts per 10-second event-time window, however late a post lands.
 
-    With ``history``, counts of the watchlist's topics are also stored there;
-    read them with ``live_history``.
+    See ``keep_window_counts``; ``windowed_tag_counts_stream`` is the form
+    that closes windows and leaves late posts out.
     """
-    counts = arrival_counts(lines, watchlist, fold_case, delay)
-    open_batch_log(lines.sparkSession, topic_log, PUBLISHED_SCHEMA)
-    if history:
-        open_batch_log(lines.sparkSession, history, LIVE_HISTORY_SCHEMA)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.persist()
-        try:
-            if changed.isEmpty():
-                return
-            messages = changed.select(
-                topic_name(F.col("word")).alias("topic"),
-                encode_integer(F.col("window_end")).alias("key"),
-                encode_integer(F.col("total")).alias("value"),
-                F.current_timestamp().alias("published_at"),
-            )
-            append_batch_partition(messages, topic_log, batch_id)
-            if history:
-                named = changed.select(topic_name(F.col("word")).alias("topic"), "total", "window_end")
-                records = M.subscribe(named, watchlist).toDF("name", "count", "time")
-                append_batch_partition(records, history, batch_id)
-        finally:
-            changed.unpersist()
+    def count(batch: DataFrame) -> DataFrame:
+        return windowed_tag_counts(watched_tokens(P.accepted_posts(batch), watchlist), fold_case)
 
-    writer = counts.writeStream.outputMode("update").foreachBatch(handle).option("checkpointLocation", checkpoint)
-    return with_trigger(writer, trigger).start()
+    return keep_window_counts(feed, count, watchlist, topic_log, checkpoint, trigger, history)
 
 
-def compacted_counts(spark: SparkSession, topic_log: str) -> DataFrame:
-    """The latest count per topic and window end of a published log, as window count rows."""
-    log = spark.read.schema("topic STRING, key BINARY, value BINARY, published_at TIMESTAMP, batch_id BIGINT").parquet(topic_log)
-    latest = log.groupBy("topic", "key").agg(F.max_by("value", "batch_id").alias("value"))
-    window_end = latest["key"].cast("string").cast("bigint")
-    return latest.select(
+def published_counts(spark: SparkSession, topic_log: str) -> DataFrame:
+    """The messages of a published log as window count rows."""
+    log = spark.read.schema(PUBLISHED_SCHEMA).parquet(topic_log)
+    window_end = F.col("key").cast("string").cast("bigint")
+    return log.select(
         (window_end - 10).alias("window_start"),
         window_end.alias("window_end"),
         F.concat(F.lit("#"), F.col("topic")).alias("word"),
@@ -226,13 +252,6 @@ def compacted_counts(spark: SparkSession, topic_log: str) -> DataFrame:
     )
 
 
-def live_history(spark: SparkSession, history: str) -> DataFrame:
-    """The full count of each name and window end that ``live_tag_counts`` stored, once each."""
-    records = spark.read.schema(f"{LIVE_HISTORY_SCHEMA}, batch_id BIGINT").parquet(history)
-    latest = records.groupBy("name", "time").agg(F.max_by("count", "batch_id").alias("count"))
-    return latest.select("name", "count", "time")
-
-
 def per_batch_tag_counts(
     lines: DataFrame, watchlist: Watchlist, out: str, checkpoint: str, trigger: str | None = None
 ) -> StreamingQuery:
@@ -270,20 +289,14 @@ def archive_counts_stream(
     checkpoint: str,
     fold_case: bool = False,
     trigger: str | None = None,
-    delay: str = "1 hour",
 ) -> list[StreamingQuery]:
     """Archive the subscribed topics of a log stream into the date-partitioned history.
 
-    Copies of a message share its id and publication time, so they are
-    dropped within the watermark on ``published_at``. Accepted records and
-    rejects go to two file sinks with their own checkpoints, each committing
-    every batch exactly once.
+    Every message is stored once, however late it or a copy of it lands.
+    Accepted records and rejects go to two file sinks with their own
+    checkpoints, each committing every batch exactly once.
     """
-    messages = (
-        M.archived_topics(log, watchlist, fold_case)
-        .withWatermark("published_at", delay)
-        .dropDuplicatesWithinWatermark(MESSAGE_ID)
-    )
+    messages = first_deliveries(M.archived_topics(log, watchlist, fold_case))
     records = with_history_date(M.history_records(messages))
     history_writer = (
         records.writeStream.outputMode("append")
@@ -303,66 +316,5 @@ def archive_counts_stream(
     ]
 
 
-PUBLISHED_SCHEMA = "key BINARY, value BINARY, published_at TIMESTAMP, topic STRING"
-LIVE_HISTORY_SCHEMA = "name STRING, count BIGINT, time BIGINT"
-
-
-def publish_window_counts_stream(
-    feed: DataFrame,
-    watchlist: Watchlist,
-    topic_log: str,
-    checkpoint: str,
-    fold_case: bool = False,
-    trigger: str | None = None,
-    delay: str = WINDOW,
-) -> StreamingQuery:
-    """Publish each closed event-time window's counts as messages, one folder per topic.
-
-    Append mode emits a window once, after the watermark passes its end, so
-    every message is final and the file sink commits it exactly once.
-    """
-    counts = event_time_counts(feed, watchlist, fold_case, delay)
-    messages = counts.select(
-        topic_name(F.col("word")).alias("topic"),
-        encode_integer(F.col("window_end")).alias("key"),
-        encode_integer(F.col("total")).alias("value"),
-        F.current_timestamp().alias("published_at"),
-    )
-    writer = (
-        messages.writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("topic")
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start(topic_log)
-
-
-def archive_published_stream(
-    spark: SparkSession,
-    topic_log: str,
-    watchlist: Watchlist,
-    history: str,
-    checkpoint: str,
-    trigger: str | None = None,
-) -> StreamingQuery:
-    """Follow a published topic log and append its subscribed counts to the history store.
-
-    The log is another query's file sink, so only committed files are read.
-    Its messages are final and unique per topic and window, so no
-    deduplication state is needed.
-    """
-    log = spark.readStream.schema(PUBLISHED_SCHEMA).parquet(topic_log)
-    subscribed = M.subscribe(log, watchlist)
-    records = subscribed.select(
-        F.col("topic").alias("name"),
-        decode_integer(F.col("value")).alias("count"),
-        F.coalesce(decode_integer(F.col("key")), F.unix_seconds(F.col("published_at"))).alias("time"),
-    ).where(F.col("count").isNotNull())
-    writer = (
-        with_history_date(records)
-        .writeStream.outputMode("append")
-        .format("parquet")
-        .partitionBy("dt")
-        .option("checkpointLocation", checkpoint)
-    )
-    return with_trigger(writer, trigger).start(history)
+PUBLISHED_SCHEMA = "key BINARY, value BINARY, published_at TIMESTAMP, topic STRING, hour BIGINT"
+LIVE_HISTORY_SCHEMA = "name STRING, count BIGINT, time BIGINT, dt DATE, hour BIGINT"

@@ -25,7 +25,7 @@ def test_a_stream_without_watched_tags_gives_no_rows(spark, sf001, tmp_path):
     stream, wl = stream_table(spark, str(tmp_path / "in"), "relay_lines"), common.watchlist(spark, sf001)
     out, work = str(tmp_path / "live"), str(tmp_path / "work")
     jobs.live_tag_counts(stream, wl, out, f"{work}/live").awaitTermination()
-    assert jobs.compacted_counts(spark, out).isEmpty()
+    assert jobs.published_counts(spark, out).isEmpty()
     jobs.per_batch_tag_counts(stream, wl, f"{out}-batches", f"{work}/batches").awaitTermination()
     assert jobs.batch_counts(spark, f"{out}-batches").isEmpty()
 
@@ -67,9 +67,9 @@ def test_a_stream_on_an_interval_takes_up_new_files(spark, sf001, tmp_path):
     query = jobs.live_tag_counts(stream_table(spark, folder, "relay_lines"), wl, out, str(tmp_path / "ck"), trigger="1 second")
     try:
         query.processAllAvailable()
-        assert query.isActive and not jobs.compacted_counts(spark, out).isEmpty()
+        assert query.isActive and not jobs.published_counts(spark, out).isEmpty()
         late.coalesce(1).write.mode("append").parquet(f"{folder}/relay_lines-2.parquet")
         query.processAllAvailable()
     finally:
         query.stop()
-    assert sorted(jobs.compacted_counts(spark, out).collect()) == sorted(streams.live_tag_counts(spark, sf001).collect())
+    assert sorted(jobs.published_counts(spark, out).collect()) == sorted(streams.live_tag_counts(spark, sf001).collect())

@@ -3,9 +3,12 @@
 import datetime as dt
 import json
 import os
+import random
+import shutil
 import tempfile
 import time
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
@@ -15,6 +18,7 @@ from tagpulse.plans.common import watchlist
 from tagpulse.sources.tables import stream_table
 from tagpulse.sources.watchlist import Watchlist
 from tagpulse.streaming import jobs as S
+from tagpulse.streaming.consumed import is_new, with_offsets
 
 
 def land_in_parts(source_root: str, table: str, order_by: str, parts: int) -> tuple[str, list[str]]:
@@ -93,7 +97,7 @@ def test_live_counts_survive_restarts(spark, odd):
     land(later)
     run()
     run()
-    assert_same_rows(S.compacted_counts(spark, f"{out}/topics"), odd, streams.LIVE_TAG_COUNTS_SQL)
+    assert_same_rows(S.published_counts(spark, f"{out}/topics"), odd, streams.LIVE_TAG_COUNTS_SQL)
 
 
 def test_stored_live_counts_take_up_lines_that_land_between_and_during_runs(spark, odd):
@@ -116,7 +120,7 @@ def test_stored_live_counts_take_up_lines_that_land_between_and_during_runs(spar
     query.stop()
     land(last)
     start().awaitTermination()
-    assert_same_rows(S.live_history(spark, f"{out}/history"), odd, streams.LIVE_COUNTS_TO_HISTORY_SQL)
+    assert_same_rows(spark.read.parquet(f"{out}/history").select("name", "count", "time"), odd, streams.LIVE_COUNTS_TO_HISTORY_SQL)
 
 
 def test_archive_stream_stores_each_message_once(spark, odd):
@@ -187,7 +191,7 @@ def test_arrival_counts_match_batch_on_one_batch(spark, sf001, fold_case):
     lines = stream_table(spark, sf001, "relay_lines")
     S.live_tag_counts(lines, wl, f"{out}/topics", f"{out}/ck", fold_case=fold_case).awaitTermination()
     sql = streams.LIVE_TAG_COUNTS_FOLDED_SQL if fold_case else streams.LIVE_TAG_COUNTS_SQL
-    assert_same_rows(S.compacted_counts(spark, f"{out}/topics"), sf001, sql)
+    assert_same_rows(S.published_counts(spark, f"{out}/topics"), sf001, sql)
     cols, rows = duckdb_rows(sf001, sql)
     assert rows, "the smallest scale has watched tags on the line stream"
 
@@ -233,3 +237,80 @@ def test_streamed_chain_matches_batch_chain(spark, scale):
 
     root = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     assert_same_rows(streams.feed_to_totals_stream(spark, root), root, chain.FEED_TO_TOTALS_SQL)
+
+
+def test_live_counts_whatever_the_order_in_which_files_land(spark, odd):
+    """Hours of lines land in random order over three runs; the raw log and history need no reader of their own."""
+    folder, paths = land_in_parts(odd, "relay_lines", "received_at", 7)
+    random.Random(2).shuffle(paths)
+    second, third = hide(paths[2:4]), hide(paths[4:])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wl = watchlist(spark, odd)
+
+    def run():
+        lines = stream_table(spark, folder, "relay_lines", 1)
+        S.live_tag_counts(lines, wl, f"{out}/topics", f"{out}/ck", history=f"{out}/history").awaitTermination()
+
+    run()
+    land(second)
+    run()
+    # Forget the last commit, as a crash before committing would: the batch runs again.
+    last = max(int(n) for n in os.listdir(f"{out}/ck/commits") if n.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        os.rename(f"{out}/ck/commits/{name}", f"{out}/forgotten-{name}")
+    land(third)
+    run()
+    messages = spark.read.parquet(f"{out}/topics").selectExpr(
+        "CAST(CAST(key AS STRING) AS BIGINT) - 10 AS window_start", "CAST(CAST(key AS STRING) AS BIGINT) AS window_end",
+        "concat('#', topic) AS word", "CAST(CAST(value AS STRING) AS BIGINT) AS total",
+    )
+    assert_same_rows(messages, odd, streams.LIVE_TAG_COUNTS_SQL)
+    history = spark.read.parquet(f"{out}/history").select("name", "count", "time")
+    assert_same_rows(history, odd, streams.LIVE_COUNTS_TO_HISTORY_SQL)
+
+
+def test_streamed_chain_keeps_late_posts_and_the_last_windows(spark, odd):
+    """One landed file per batch, in random order, and ranges up to the end of the feed."""
+    from tagpulse.plans import chain, history
+
+    folder, paths = land_in_parts(odd, "feed_lines", "landed_at", 5)
+    for i, path in enumerate(random.Random(1).sample(paths, len(paths))):
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    os.symlink(os.path.join(odd, "watchlist.parquet"), os.path.join(folder, "watchlist.parquet"))
+    for start, end in ((history.RANGE_START, history.RANGE_END), (0, 10**14)):
+        want = chain.feed_to_totals(spark, odd, start, end).collect()
+        assert want and sorted(streams.feed_to_totals_stream(spark, folder, start, end, max_files_per_trigger=2).collect()) == sorted(want)
+
+
+def test_archive_stores_a_message_once_that_lands_again_much_later(spark, odd):
+    folder, paths = land_in_parts(odd, "topic_log", "published_at", 3)
+    again = os.path.join(folder, "topic_log-again.parquet")
+    shutil.copy(paths[0], again)
+    later = hide([paths[1], again])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wl = watchlist(spark, odd)
+
+    def run():
+        log = stream_table(spark, folder, "topic_log", 1)
+        for query in S.archive_counts_stream(log, wl, f"{out}/history", f"{out}/rejects", f"{out}/checkpoint"):
+            query.awaitTermination()
+
+    run()
+    land(later)
+    run()
+    stored = spark.read.schema(streams.HISTORY_SCHEMA).parquet(f"{out}/history").drop("time", "dt")
+    assert sorted(stored.collect()) == sorted(messages.archive_counts(spark, odd).drop("time").collect())
+    assert spark.read.parquet(f"{out}/rejects").count() == messages.rejected_messages(spark, odd).count()
+
+
+def test_runs_of_consumed_offsets():
+    rng, seen = np.random.default_rng(1), set()
+    firsts = lasts = np.zeros(0, "i8")
+    for _ in range(60):
+        offsets = rng.integers(0, 200, 9)
+        new = is_new(offsets, firsts, lasts)
+        assert sorted(offsets[new]) == sorted(set(offsets.tolist()) - seen)
+        firsts, lasts = with_offsets(offsets[new], firsts, lasts)
+        seen |= set(offsets.tolist())
+        assert {x for a, b in zip(firsts, lasts) for x in range(a, b + 1)} == seen
+        assert (firsts[1:] > lasts[:-1] + 1).all()
