@@ -49,6 +49,24 @@ def tag_author_retention(watched: DataFrame) -> DataFrame:
     return days.withColumn("share", F.col("authors") / started.over(Window.partitionBy("tag", "first_day")))
 
 
+def round_the_clock_accounts(posts: DataFrame, hours: int = 20) -> DataFrame:
+    """The ``user_id`` of accounts that post in at least ``hours`` different hours of one UTC date."""
+    hour = floor_div(F.col("ts_us"), 3_600 * MICROS_PER_SECOND)
+    timed = posts.where("user_id IS NOT NULL AND ts_us IS NOT NULL")
+    # One bit per hour keeps what tasks pass on the same size for every account.
+    seen = F.bit_or(F.call_function("shiftleft", F.lit(1), F.pmod(hour, F.lit(24)).cast("int")))
+    days = timed.groupBy("user_id", floor_div(hour, 24).alias("day")).agg(F.bit_count(seen).alias("hours"))
+    return days.where(F.col("hours") >= hours).select("user_id").distinct()
+
+
+def tag_totals_without_bots(watched: DataFrame, bots: DataFrame) -> DataFrame:
+    """Each watched tag's mentions, all of them and those by accounts other than ``bots``."""
+    by_author = watched.groupBy(F.col("folded").alias("tag"), "user_id").agg(F.count("*").alias("total"))
+    marked = by_author.join(bots.withColumn("bot", F.lit(True)), "user_id", "left")
+    others = F.when(F.col("bot").isNull(), F.col("total")).otherwise(0)
+    return marked.groupBy("tag").agg(F.sum("total").alias("total"), F.sum(others).alias("without_bots"))
+
+
 def watchlist_suggestions(posts: DataFrame, watchlist: Watchlist, min_shared: int = 5) -> DataFrame:
     """Unwatched hashtags that share posts with a watched tag more often than chance.
 

@@ -84,6 +84,12 @@ def dedupe_posts(feed_or_classified: DataFrame) -> DataFrame:
     return kept.select("post_id", "ts_us", "text", "landed_at", "deliveries")
 
 
+def deleted_posts(feed: DataFrame) -> DataFrame:
+    """The ``post_id`` that each delete notice names."""
+    parsed = feed.select(F.explode(F.array(F.try_parse_json("value"))).alias("_v"))
+    return parsed.select(deleted_post_id(F.col("_v")).alias("post_id")).where("post_id IS NOT NULL")
+
+
 def purge_deleted(feed: DataFrame) -> DataFrame:
     """The feed lines, unchanged, without any copy of a post that a delete notice names.
 

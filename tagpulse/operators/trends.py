@@ -147,9 +147,11 @@ def tag_activity_sessions(folded_counts: DataFrame, gap: str = "5 minutes") -> D
     A session grows while the next window with mentions starts within ``gap``
     of the previous one. Sessions are built from the per-window counts, which
     are already aggregated, so each tag's input is bounded by its active
-    windows rather than by its mentions.
+    windows rather than by its mentions. Windows some 285,000 years away from
+    1970, beyond which a TIMESTAMP ends, share one session on either side.
     """
-    timed = folded_counts.withColumn("_ts", F.timestamp_seconds("window_start"))
+    held = F.greatest(F.least("window_start", F.lit(9 * 10**12)), F.lit(-9 * 10**12))
+    timed = folded_counts.withColumn("_ts", F.timestamp_seconds(held))
     sessions = timed.groupBy(F.col("word").alias("tag"), F.session_window("_ts", gap).alias("_s")).agg(
         F.min("window_start").alias("session_start"),
         F.max("window_end").alias("session_end"),

@@ -13,11 +13,13 @@ from tagpulse.operators import cooccurrence as C
 from tagpulse.operators import insights as I
 from tagpulse.operators import relay as Y
 from tagpulse.operators import tokens as T
+from tagpulse.operators import track_list as K
 from tagpulse.operators import trends as R
 from tagpulse.operators import windows as W
 from tagpulse.operators.ranking import global_rank
 from tagpulse.plans import common
 from tagpulse.plans.feed import FEED_CTE
+from tagpulse.sources.workspace import new_run_dir
 
 # Start of the hourly trend span (2024-04-12 00:00 UTC) and its length in hours.
 TREND_SPAN_START = 1712880000
@@ -73,6 +75,28 @@ SELECT hour_start, CAST(rank AS INTEGER) AS rank, hashtag, total
 FROM (SELECT *, row_number() OVER (PARTITION BY hour_start ORDER BY total DESC, hashtag) AS rank FROM hourly)
 WHERE rank <= 10"""
 )
+TRENDING_HASHTAGS_SQL = _with(
+    _HASHTAGS
+    + """,
+hourly AS (SELECT floor(ts_us / 3600000000)::BIGINT AS hour, hashtag, count(*) AS total
+           FROM hashtags WHERE ts_us IS NOT NULL GROUP BY 1, 2),
+grown AS (SELECT *, coalesce(sum(total) OVER (PARTITION BY hashtag ORDER BY hour RANGE BETWEEN 24 PRECEDING AND 1 PRECEDING), 0)::BIGINT
+                    AS previous FROM hourly)
+SELECT hour * 3600 AS hour_start, row_number() OVER (PARTITION BY hour ORDER BY 24 * total / (previous + 24) DESC, hashtag)::INTEGER AS rank,
+       hashtag, total, previous, 24 * total / (previous + 24) AS growth
+FROM grown QUALIFY rank <= 10"""
+)
+TAG_TOTALS_WITHOUT_BOTS_SQL = _with(
+    """bots AS (SELECT user_id FROM accepted WHERE user_id IS NOT NULL AND ts_us IS NOT NULL
+         GROUP BY user_id, floor(ts_us / 86400000000) HAVING count(DISTINCT floor(ts_us / 3600000000)) >= 20)
+SELECT folded AS tag, count(*) AS total,
+       count(*) FILTER (WHERE user_id IS NULL OR user_id NOT IN (SELECT user_id FROM bots)) AS without_bots
+FROM watched GROUP BY 1"""
+)
+TRACK_LIST_MATCHES_SQL = _with(
+    """terms AS (SELECT DISTINCT upper(word) AS term FROM tokens WHERE word[1] IN ('#', '@') AND word NOT IN ('#', '@'))
+SELECT term, count(*) AS posts FROM terms JOIN accepted ON contains(upper(text), term) GROUP BY 1"""
+)
 HASHTAG_FIRST_SEEN_SQL = _with(
     _HASHTAGS
     + """
@@ -179,6 +203,24 @@ def top_hashtags_per_hour(spark: SparkSession, root: str) -> DataFrame:
     return I.top_hashtags_per_hour(I.all_hashtag_counts(_hashtags(spark, root)))
 
 
+def trending_hashtags(spark: SparkSession, root: str) -> DataFrame:
+    """The ten hashtags of each event hour whose mentions grew most over the day before."""
+    return I.trending_hashtags(_hashtags(spark, root))
+
+
+def tag_totals_without_bots(spark: SparkSession, root: str) -> DataFrame:
+    """Each watched tag's mentions with and without accounts that post round the clock."""
+    return U.tag_totals_without_bots(_watched(spark, root), U.round_the_clock_accounts(common.accepted(spark, root)))
+
+
+def track_list_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The posts that mention each account and hashtag of the feed, whatever the case or what surrounds it."""
+    posts, out = common.accepted(spark, root), new_run_dir(spark, "track_list_matches")
+    K.tails(posts).withColumn("id", F.monotonically_increasing_id()).write.parquet(f"{out}/tails")
+    K.track_terms(posts).write.parquet(f"{out}/terms")
+    return K.track_list_matches(spark.read.parquet(f"{out}/tails"), spark.read.parquet(f"{out}/terms"))
+
+
 def hashtag_first_seen(spark: SparkSession, root: str) -> DataFrame:
     """Every hashtag's first and last event time, volume and active hours."""
     return I.hashtag_first_seen(_hashtags(spark, root))

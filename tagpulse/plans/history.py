@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tagpulse.functions.epoch import MICROS_PER_SECOND, floor_div
 from tagpulse.operators import history as H
+from tagpulse.operators import ranges as G
 from tagpulse.operators import tokens as T
 from tagpulse.operators import windows as W
 from tagpulse.plans import common
-from tagpulse.plans.feed import WINDOWED_TAG_COUNTS_SQL
+from tagpulse.plans.feed import FEED_CTE, WINDOWED_TAG_COUNTS_SQL
 from tagpulse.sources.sinks import append_history
 from tagpulse.sources.workspace import new_run_dir
 
@@ -35,6 +37,13 @@ SELECT substr(word, 2) AS name, window_end AS time, total AS count FROM ({WINDOW
 WHERE substr(word, 2) IN (SELECT topic FROM watchlist) AND NOT EXISTS (
   SELECT 1 FROM tag_history h
   WHERE h.name = substr(w.word, 2) AND h.count IS NOT NULL AND h.time >= w.window_end AND h.time < w.window_end + 60)"""
+RANGE_TOTALS_MANY_SQL = (
+    "WITH " + FEED_CTE.strip() + """,
+requests AS (SELECT user_id, floor(min(ts_us) / 1000000)::BIGINT AS start, floor(max(ts_us) / 1000000)::BIGINT AS "end"
+             FROM accepted WHERE user_id IS NOT NULL AND ts_us IS NOT NULL GROUP BY user_id)
+SELECT user_id, start, "end", name, coalesce(sum(count), 0)::BIGINT AS total
+FROM requests JOIN tag_history ON time BETWEEN start AND "end" WHERE name IS NOT NULL GROUP BY ALL"""
+)
 SUM_BY_NAME_SQL = (
     "SELECT name, coalesce(sum(count), 0)::BIGINT AS total, count(*) AS records "
     "FROM tag_history WHERE name IS NOT NULL GROUP BY name"
@@ -87,6 +96,19 @@ def range_totals(spark: SparkSession, root: str, start: int = RANGE_START, end:
     return H.range_totals(common.tag_history(spark, root), start, end)
 
 
+def range_totals_many(spark: SparkSession, root: str) -> DataFrame:
+    """For every author, each stored name's total over the time between their first and last post."""
+    posts = common.accepted(spark, root).where("user_id IS NOT NULL AND ts_us IS NOT NULL")
+    second = [floor_div(end("ts_us"), MICROS_PER_SECOND) for end in (F.min, F.max)]
+    requests = posts.groupBy("user_id").agg(second[0].alias("start"), second[1].alias("end"))
+    out = new_run_dir(spark, "range_totals_many")
+    requests.write.parquet(f"{out}/requests")
+    requests = spark.read.parquet(f"{out}/requests")
+    levels = G.levels_for(requests)
+    G.block_sums(common.tag_history(spark, root), levels).write.partitionBy("level").parquet(f"{out}/sums")
+    return G.many_range_totals(requests, spark.read.schema(G.SUMS_SCHEMA).parquet(f"{out}/sums"), levels)
+
+
 def totals_map(spark: SparkSession, root: str, start: int = RANGE_START, end: int = RANGE_END) -> DataFrame:
     """Range totals as one name-to-total map."""
     return H.totals_map(range_totals(spark, root, start, end))

@@ -9,9 +9,11 @@ checkpoints after a stop.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tagpulse.operators import history as H
 from tagpulse.plans import common
+from tagpulse.plans.feed import FEED_CTE
 from tagpulse.plans.history import RANGE_END, RANGE_START
 from tagpulse.sources.tables import stream_table
 from tagpulse.sources.workspace import new_run_dir
@@ -38,6 +40,14 @@ SELECT word[2:] AS name, total AS count, window_end AS time
 FROM ({LIVE_TAG_COUNTS_SQL})
 WHERE word[2:] IN (SELECT topic FROM watchlist)"""
 
+TAG_COUNTS_AFTER_DELETIONS_SQL = "WITH " + FEED_CTE.strip() + """,
+deleted AS (SELECT DISTINCT TRY_CAST(json_extract_string(j, '$.delete.status.id') AS BIGINT) AS id FROM parsed
+            WHERE json_type(j, '$.delete.status.id') IN ('BIGINT', 'UBIGINT')),
+marked AS (SELECT *, coalesce(post_id IN (SELECT id FROM deleted WHERE id IS NOT NULL), false) AS gone FROM watched)
+SELECT floor(ts_us / 10000000)::BIGINT * 10 AS window_start, floor(ts_us / 10000000)::BIGINT * 10 + 10 AS window_end, word,
+       count(*) FILTER (WHERE NOT gone) AS total, count(*) FILTER (WHERE gone) AS withdrawn
+FROM marked WHERE ts_us IS NOT NULL GROUP BY 1, 2, 3"""
+
 
 def ingest_feed_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Tracked posts of the feed read as a stream; quarantine and line folder written once per batch."""
@@ -84,6 +94,15 @@ def live_counts_to_history(spark: SparkSession, root: str, max_files_per_trigger
     return spark.read.schema(S.LIVE_HISTORY_SCHEMA).parquet(f"{out}/history").select("name", "count", "time")
 
 
+def tag_counts_after_deletions(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Event-time window counts of the feed stream with the mentions of deleted posts taken back."""
+    out = new_run_dir(spark, "tag_counts_after_deletions")
+    feed = stream_table(spark, root, "feed_lines", max_files_per_trigger)
+    S.tag_counts_after_deletions(feed, common.watchlist(spark, root), f"{out}/counts", f"{out}/checkpoint").awaitTermination()
+    counts = spark.read.schema(S.CORRECTED_SCHEMA).parquet(f"{out}/counts")
+    return counts.select((F.col("window_end") - 10).alias("window_start"), "window_end", "word", "total", "withdrawn")
+
+
 def per_batch_tag_counts(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Watched spelling counts of each micro-batch of the line stream alone."""
     out = new_run_dir(spark, "per_batch_tag_counts")

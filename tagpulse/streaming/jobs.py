@@ -30,11 +30,17 @@ from tagpulse.operators import messages as M
 from tagpulse.operators import posts as P
 from tagpulse.operators.messages import topic_name
 from tagpulse.operators.tokens import watched_tokens
-from tagpulse.operators.windows import windowed_tag_counts
+from tagpulse.operators.windows import event_window, windowed_tag_counts
 from tagpulse.sources.sinks import with_history_date
 from tagpulse.sources.watchlist import Watchlist
 from tagpulse.streaming.consumed import first_deliveries
-from tagpulse.streaming.window_store import keep_counts, open_store, replace_hours, with_date_and_hour
+from tagpulse.streaming.window_store import (
+    keep_counts,
+    keep_counts_after_deletions,
+    open_store,
+    replace_hours,
+    with_date_and_hour,
+)
 
 WINDOW = "10 seconds"
 
@@ -240,6 +246,24 @@ def feed_tag_counts(
     return keep_window_counts(feed, count, watchlist, topic_log, checkpoint, trigger, history)
 
 
+def tag_counts_after_deletions(
+    feed: DataFrame, watchlist: Watchlist, store: str, checkpoint: str, trigger: str | None = None
+) -> StreamingQuery:
+    """Keep event-time window counts of the feed, without the mentions of posts that it deletes.
+
+    The store at ``store`` holds ``window_end``, ``word``, ``total`` and, for
+    what deletions took back, ``withdrawn``. Notices count whenever they land.
+    """
+    open_store(feed.sparkSession, store, CORRECTED_SCHEMA, "hour")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        watched = watched_tokens(P.accepted_posts(batch), watchlist)
+        mentions = event_window(watched).groupBy("post_id", "window_end", "word").agg(F.count("*").alias("added"))
+        keep_counts_after_deletions(mentions, P.deleted_posts(batch), batch_id, f"{checkpoint}/log", store)
+
+    return for_each_batch(feed, handle, checkpoint, trigger)
+
+
 def published_counts(spark: SparkSession, topic_log: str) -> DataFrame:
     """The messages of a published log as window count rows."""
     log = spark.read.schema(PUBLISHED_SCHEMA).parquet(topic_log)
@@ -318,3 +342,4 @@ def archive_counts_stream(
 
 PUBLISHED_SCHEMA = "key BINARY, value BINARY, published_at TIMESTAMP, topic STRING, hour BIGINT"
 LIVE_HISTORY_SCHEMA = "name STRING, count BIGINT, time BIGINT, dt DATE, hour BIGINT"
+CORRECTED_SCHEMA = "window_end BIGINT, word STRING, total BIGINT, withdrawn BIGINT, hour BIGINT"

@@ -75,6 +75,54 @@ def keep_counts(batch: DataFrame, batch_id: int, log: str, publish: Callable[[Da
         added.unpersist()
 
 
+MENTIONS = "post_id BIGINT, window_end BIGINT, word STRING, added BIGINT, hour BIGINT, batch_id BIGINT"
+DELETIONS = "post_id BIGINT, batch_id BIGINT"
+
+
+def keep_counts_after_deletions(mentions: DataFrame, deleted: DataFrame, batch_id: int, log: str, store: str) -> None:
+    """Add a batch's mentions and take back those of deleted posts, in this batch or any other.
+
+    ``mentions`` holds ``post_id``, ``window_end``, ``word`` and ``added``, one
+    row per post, window and word; ``deleted`` the ``post_id`` of each post that
+    a notice names. Both are logged by post, so a notice finds the hours in
+    which its post was counted, and a post that lands later finds its notice.
+    Those hours are recounted in ``store``.
+    """
+    spark = mentions.sparkSession
+    number = F.lit(batch_id).cast("bigint").alias("batch_id")
+    added = mentions.withColumn("hour", hour_number(F.col("window_end"))).persist()
+    notices = deleted.distinct().persist()
+    try:
+        added.select("*", number).coalesce(1).sortWithinPartitions("post_id").write.mode("append").partitionBy(
+            "hour", "batch_id"
+        ).parquet(f"{log}/mentions")
+        notices.select("*", number).coalesce(1).write.mode("append").partitionBy("batch_id").parquet(f"{log}/deletions")
+        logged = spark.read.schema(MENTIONS).parquet(f"{log}/mentions")
+        # Ids follow the clock, so their bounds spare most of the log.
+        first, last = notices.agg(F.min("post_id"), F.max("post_id")).first()
+        hours = added.select("hour")
+        if first is not None:
+            named = logged.where(F.col("post_id").between(first, last)).join(notices, "post_id", "left_semi")
+            hours = hours.union(named.select("hour"))
+        hours = hours.distinct().persist()
+        try:
+            if hours.isEmpty():
+                return
+            once = rows_of_hours(logged, hours).dropDuplicates(["batch_id", "post_id", "window_end", "word"])
+            gone = spark.read.schema(DELETIONS).parquet(f"{log}/deletions").select("post_id").distinct()
+            marked = once.join(gone.withColumn("gone", F.lit(True)), "post_id", "left")
+            withdrawn = F.sum(F.when(F.col("gone"), F.col("added")).otherwise(0))
+            counts = marked.groupBy("hour", "window_end", "word").agg(
+                (F.sum("added") - withdrawn).alias("total"), withdrawn.alias("withdrawn")
+            )
+            replace_hours(counts, store, "hour")
+        finally:
+            hours.unpersist()
+    finally:
+        added.unpersist()
+        notices.unpersist()
+
+
 def with_date_and_hour(records: DataFrame) -> DataFrame:
     """Add the history store's partition columns, the UTC date and the hour of ``time``."""
     return records.withColumn("dt", utc_date(F.col("time"))).withColumn("hour", hour_number(F.col("time")))

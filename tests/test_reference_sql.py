@@ -44,6 +44,7 @@ JOBS = [
     (messages, "stage_totals_by_hour"),
     (history, "history_in_range"),
     (history, "range_totals"),
+    (history, "range_totals_many"),
     (history, "totals_map"),
     (history, "sum_by_name"),
     (history, "hourly_tag_totals"),
@@ -63,12 +64,16 @@ JOBS = [
     (analytics, "case_variant_loss"),
     (analytics, "all_hashtag_counts"),
     (analytics, "top_hashtags_per_hour"),
+    (analytics, "trending_hashtags"),
+    (analytics, "tag_totals_without_bots"),
+    (analytics, "track_list_matches"),
     (analytics, "hashtag_first_seen"),
     (analytics, "tag_cooccurrence"),
     (analytics, "tag_audience_overlap"),
     (analytics, "tag_author_retention"),
     (analytics, "watchlist_suggestions"),
     (analytics, "tag_hourly_trend"),
+    (streams, "tag_counts_after_deletions"),
     (streams, "live_tag_counts"),
     (streams, "live_counts_to_history"),
     (streams, "live_tag_counts_folded"),

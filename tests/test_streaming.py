@@ -9,6 +9,7 @@ import tempfile
 import time
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -314,3 +315,37 @@ def test_runs_of_consumed_offsets():
         seen |= set(offsets.tolist())
         assert {x for a, b in zip(firsts, lasts) for x in range(a, b + 1)} == seen
         assert (firsts[1:] > lasts[:-1] + 1).all()
+
+
+def test_deletions_are_taken_back_in_any_order(spark, odd):
+    """Files in random order over two runs, the last batch of the first run twice.
+
+    The feed gets made-up notices for posts that mention a watched tag, some twice.
+    """
+    root = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    feed_lines = pq.read_table(os.path.join(odd, "feed_lines.parquet"))
+    named = sorted({r[0] for r in duckdb_rows(odd, feed.WATCHED_TOKENS_SQL)[1] if r[0]})[::7]
+    notices = [json.dumps({"delete": {"status": {"id": i}}}) for i in [*named, *named[::3]]]
+    times = feed_lines["landed_at"].take(random.Random(4).choices(range(feed_lines.num_rows), k=len(notices)))
+    notices = pa.table([pa.array(notices), times, pa.array(["notices"] * len(notices))], schema=feed_lines.schema)
+    pq.write_table(pa.concat_tables([feed_lines, notices]), os.path.join(root, "feed_lines.parquet"))
+    os.symlink(os.path.join(odd, "watchlist.parquet"), os.path.join(root, "watchlist.parquet"))
+    folder, paths = land_in_parts(root, "feed_lines", "landed_at", 4)
+    random.Random(3).shuffle(paths)
+    later = hide(paths[2:])
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    wl = watchlist(spark, odd)
+
+    def run():
+        stream = stream_table(spark, folder, "feed_lines", 1)
+        S.tag_counts_after_deletions(stream, wl, f"{out}/counts", f"{out}/ck").awaitTermination()
+
+    run()
+    for name in ("1", ".1.crc"):
+        os.rename(f"{out}/ck/commits/{name}", f"{out}/forgotten-{name}")
+    land(later)
+    run()
+    counts = spark.read.parquet(f"{out}/counts")
+    assert counts.where("withdrawn > 0").count() > 0
+    columns = ["window_end - 10 AS window_start", "window_end", "word", "total", "withdrawn"]
+    assert_same_rows(counts.selectExpr(*columns), root, streams.TAG_COUNTS_AFTER_DELETIONS_SQL)
