@@ -160,13 +160,13 @@ def publish_counts(watchlist: Watchlist, topic_log: str, history: str | None) ->
 
     def publish(counts: DataFrame) -> None:
         messages = counts.select(
-            topic_name(F.col("word")).alias("topic"),
             "hour",
+            topic_name(F.col("word")).alias("topic"),
             encode_integer(F.col("window_end")).alias("key"),
             encode_integer(F.col("total")).alias("value"),
             F.current_timestamp().alias("published_at"),
         )
-        replace_hours(messages, topic_log, "topic", "hour")
+        replace_hours(messages, topic_log, "hour")
         if history:
             named = counts.select(topic_name(F.col("word")).alias("topic"), "total", "window_end")
             records = M.subscribe(named, watchlist).toDF("name", "count", "time")
@@ -192,7 +192,7 @@ def keep_window_counts(
     the number of restarts. Additions are kept beside the checkpoint.
     """
     spark = rows.sparkSession
-    open_store(spark, topic_log, PUBLISHED_SCHEMA, "topic", "hour")
+    open_store(spark, topic_log, PUBLISHED_SCHEMA, "hour")
     if history:
         open_store(spark, history, LIVE_HISTORY_SCHEMA, "dt", "hour")
     publish = publish_counts(watchlist, topic_log, history)
@@ -340,6 +340,6 @@ def archive_counts_stream(
     ]
 
 
-PUBLISHED_SCHEMA = "key BINARY, value BINARY, published_at TIMESTAMP, topic STRING, hour BIGINT"
+PUBLISHED_SCHEMA = "topic STRING, key BINARY, value BINARY, published_at TIMESTAMP, hour BIGINT"
 LIVE_HISTORY_SCHEMA = "name STRING, count BIGINT, time BIGINT, dt DATE, hour BIGINT"
 CORRECTED_SCHEMA = "window_end BIGINT, word STRING, total BIGINT, withdrawn BIGINT, hour BIGINT"

@@ -34,9 +34,13 @@ def open_store(spark: SparkSession, path: str, schema: str, *partitions: str) ->
 
 
 def replace_hours(counts: DataFrame, path: str, *partitions: str) -> None:
-    """Put recounted rows in place of the stored ones of the same partitions; others stay."""
+    """Put recounted rows in place of the stored ones of the same partitions; others stay.
+
+    Rows are sorted by their first two columns, so a reader of one tag skips most of a large file.
+    """
     (
         counts.repartition(*partitions)
+        .sortWithinPartitions(*partitions, *counts.columns[:2])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partitions)
