@@ -6,8 +6,8 @@ sampling gives each text 64 samples that two texts share with a probability
 equal to their weighted Jaccard similarity. Texts that agree on a band of four
 samples meet in a bucket. A finer sketch of 256 marks tells which of them can be
 similar, and those pairs are verified on whole texts. A first choice of pairs
-links most texts; then every other pair that can be similar is verified, from
-the closest on, unless its texts are linked by then.
+links most texts; then every other pair that can be similar is verified, unless
+its texts are linked by then.
 """
 
 from __future__ import annotations
@@ -15,7 +15,6 @@ from __future__ import annotations
 import functools
 import hashlib
 import itertools
-import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -32,10 +31,10 @@ SHINGLE_WORDS = 5
 BANDS, ROWS = 16, 4
 MARKS = 256
 SIMILARITY = 0.8
-#: From which estimate on pairs are verified, in turn. An estimate is off by 0.025 in the mean, so the last leaves four times that.
-ESTIMATES = (0.8, 0.75, 0.7)
-#: Rows of a bucket's largest class that are compared with its other rows in one go.
-PART_ROWS = 1000
+#: From which estimate on pairs are verified. An estimate is off by 0.025 in the mean, so this leaves four times that.
+POSSIBLE = 0.7
+#: About how many rows and words two blocks of a bucket have that are compared in one go.
+PART_ROWS, PART_WORDS = 1000, 2_000_000
 #: Word frequencies are counted in this many hash buckets, which bounds the table sent to every task.
 WORD_BUCKETS = 1 << 20
 SLICE_BYTES = 1 << 20
@@ -56,13 +55,13 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 def word_hashes(texts: pa.Array) -> Iterator[np.ndarray]:
     """For each text, one 64-bit hash per word in lower case; null texts have none."""
-    texts = pc.utf8_lower(pc.fill_null(texts.cast(pa.large_string()), ""))
-    sizes = pc.binary_length(texts).to_numpy()
+    sizes = pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype("i8")
     for group in np.split(np.arange(len(sizes)), np.flatnonzero(np.diff(np.cumsum(sizes) // SLICE_BYTES)) + 1):
         if not len(group):
             continue
-        raw = np.frombuffer("\n".join(texts[int(group[0]) : int(group[-1]) + 1].to_pylist()).encode(), "u1")
-        ends = np.cumsum(sizes[group] + 1) - 1
+        own = pc.utf8_lower(pc.fill_null(texts.slice(int(group[0]), len(group)), ""))
+        raw = np.frombuffer("\n".join(own.to_pylist()).encode(), "u1")
+        ends = np.cumsum(pc.binary_length(own).to_numpy().astype("i8") + 1) - 1
         space = _SPACE[raw]
         starts = np.flatnonzero(~space & np.concatenate([[True], space[:-1]])) if len(raw) else np.zeros(0, "i8")
         if len(starts):
@@ -202,18 +201,17 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     """Choose the first pairs to verify in rows ``bucket, id, mate, marks`` sorted by bucket and id.
 
     Marks estimate the similarity of a row to the rows before it in its
-    bucket. A row is paired with one member of each cluster it may belong to:
-    the first one that is surely similar, else the closest. Clusters joined by
-    a row that seems similar to both become one, so a bucket of n copies gives
-    about n pairs. Links that this choice misses are found by ``_unlinked_pairs``.
+    bucket. A row is paired with one member of each cluster it seems to belong
+    to: the first one that is surely similar, else the closest. These clusters
+    become one, so a bucket of n copies gives about n pairs. Links that this
+    choice misses are found by ``_missed_links``.
 
     Runs twice: before the shuffle on the rows that share a task, passing on
     up to 32 rows of each cluster (``forward``), then on what is left of each
     bucket. A bucket that holds most documents so reaches its task as a few
     rows. A pair is a row with a ``mate``; those found earlier pass through.
     """
-    sure, likely, possible = 0.86, SIMILARITY, ESTIMATES[-1]
-    shown = 32
+    sure, shown = 0.86, 32
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, marks, size = None, np.zeros((64, MARKS), "u1"), 0
@@ -234,11 +232,11 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                 joined: list[int] = []
                 if size:
                     same = shared_marks(marks[:size], own[i])
-                    for j in np.flatnonzero(same >= possible).tolist():
+                    for j in np.flatnonzero(same >= SIMILARITY).tolist():
                         rank = (bool(same[j] >= sure), -j if same[j] >= sure else float(same[j]), j)
                         near[clusters[j]] = max(near.get(clusters[j], rank), rank)
                     found += [(bucket, ids[j], doc) for _, _, j in near.values()]
-                    joined = sorted(c for c, (_, _, j) in near.items() if same[j] >= likely)
+                    joined = sorted(near)
                 cluster = joined[0] if joined else len(members)
                 if len(joined) > 1:
                     members[cluster] = sum(members[c] for c in joined)
@@ -263,76 +261,105 @@ def _pair_up(forward: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
     return run
 
 
-def _unlinked_pairs(signed: DataFrame, roots: DataFrame, least: float, below: float) -> DataFrame:
-    """All pairs ``a``, ``b`` of one bucket but different classes with an estimate from ``least`` to ``below``.
+def _missed_links(signed: DataFrame, roots: DataFrame, docs: DataFrame, idf: Broadcast) -> DataFrame:
+    """Links ``a``, ``b`` between similar texts of one bucket that are in different classes so far.
 
-    ``signed`` has ``id``, ``buckets`` and ``marks``, ``roots`` the class of
-    each linked ``id``. Rows of a bucket's largest class are dealt over parts,
-    and the others, its guests, visit every part.
+    ``signed`` has ``id``, ``buckets``, ``marks`` and ``n_words``, ``roots``
+    the class of each linked ``id``. A bucket's largest class and its other
+    rows are cut into blocks, and every two blocks that can hold a link meet in
+    a part of bounded size. Each row brings its text there, so pairs are
+    verified where they are found.
     """
-    classed = signed.join(roots, "id", "left").select("id", F.coalesce("root", "id").alias("root"), "buckets", "marks")
-    rows = classed.select(F.explode("buckets").alias("bucket"), "id", "root", "marks")
+    classed = signed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rows = classed.select(F.explode("buckets").alias("bucket"), "id", "root", "n_words")
+    classes = rows.groupBy("bucket", "root").agg(
+        F.count("*").alias("n"), (F.count("*") / PART_ROWS + F.sum("n_words") / PART_WORDS).alias("size")
+    )
+    by_size, size = F.struct("n", "root"), F.max_by("size", F.struct("n", "root"))
     mixed = (
-        rows.groupBy("bucket", "root").agg(F.count("*").alias("n"))
-        .groupBy("bucket").agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.sum("n").alias("n"), F.max("n").alias("most"))
-        .where("most < n").select("bucket", "main", F.ceil(F.col("n") / PART_ROWS).cast("int").alias("parts"))
+        classes.groupBy("bucket")
+        .agg(F.max_by("root", by_size).alias("main"), F.ceil(size).alias("own"), F.ceil(F.sum("size") - size).alias("others"), F.count("*").alias("n"))
+        .where("n > 1").select("bucket", "main", "own", F.greatest("others", F.lit(1)).alias("others"))
     )
-    own, guest = F.pmod(F.xxhash64("id"), "parts").cast("int"), F.col("root") != F.col("main")
-    visits = (
-        rows.join(mixed, "bucket").withColumns({"own": own, "guest": guest})
-        .withColumn("part", F.explode(F.when(guest, F.sequence(F.lit(0), F.col("parts") - 1)).otherwise(F.array("own"))))
-        .select("bucket", "part", "id", "root", "guest", (F.col("own") == F.col("part")).alias("home"), "marks")
+    in_main, place = F.col("root") == F.col("main"), F.xxhash64("id")
+    block = F.when(in_main, F.pmod(place, "own")).otherwise(F.col("own") + F.pmod(place, "others"))
+    met = F.sequence(F.when(in_main, F.col("own")).otherwise(0), F.col("own") + F.col("others") - 1)
+    visits = rows.join(mixed, "bucket").select("bucket", "id", "root", block.alias("block"), F.explode(met).alias("met"))
+    facts = _texts(visits.select("id"), docs).join(signed.select("id", "buckets", "marks"), "id")
+    part = ["bucket", "low", "high"]
+    dealt = (
+        visits.join(facts, "id")
+        .select("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"), "block", "id", "root",
+                "buckets", "marks", "text")
+        .repartition(*part).sortWithinPartitions(*part)
     )
 
+    def links(rows: pa.Table) -> Iterator[tuple[int, int]]:
+        bucket, low, high = (rows[c][0].as_py() for c in part)
+        block, ids, root = rows["block"].to_numpy(), rows["id"].to_numpy(), rows["root"].to_numpy().copy()
+        buckets = rows["buckets"].combine_chunks().flatten().to_numpy().reshape(-1, BANDS)
+        packed = np.frombuffer(b"".join(rows["marks"].to_pylist()), "u1").reshape(-1, MARKS // 2)
+        marks = np.concatenate([packed >> 4, packed & 15], axis=1)
+        shingled = functools.cache(lambda i: shingles(next(word_hashes(rows["text"].slice(i, 1).combine_chunks())), idf.value))
+        for i in np.flatnonzero(block == low).tolist():
+            others = np.flatnonzero((block == high) & (root != root[i]))
+            others = others[others > i] if low == high else others
+            # Texts that share several buckets are compared in the first of them.
+            others = others[buckets[others, (buckets[others] == buckets[i]).argmax(axis=1)] == bucket]
+            same = shared_marks(marks[others], marks[i])
+            for k in np.argsort(-same)[: np.count_nonzero(same >= POSSIBLE)].tolist():
+                j = int(others[k])
+                if root[j] != root[i] and similarity(shingled(i), shingled(j)) >= SIMILARITY:
+                    root[root == root[j]] = root[i]
+                    yield int(ids[i]), int(ids[j])
+
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rest = None
         for batch in itertools.chain(batches, [None]):
-            parts = [rest, batch and pa.Table.from_batches([batch])]
-            table = pa.concat_tables([x for x in parts if x]).combine_chunks() if any(parts) else None
+            tables = [rest, batch and pa.Table.from_batches([batch])]
+            table = pa.concat_tables([x for x in tables if x]) if any(tables) else None
             if table is None:
                 continue
-            bucket, part, ids, root, guest, home = (table[k].to_numpy() for k in range(6))
-            starts = np.flatnonzero(np.concatenate([[True], (np.diff(bucket) != 0) | (np.diff(part) != 0)]))
-            # The last group may go on in the next batch.
-            groups = np.append(starts, len(table)) if batch is None else starts
-            rest = table.slice(int(groups[-1]))
-            packed = np.frombuffer(b"".join(table["marks"].slice(0, int(groups[-1])).to_pylist()), "u1").reshape(-1, MARKS // 2)
-            marks = np.concatenate([packed >> 4, packed & 15], axis=1)
-            found: list[tuple[np.ndarray, np.ndarray]] = []
-            for a, b in itertools.pairwise(groups.tolist()):
-                at_home = a + np.flatnonzero(home[a:b])
-                for i in (a + np.flatnonzero(guest[a:b])).tolist():
-                    # Two guests are compared where the one with the smaller id is at home.
-                    others = at_home[(root[at_home] != root[i]) & (~guest[at_home] | (ids[at_home] < ids[i]))]
-                    if len(others):
-                        same = shared_marks(marks[others], marks[i])
-                        others = others[(same >= least) & (same < below)]
-                        found.append((ids[others], np.full(len(others), ids[i])))
+            keys = np.stack([table[c].to_numpy() for c in part])
+            starts = np.flatnonzero(np.append(True, (np.diff(keys) != 0).any(axis=0)))
+            # The last part may go on in the next batch.
+            ends = np.append(starts, len(table)) if batch is None else starts
+            rest = table.slice(int(ends[-1]))
+            found = [link for a, b in itertools.pairwise(ends.tolist()) if b - a > 1 for link in links(table.slice(a, b - a))]
             if found:
-                left, right = (np.concatenate(side) for side in zip(*found, strict=True))
-                columns = [pa.array(np.minimum(left, right)), pa.array(np.maximum(left, right))]
-                yield pa.RecordBatch.from_arrays(columns, ["a", "b"])
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in zip(*found, strict=True)], ["a", "b"])
+
+    return dealt.mapInArrow(compare, "a long, b long")
 
-    dealt = visits.repartition("bucket", "part").sortWithinPartitions("bucket", "part")
-    return dealt.mapInArrow(compare, "a long, b long").distinct()
+
+def _texts(ids: DataFrame, docs: DataFrame) -> DataFrame:
+    """The ``text`` of documents among ``ids`` and of some others, stored.
+
+    A table of at most a million numbers tells which are needed.
+    """
+    slot = F.pmod(F.xxhash64("id"), F.lit(1 << 20)).alias("slot")
+    texts = docs.select(F.col("doc_id").alias("id"), "text").select("*", slot)
+    return stored(texts.join(F.broadcast(ids.select(slot).distinct()), "slot", "left_semi").select("id", "text"), "paired-texts")
 
 
 def _signatures(docs: DataFrame, idf: Broadcast) -> DataFrame:
-    """For every row its ``id``, a digest of its words, its bucket per band and its marks."""
+    """For every row its ``id``, a digest of its words, their number, its bucket per band and its marks."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            digests, keys, marks = [], [], []
+            digests, keys, marks, sizes = [], [], [], []
             for words in word_hashes(batch["text"]):
                 digests.append(hashlib.blake2b(words.tobytes(), digest_size=16).hexdigest())
+                sizes.append(len(words))
                 own = shingles(words, idf.value)
                 keys.append(_band_keys(weighted_samples(*own)) if len(words) else None)
                 marks.append(shingle_marks(*own) if len(words) else None)
             columns = [pa.array(digests, pa.string()), pa.array(keys, pa.list_(pa.int64())), pa.array(marks, pa.binary())]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns], ["id", "words_key", "buckets", "marks"])
+            names = ["id", "words_key", "buckets", "marks", "n_words"]
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *columns, pa.array(sizes, pa.int64())], names)
 
     return docs.select("doc_id", "text").mapInArrow(
-        sign, "id long, words_key string, buckets array<long>, marks binary"
+        sign, "id long, words_key string, buckets array<long>, marks binary, n_words long"
     )
 
 
@@ -349,11 +376,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, idf: Broadcast) -> DataFrame:
                 similar.append(similarity(known, shingles(words, idf.value)) >= SIMILARITY)
             yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
-    # A table of at most a million numbers tells which texts can be in a pair; the joins need no others.
-    slot = F.pmod(F.xxhash64("id"), F.lit(1 << 20)).alias("slot")
-    slots = pairs.select(F.explode(F.array("a", "b")).alias("id")).select(slot).distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").select("*", slot)
-    needed = stored(texts.join(F.broadcast(slots), "slot", "left_semi").select("id", "text"), "paired-texts")
+    needed = _texts(pairs.select(F.explode(F.array("a", "b")).alias("id")), docs)
     left, right = needed.toDF("a", "text_a"), needed.toDF("b", "text_b")
     both = pairs.join(right, "b").join(left, "a").select("a", "b", "text_a", "text_b")
     return both.mapInArrow(verify, "a long, b long")
@@ -384,15 +407,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     pairs = stored(buckets.select(F.col("id").alias("a"), F.col("mate").alias("b")).distinct(), "pairs")
     roots = connected_components(_verified(pairs, docs, idf))
     unique = signed.join(firsts.select(F.col("first").alias("id")), "id", "left_semi").where("buckets IS NOT NULL")
-    for least, below in zip(ESTIMATES, (math.inf, *ESTIMATES), strict=False):
-        pairs = stored(_unlinked_pairs(unique, roots, least, below), "pairs")
-        if pairs.isEmpty():
-            continue
-        more = stored(_verified(pairs, docs, idf), "similar-pairs")
-        if not more.isEmpty():
-            # Classes stand for the links found before.
-            links = more.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
-            roots = connected_components(links)
+    missed = stored(_missed_links(unique, roots, docs, idf), "missed-links")
+    if not missed.isEmpty():
+        # Classes stand for the links found before.
+        roots = connected_components(missed.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     classed = ids.join(roots.withColumnRenamed("id", "first"), "first", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("root", "first").alias("class_id")
     )
