@@ -10,14 +10,12 @@ solved on one row per shard.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tagpulse.llm.tables import number_in_group, stored
 from tagpulse.sources.workspace import new_run_dir
 
-#: Rows of a shard that one task writes together.
-PIECE_ROWS = 10_000
 #: A block of documents: old shard, first and last place by size there (exclusive), new shard.
 Transfer = tuple[int, int, int, int]
 
@@ -51,13 +49,17 @@ def transfers(held: dict[int, int], wanted: dict[int, int]) -> list[Transfer]:
 
 
 def file_shards(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table with ``old_shard``, the number of the file that holds each row, and ``old_row``, its place there."""
+    """A Parquet table with ``old_shard``, the number of the file that holds each row, and ``old_row``, its place there.
+
+    They replace columns of these names.
+    """
     table = spark.read.parquet(path)
-    rows = table.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("old_row"))
+    kept = [c for c in table.columns if c.lower() not in ("old_shard", "old_row")]
+    rows = table.select(*kept, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("old_row"))
     # One row per file.
     files = sorted(row[0] for row in rows.select("_file").distinct().collect())
     numbers = spark.createDataFrame(list(enumerate(files)), "old_shard int, _file string")
-    return rows.join(F.broadcast(numbers), "_file").select(*table.columns, "old_shard", "old_row")
+    return rows.join(F.broadcast(numbers), "_file").select(*kept, "old_shard", "old_row")
 
 
 def reshard(docs: DataFrame, shards: int) -> DataFrame:
@@ -69,12 +71,9 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     the shard by id, from 0 without gaps). A null text counts as empty;
     repeated rows are placed like others. A column ``old_row`` passes through.
     """
-    text = F.coalesce("text", F.lit(""))
-    sized = docs.select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"), "old_shard",
-        *(["old_row"] if "old_row" in docs.columns else []),
-    )
-    ranked = stored(number_in_group(sized, ["old_shard"], ["size", "doc_id"], "rank"), "ranked-sizes")
+    row = ["old_row"] if "old_row" in docs.columns else []
+    sized = docs.select("doc_id", *_digests(), "old_shard", *row)
+    ranked = stored(number_in_group(sized, ["old_shard"], ["size", "doc_id", *row], "rank"), "ranked-sizes")
     # One row per shard each.
     held = {row[0]: row[1] for row in ranked.groupBy("old_shard").count().collect()}
     least = sum(held.values()) // shards
@@ -90,6 +89,12 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     return number_in_group(placed.select(*sized.columns, "shard"), ["shard"], ["doc_id"], "slot")
 
 
+def _digests() -> list[Column]:
+    """The ``size`` and ``text_crc32`` of a document."""
+    text = F.coalesce("text", F.lit(""))
+    return [(F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32")]
+
+
 def _changed(placed: DataFrame) -> DataFrame:
     moved = placed.where("shard <> old_shard")
     return moved.select("shard").union(moved.select("old_shard")).distinct()
@@ -99,15 +104,27 @@ def write_changed_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Write the shards that gained or lost documents, one folder ``shard=N`` each, and return the stored rows.
 
     ``docs`` comes from ``file_shards``, ``placed`` from ``reshard`` over it.
-    Shards that are not written are as they were.
+    The files of a shard ascend by ``doc_id``. Shards that are not written are
+    as they were. A column ``shard`` of ``docs`` is replaced.
+
+    What moves between two shards are neighbours in the order of size, so
+    every document's shard follows from the bounds of these moves, and only the
+    write shuffles texts.
     """
     path = new_run_dir(docs.sparkSession, "shards")
-    rows = placed.join(_changed(placed), "shard", "left_semi").select("old_shard", "old_row", "slot", "shard")
-    own = docs.drop("slot", "shard").join(rows, ["old_shard", "old_row"])
-    # Splitting by numbers spares the second run of the join that a range partitioner's sample takes.
-    dealt = own.repartition("shard", F.floor(F.col("slot") / PIECE_ROWS))
-    dealt.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
-    return docs.sparkSession.read.schema(own.schema).parquet(path)
+    order = F.struct("size", "doc_id", "old_row")
+    # At most one row per old and new shard together.
+    moves = (
+        placed.where("shard <> old_shard").groupBy(F.col("old_shard").alias("_from"), F.col("shard").alias("_to"))
+        .agg(F.min(order).alias("_first"), F.max(order).alias("_last"))
+    )
+    place = F.struct(_digests()[0], "doc_id", "old_row")
+    own = docs.drop("shard")
+    moved = (F.col("old_shard") == F.col("_from")) & (place >= F.col("_first")) & (place <= F.col("_last"))
+    dealt = own.join(F.broadcast(moves), moved, "left").select(*own.columns, F.coalesce("_to", "old_shard").alias("shard"))
+    dealt = dealt.join(F.broadcast(_changed(placed)), "shard", "left_semi").select(*own.columns, "shard")
+    dealt.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+    return docs.sparkSession.read.schema(dealt.schema).parquet(path)
 
 
 def reshard_files(spark: SparkSession, path: str, shards: int) -> DataFrame:
@@ -118,9 +135,6 @@ def reshard_files(spark: SparkSession, path: str, shards: int) -> DataFrame:
     """
     docs = file_shards(spark, path)
     placed = stored(reshard(docs, shards), "placed")
-    text = F.coalesce("text", F.lit(""))
-    written = write_changed_shards(docs, placed).select(
-        "doc_id", (F.octet_length(text) + 16).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
-        "old_shard", "shard", "slot",
-    )
+    written = write_changed_shards(docs, placed).select("doc_id", *_digests(), "old_shard", "shard")
+    written = number_in_group(written, ["shard"], ["doc_id"], "slot")
     return written.unionByName(placed.join(_changed(placed), "shard", "left_anti").select(written.columns))

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tagpulse.llm import (
@@ -132,6 +133,24 @@ def test_original_links_copies_that_differ_from_each_other(spark):
     assert len(similar) > 150 and {classes[i] for i in similar} == {0}
 
 
+@pytest.mark.parametrize("pages", [150, 300])
+def test_pages_of_one_template_are_told_apart_without_fetching_pairs(spark, pages, monkeypatch):
+    """Invented pages share a template of three quarters of their words, so no two are similar enough."""
+    rng, fetched = random.Random(5), []
+    template = made_up_text(rng, 340)
+    texts = [f"{template} {made_up_text(rng, 30)}" for _ in range(pages)]
+    texts += [f"{texts[7]} end", f"top {texts[7]}"]
+    verified = near_dedup._verified
+    monkeypatch.setattr(near_dedup, "_verified", lambda pairs, *rest: fetched.append(pairs.count()) or verified(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    idf = near_dedup.word_rarity(docs)
+    own = [near_dedup.shingles(x, idf) for x in near_dedup.word_hashes(pa.array(texts))]
+    assert 0.6 < near_dedup.similarity(own[0], own[1]) < 0.8
+    classes = collections.Counter(r.class_id for r in near_dedup.near_duplicates(docs).collect())
+    assert classes.pop(7) == 3 and set(classes.values()) == {1}
+    assert sum(fetched) <= 3 * pages
+
+
 def test_samples_estimate_weighted_similarity():
     rng = np.random.default_rng(5)
     codes, weights = np.sort(rng.integers(1, 1 << 63, 900, "u8")), rng.uniform(1, 9, 900).astype("f4")
@@ -242,7 +261,7 @@ def test_resharding_moves_fewest_bytes(docs):
 @pytest.mark.parametrize("shards", [2, 5])
 def test_resharded_files_hold_every_text(spark, docs, tmp_path, shards):
     repeated = docs.union(docs.where("doc_id = 3")).union(docs.where("doc_id = 4").selectExpr("null", "text", "source", "part", "id", "old_shard"))
-    repeated.drop("old_shard").repartition(3).write.parquet(f"{tmp_path}/table")
+    repeated.withColumn("shard", F.lit("other")).repartition(3).write.parquet(f"{tmp_path}/table")
     old = resharding.file_shards(spark, f"{tmp_path}/table")
     placed = resharding.reshard(old, shards)
     texts = collections.Counter((r.doc_id, r.text) for r in repeated.collect())
