@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tagpulse.llm.tables import stored
 from tagpulse.llm.tokenizing import slices
 
-BLOCK_TOKENS = 2 << 20
+BLOCK_TOKENS = 3 << 19
 OWNER_TOKENS = 4 << 20
 #: Pairs seen more often than this keep their count.
 TRUSTED = 5
