@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 750_000
-TEXT_BYTES = 4 << 20
+CACHED_WORDS = 500_000
+TEXT_BYTES = 1 << 20
 
 _SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Texts with white space beside a space or line feed, or with the character that parts words below.
@@ -33,7 +33,7 @@ def tokenizer_path(file_name: str) -> str:
 
 
 def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with a few MB of ``text`` each, or one row where a text is longer."""
+    """Parts of a batch with about a MB of ``text`` each, or one row where a text is longer."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
     part = np.cumsum(sizes, dtype="i8") // TEXT_BYTES
     bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
