@@ -23,6 +23,8 @@ from pyspark.sql import types as T
 from tagpulse.llm.tables import number_in_group, stored
 from tagpulse.llm.tokenizing import slices, word_tokenizer
 
+#: Text encoded at once and words whose ids are kept. Packing runs beside other steps in one worker, so both are small.
+TEXT_BYTES, CACHED_WORDS = 1 << 20, 500_000
 #: Sequences of one kind: how many, and the lengths of the pieces in each.
 Filling = tuple[int, tuple[int, ...]]
 
@@ -36,9 +38,9 @@ def pieces(docs: DataFrame, tokenizer_file: str, end_id: int = 2, capacity: int
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = word_tokenizer(tokenizer_file)
+        tokenizer = word_tokenizer(tokenizer_file, CACHED_WORDS)
         for batch in batches:
-            for part in slices(batch):
+            for part in slices(batch, TEXT_BYTES):
                 ids, ends = tokenizer.encode(part["text"], end_id)
                 sizes = np.diff(ends, prepend=0)
                 n_pieces = -(-sizes // capacity)

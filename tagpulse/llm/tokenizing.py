@@ -17,8 +17,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_WORDS = 500_000
-TEXT_BYTES = 1 << 20
+CACHED_WORDS = 750_000
+TEXT_BYTES = 4 << 20
 
 _SPACE = r"\t-\r\x1c-\x20\x{85}\x{a0}\x{1680}\x{2000}-\x{200a}\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}"
 #: Texts with white space beside a space or line feed, or with the character that parts words below.
@@ -32,10 +32,10 @@ def tokenizer_path(file_name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], file_name)
 
 
-def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about a MB of ``text`` each, or one row where a text is longer."""
+def slices(batch: pa.RecordBatch, text_bytes: int = TEXT_BYTES) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``text_bytes`` of ``text`` each, or one row where a text is longer."""
     sizes = pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-    part = np.cumsum(sizes, dtype="i8") // TEXT_BYTES
+    part = np.cumsum(sizes, dtype="i8") // text_bytes
     bounds = [0, *(np.flatnonzero(np.diff(part)) + 1), batch.num_rows]
     for a, b in zip(bounds[:-1], bounds[1:], strict=True):
         if b > a:
@@ -45,7 +45,7 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
 class WordTokenizer:
     """Encodes columns of texts, without adding special tokens."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
 
@@ -54,6 +54,7 @@ class WordTokenizer:
         # Some tokenizers look for added tokens after a change of case.
         self.whole = "|".join([_UNEVEN, *(f"(?i:{token})" for token in added)])
         self.known: dict[str, bytes] = {}
+        self.cached_words = cached_words
         alone, after_blank = self._ids(["a", " a"])
         self.ignores_blanks = alone == after_blank
 
@@ -97,7 +98,7 @@ class WordTokenizer:
 
     def _known(self, words: list[str]) -> list[bytes]:
         """The ids of each word, of which only new ones are encoded."""
-        if len(self.known) > CACHED_WORDS:
+        if len(self.known) > self.cached_words:
             self.known = {}
         new = [word for word in words if word not in self.known]
         self.known.update(zip(new, self._ids(new), strict=True))
@@ -112,8 +113,8 @@ class WordTokenizer:
 _loaded: dict[str, WordTokenizer] = {}
 
 
-def word_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, loaded once per Python worker."""
+def word_tokenizer(path: str, cached_words: int = CACHED_WORDS) -> WordTokenizer:
+    """The tokenizer of a file, loaded once per Python worker, with the cache size of its first use."""
     if path not in _loaded:
-        _loaded[path] = WordTokenizer(path)
+        _loaded[path] = WordTokenizer(path, cached_words)
     return _loaded[path]
