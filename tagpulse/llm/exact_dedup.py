@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tagpulse.llm.tables import stored
+from tagpulse.llm.tables import stored, stored_in_buckets
 
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -69,8 +69,11 @@ def _owner_bounds(values: np.ndarray, owners: int) -> np.ndarray:
     return np.append(np.searchsorted(values, starts), len(values))
 
 
-def _suspects(prints: DataFrame, owners: int) -> DataFrame:
-    """The ``doc_id`` of every document whose fingerprint occurs more than once."""
+def _marked(prints: DataFrame, owners: int) -> DataFrame:
+    """``doc_id``, ``text_sha256`` and whether the fingerprint occurs more than once, for every row.
+
+    Only coded lists and their answers travel where ``prints`` is bucketed by ``part``.
+    """
 
     def send(part: pa.Table) -> pa.Table:
         values = np.unique(part["fp"].to_numpy().view("u8"))
@@ -103,16 +106,15 @@ def _suspects(prints: DataFrame, owners: int) -> DataFrame:
             for r in sorted(answers.to_pylist(), key=lambda r: r["owner"])
         ]
         repeated = (np.concatenate(bits) > 0) | (times > 1)
-        return part.select(["doc_id"]).filter(pa.array(repeated[which]))
+        return part.select(["doc_id", "text_sha256"]).append_column("suspect", pa.array(repeated[which]))
 
     sent = prints.select("part", "fp").groupBy("part").applyInArrow(
         send, "owner int, part int, n int, bits int, high binary, low binary"
     )
     answers = sent.groupBy("owner").applyInArrow(answer, "part int, owner int, n int, seen binary")
     return (
-        prints.select("doc_id", "part", "fp").groupBy("part")
-        .cogroup(answers.groupBy("part"))
-        .applyInArrow(mark, "doc_id long")
+        prints.groupBy("part").cogroup(answers.groupBy("part"))
+        .applyInArrow(mark, "doc_id long, text_sha256 string, suspect boolean")
     )
 
 
@@ -128,8 +130,9 @@ def equal_texts(docs: DataFrame, owners: int | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    prints = stored(_fingerprints(docs), "fingerprints")
-    suspects = _suspects(prints, owners).distinct()
+    with stored_in_buckets(_fingerprints(docs), "part", "fingerprints") as prints:
+        marked = stored(_marked(prints, owners), "marked-fingerprints")
+    suspects = marked.where("suspect").select("doc_id").distinct()
     groups = (
         docs.select("doc_id", "text")
         .join(suspects, docs["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
@@ -138,7 +141,9 @@ def equal_texts(docs: DataFrame, owners: int | None = None) -> DataFrame:
         .where("group_size > 1")
         .select(F.sha2("folded", 256).alias("text_sha256"), "keep_id", "group_size")
     )
-    return prints.join(groups, "text_sha256", "left").select(
+    single = marked.where("NOT suspect").select("doc_id", "text_sha256")
+    grouped = marked.where("suspect").select("doc_id", "text_sha256").join(groups, "text_sha256", "left")
+    return grouped.unionByName(single, allowMissingColumns=True).select(
         "doc_id",
         F.coalesce("keep_id", "doc_id").alias("keep_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),
