@@ -132,7 +132,8 @@ def equal_texts(docs: DataFrame, owners: int | None = None) -> DataFrame:
     owners = owners or int(spark.conf.get("spark.sql.shuffle.partitions"))
     with stored_in_buckets(_fingerprints(docs), "part", "fingerprints") as prints:
         marked = stored(_marked(prints, owners), "marked-fingerprints")
-    suspects = marked.where("suspect").select("doc_id").distinct()
+    # A stored table has a known size: while it is small, Spark broadcasts it and only suspects' texts move.
+    suspects = stored(marked.where("suspect").select("doc_id").distinct(), "suspects")
     groups = (
         docs.select("doc_id", "text")
         .join(suspects, docs["doc_id"].eqNullSafe(suspects["doc_id"]), "left_semi")
