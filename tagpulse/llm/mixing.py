@@ -79,7 +79,8 @@ def mix_sources(
     Takes ``doc_id``, ``text`` and ``source``; all columns pass through, and
     ``mix_pass`` (from 0, over the row's source) and ``mix_order`` are added:
     sorting by ``mix_order`` gives the training order. Rows without a source form one source. A row repeated
-    in the input counts as often as it is there.
+    in the input counts as often as it is there. Columns named ``mix_pass`` or
+    ``mix_order`` are replaced.
     """
     source, words = F.coalesce("source", F.lit("")), count_words(F.col("text"))
     slim = stored(docs.select(source.alias("source"), "doc_id", words.alias("words")), "mix-words")
@@ -136,12 +137,15 @@ def mix_sources(
     part = place("mix_pass") / 2.0**64 + 0.5
     used = F.col("mix_pass") * F.col("_total") + F.col("_starts")[F.col("mix_pass")]["before"] + F.col("_n") * part
     share = F.when(F.col("_budget") > 0, F.try_divide(used, F.col("_budget"))).otherwise(part)
+    # Columns travel under names of their own, so that none can clash with those used here.
+    names = [name for name in docs.columns if name.lower() not in ("mix_pass", "mix_order")]
+    carried = [docs[name].alias(f"carried{i}") for i, name in enumerate(names)]
     return (
-        docs.withColumn("_source", source)
+        docs.select(*carried, "doc_id", source.alias("_source"))
         .join(sizes, "_source")
         .withColumn("_block", own_block)
         .join(limits, ["_source", "_block"])
         .withColumn("mix_pass", F.explode(passes))
         .withColumn("mix_order", (share * 2.0**62).cast("long"))
-        .select(*docs.columns, "mix_pass", "mix_order")
+        .select(*(F.col(f"carried{i}").alias(name) for i, name in enumerate(names)), "mix_pass", "mix_order")
     )

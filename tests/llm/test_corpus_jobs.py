@@ -292,6 +292,15 @@ def test_mixing_repeats_small_sources(spark):
     assert abs(-sum(w * np.log(w) for w in weights) - 0.5) < 1e-3
 
 
+def test_mixing_passes_any_column_through(spark):
+    names = ["_total", "_source", "_block", "_n", "carried0", "mix_order"]
+    docs = spark.range(30).selectExpr("id AS doc_id", "'a b' AS text", "'s' AS source", *(f"id + {i} AS {x}" for i, x in enumerate(names)))
+    found = mixing.mix_sources(docs)
+    assert found.columns == [*docs.columns[:-1], "mix_pass", "mix_order"]
+    rows = found.collect()
+    assert len(rows) == 30 and all(r[x] == r.doc_id + i for r in rows for i, x in enumerate(names[:-1]))
+
+
 def test_url_verdicts(spark):
     """Invented hosts: those with digits are blocked, and the model learns it."""
     rng = random.Random(1)
