@@ -22,6 +22,9 @@ from tagpulse.functions.epoch import SECONDS_PER_HOUR, floor_div, utc_date
 
 ADDED = "window_end BIGINT, word STRING, added BIGINT, hour BIGINT, batch_id BIGINT"
 
+#: Rows for one task where a batch is logged and recounted, so that a large batch takes more tasks, not larger ones.
+TASK_ROWS = 200_000
+
 
 def hour_number(seconds: Column) -> Column:
     """Hours since the epoch, the unit in which stores are recounted and replaced."""
@@ -48,6 +51,26 @@ def replace_hours(counts: DataFrame, path: str, *partitions: str) -> None:
     )
 
 
+def tasks_for(rows: DataFrame) -> int:
+    """How many tasks share ``rows``, with about ``TASK_ROWS`` for each."""
+    return rows.count() // TASK_ROWS + 1
+
+
+def append_to_log(rows: DataFrame, batch_id: int, path: str, folders: list[str], key: str) -> None:
+    """Append a batch's rows under ``folders`` and ``batch_id``, sorted by ``key``.
+
+    Each task takes a range of them, so most folders get one file and large ones several.
+    """
+    (
+        rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .repartitionByRange(tasks_for(rows), *folders, key)
+        .sortWithinPartitions(*folders, "batch_id", key)
+        .write.mode("append")
+        .partitionBy(*folders, "batch_id")
+        .parquet(path)
+    )
+
+
 def rows_of_hours(table: DataFrame, hours: DataFrame) -> DataFrame:
     """The stored rows of some hours; the bounds keep the scan to the folders in between."""
     first, last = hours.agg(F.min("hour"), F.max("hour")).first()
@@ -65,9 +88,7 @@ def keep_counts(batch: DataFrame, batch_id: int, log: str, publish: Callable[[Da
     try:
         if added.isEmpty():
             return
-        added.withColumn("batch_id", F.lit(batch_id).cast("bigint")).coalesce(1).write.mode("append").partitionBy(
-            "hour", "batch_id"
-        ).parquet(log)
+        append_to_log(added, batch_id, log, ["hour"], "window_end")
         stored = rows_of_hours(added.sparkSession.read.schema(ADDED).parquet(log), added.select("hour").distinct())
         once = stored.dropDuplicates(["batch_id", "window_end", "word"])
         counts = once.groupBy("hour", "window_end", "word").agg(F.sum("added").alias("total")).persist()
@@ -93,14 +114,11 @@ def keep_counts_after_deletions(mentions: DataFrame, deleted: DataFrame, batch_i
     Those hours are recounted in ``store``.
     """
     spark = mentions.sparkSession
-    number = F.lit(batch_id).cast("bigint").alias("batch_id")
     added = mentions.withColumn("hour", hour_number(F.col("window_end"))).persist()
     notices = deleted.distinct().persist()
     try:
-        added.select("*", number).coalesce(1).sortWithinPartitions("post_id").write.mode("append").partitionBy(
-            "hour", "batch_id"
-        ).parquet(f"{log}/mentions")
-        notices.select("*", number).coalesce(1).write.mode("append").partitionBy("batch_id").parquet(f"{log}/deletions")
+        append_to_log(added, batch_id, f"{log}/mentions", ["hour"], "post_id")
+        append_to_log(notices, batch_id, f"{log}/deletions", [], "post_id")
         logged = spark.read.schema(MENTIONS).parquet(f"{log}/mentions")
         # Ids follow the clock, so their bounds spare most of the log.
         first, last = notices.agg(F.min("post_id"), F.max("post_id")).first()
@@ -112,7 +130,10 @@ def keep_counts_after_deletions(mentions: DataFrame, deleted: DataFrame, batch_i
         try:
             if hours.isEmpty():
                 return
-            once = rows_of_hours(logged, hours).dropDuplicates(["batch_id", "post_id", "window_end", "word"])
+            counted = rows_of_hours(logged, hours)
+            # The window spreads posts without an id.
+            shared = counted.repartition(tasks_for(counted), "post_id", "window_end")
+            once = shared.dropDuplicates(["batch_id", "post_id", "window_end", "word"])
             gone = spark.read.schema(DELETIONS).parquet(f"{log}/deletions").select("post_id").distinct()
             marked = once.join(gone.withColumn("gone", F.lit(True)), "post_id", "left")
             withdrawn = F.sum(F.when(F.col("gone"), F.col("added")).otherwise(0))

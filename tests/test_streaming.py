@@ -19,6 +19,7 @@ from tagpulse.plans.common import watchlist
 from tagpulse.sources.tables import stream_table
 from tagpulse.sources.watchlist import Watchlist
 from tagpulse.streaming import jobs as S
+from tagpulse.streaming import window_store
 from tagpulse.streaming.consumed import is_new, with_offsets
 
 
@@ -349,3 +350,36 @@ def test_deletions_are_taken_back_in_any_order(spark, odd):
     assert counts.where("withdrawn > 0").count() > 0
     columns = ["window_end - 10 AS window_start", "window_end", "word", "total", "withdrawn"]
     assert_same_rows(counts.selectExpr(*columns), root, streams.TAG_COUNTS_AFTER_DELETIONS_SQL)
+
+
+def rows_by_file(log):
+    return [pq.ParquetFile(os.path.join(at, f)).metadata.num_rows for at, _, fs in os.walk(log) for f in fs if f.endswith("parquet")]
+
+
+def test_a_large_batch_is_logged_by_several_tasks(spark, monkeypatch):
+    """Made-up mentions, all in one hour, every tenth post deleted; the batch runs twice."""
+    monkeypatch.setattr(window_store, "TASK_ROWS", 100, raising=False)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    posts = spark.range(1000)
+    mentions = posts.selectExpr("id AS post_id", "id % 7 * 10 AS window_end", "'#VRN' AS word", "2L AS added")
+    window_store.open_store(spark, f"{out}/store", S.CORRECTED_SCHEMA, "hour")
+    for _ in range(2):
+        window_store.keep_counts_after_deletions(
+            mentions, posts.where("id % 10 = 0").toDF("post_id"), 0, f"{out}/log", f"{out}/store"
+        )
+    logged = rows_by_file(f"{out}/log/mentions")
+    assert sum(logged) == 2000 and max(logged) <= 200
+    found = {(r.window_end, r.total, r.withdrawn) for r in spark.read.parquet(f"{out}/store").collect()}
+    gone = {w: sum(2 for i in range(0, 1000, 10) if i % 7 == w) for w in range(7)}
+    assert found == {(w * 10, len(range(w, 1000, 7)) * 2 - gone[w], gone[w]) for w in range(7)}
+
+
+def test_counts_of_a_long_span_are_logged_by_several_tasks(spark, monkeypatch):
+    """Made-up counts of 1000 windows, logged in one batch."""
+    monkeypatch.setattr(window_store, "TASK_ROWS", 100, raising=False)
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    counts = spark.range(1000).selectExpr("id % 300 * 10 AS window_end", "concat('#', id) AS word", "1L AS total")
+    published = []
+    window_store.keep_counts(counts, 0, f"{out}/log", lambda full: published.append(full.count()))
+    logged = rows_by_file(f"{out}/log")
+    assert published == [1000] and sum(logged) == 1000 and max(logged) <= 200
