documents_with_surrogates: shuffle only texts that hold personal data

Symptom: Replacing personal data shuffled every text, although few hold any: 588 MB written for 0.51 GB of documents.
Evidence: The join that brings surrogates back to the texts dealt out all 256,410 documents, 572 MB, while about 17,900 had something to replace.
Fix: The search writes each text once with what it found. Texts without personal data go from there straight to the result; only the others are joined with their surrogates.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 762 -> 478 s, shuffle 0.71 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.24 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5378 -> 3118 s, shuffle 7.18 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.37 GB, longest task 112 -> 62 s, peak JVM execution memory of a task 1113 -> 1113 MB; with hot keys, at 0.6 GB of input CPU 325 -> 246 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -200,12 +200,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         may_hold_values |= F.contains(text, F.lit(sign))
 
     # Most texts hold nothing that a value needs and are passed over quickly.
-    found = docs.select("text", named.alias("named"), may_hold_values.alias("other")).where("named OR other").select(
-        F.md5("text").alias("text_key"), "named",
-        F.when(F.col("named"), _places(text, ANY_OR_NAME)).otherwise(_places(text, ANY)).alias("places"),
+    searched = docs.select("doc_id", "text", named.alias("named"), may_hold_values.alias("other")).select(
+        "doc_id", "text", "named",
+        F.when(F.col("named"), _places(text, ANY_OR_NAME)).when(F.col("other"), _places(text, ANY)).alias("places"),
         F.when(F.col("named"), _persons(text)).alias("persons"),
     )
-    found = stored(found.where("places IS NOT NULL").dropDuplicates(["text_key"]), "places")
+    # Texts that stay have a column of their own, so that they are neither read with the others nor shuffled.
+    stays = F.col("places").isNull()
+    searched = stored(searched.select(
+        "doc_id", F.when(stays, text).alias("unchanged"), F.when(~stays, text).alias("text"),
+        F.when(~stays, F.md5("text")).alias("text_key"), "named", "places", "persons",
+    ), "searched-texts")
+    changing = searched.where("text_key IS NOT NULL")
+    found = stored(changing.select("text_key", "named", "places", "persons").dropDuplicates(["text_key"]), "places")
     persons = found.select("text_key", F.inline("persons")).groupBy("text_key", "value").agg(F.max("gender").alias("gender"))
     places = found.select("text_key", "named", F.posexplode("places").alias("at", "x")).select("text_key", "named", "at", "x.*")
     is_word = ~F.col("keyed") & F.col("value").rlike(f"^{NAME}$")
@@ -230,11 +237,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         F.array_sort(F.collect_list(F.struct("at", F.coalesce(new, "value").alias("new")))).alias("new"),
         F.count("surrogate").cast("int").alias("n_replaced"),
     )
-    rows = docs.select("doc_id", "text", F.md5("text").alias("text_key")).join(woven_in, "text_key", "left")
+    rows = changing.select("doc_id", "text", "text_key").join(woven_in, "text_key")
     parts = F.when(F.col("named"), F.split("text", ANY_OR_NAME, -1)).otherwise(F.split("text", ANY, -1))
     woven = F.zip_with(parts, "new", lambda part, x: F.concat(part, F.coalesce(x["new"], F.lit(""))))
-    return rows.select(
-        "doc_id",
-        F.when(F.col("new").isNull(), text).otherwise(F.array_join(woven, "")).alias("text"),
-        F.coalesce("n_replaced", F.lit(0)).alias("n_replaced"),
-    )
+    changed = rows.select("doc_id", F.array_join(woven, "").alias("text"), "n_replaced")
+    unchanged = searched.where("text_key IS NULL").select("doc_id", F.col("unchanged").alias("text"), F.lit(0).alias("n_replaced"))
+    return unchanged.unionByName(changed)

@@ -1,5 +1,6 @@
 """Surrogates for personal data. All names, numbers and addresses are made up for the tests."""
 
+import collections
 import random
 import re
 
@@ -76,3 +77,31 @@ def test_replacing_keeps_all_other_text(spark):
         assert r.parts[::2] == own[::2] and r.n_replaced == len(own) // 2
         for old, new in zip(own[1::2], r.parts[1::2], strict=True):
             assert new != old and seen.setdefault(old, new) == new
+
+
+def shuffled_rows(plan):
+    """Rows that each shuffle of an executed plan wrote."""
+    name = plan.getClass().getSimpleName()
+    if name == "AdaptiveSparkPlanExec":
+        return shuffled_rows(plan.executedPlan())
+    if name.endswith("QueryStageExec"):
+        return shuffled_rows(plan.plan())
+    below = [n for i in range(plan.children().size()) for n in shuffled_rows(plan.children().apply(i))]
+    return [plan.metrics().apply("shuffleRecordsWritten").value(), *below] if name == "ShuffleExchangeExec" else below
+
+
+def test_texts_without_personal_data_are_not_shuffled(spark):
+    """Repeated ids, nulls and empty texts stay as they are, also where tables are too large for a broadcast."""
+    rows = [(i % 50, "nothing to replace") for i in range(200)] + [(None, None), (None, ""), (7, None)]
+    mails = [(3, "ask ann@x.example.org"), (3, "ask ann@x.example.org"), (None, "ask bob@x.example.org")]
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = surrogates.replace_personal_data(spark.createDataFrame(rows + mails, "doc_id long, text string"), "key")
+        count = collections.Counter((r.doc_id, r.text) for r in found.collect() if r.n_replaced == 0)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert count == collections.Counter(rows)
+    assert sorted(str(r.doc_id) for r in found.where("n_replaced = 1").collect()) == ["3", "3", "None"]
+    shuffles = shuffled_rows(found._jdf.queryExecution().executedPlan())
+    assert shuffles and max(shuffles) <= len(mails)
