purge_deleted_posts: read the feed twice instead of three times, and shuffle it only for many notices

Symptom: The purge read and parsed the whole feed three times and shuffled nearly all of its lines.
Evidence: For 1.1 million lines (76 MB) the plan had three scans, each with its own JSON parse, and wrote 139 MB of lines into a shuffle for a join with 2,193 deleted ids.
Fix: Delete notices are found first, parsing only lines that can hold one, and their ids are stored. As the size of that table is known, Spark broadcasts it while it is under its own threshold and shuffles otherwise. Lines without an id go through the same join, so no further scan is needed.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.58 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1837 -> 924 s, shuffle 8.66 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.42 -> 15.47 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 356 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -85,24 +85,28 @@ def dedupe_posts(feed_or_classified: DataFrame) -> DataFrame:
 
 
 def deleted_posts(feed: DataFrame) -> DataFrame:
-    """The ``post_id`` that each delete notice names."""
-    parsed = feed.select(F.explode(F.array(F.try_parse_json("value"))).alias("_v"))
+    """The ``post_id`` that each delete notice names.
+
+    Only lines that can hold the key ``delete`` are parsed: JSON spells it out
+    or escapes letters of it as ``\\u00..``.
+    """
+    may_delete = F.contains("value", F.lit("delete")) | F.contains("value", F.lit("\\u00"))
+    parsed = feed.where(may_delete).select(F.explode(F.array(F.try_parse_json("value"))).alias("_v"))
     return parsed.select(deleted_post_id(F.col("_v")).alias("post_id")).where("post_id IS NOT NULL")
 
 
-def purge_deleted(feed: DataFrame) -> DataFrame:
+def purge_deleted(feed: DataFrame, deleted: DataFrame | None = None) -> DataFrame:
     """The feed lines, unchanged, without any copy of a post that a delete notice names.
 
-    Notices count wherever they land, before or after the post. Lines without
-    an integer id, notices among them, pass by the join.
+    Notices count wherever they land, before or after the post. ``deleted``
+    holds their ``post_id`` where it is stored already; a stored table that is
+    small spares the shuffle of the feed. Lines without an integer id, notices
+    among them, stay.
     """
+    deleted = deleted_posts(feed).distinct() if deleted is None else deleted
     parsed = feed.select("*", F.explode(F.array(F.try_parse_json("value"))).alias("_v"))
-    labelled = parsed.select(
-        *feed.columns, post_fields(F.col("_v"))[0], deleted_post_id(F.col("_v")).alias("_deleted")
-    )
-    deleted = labelled.where("_deleted IS NOT NULL").select(F.col("_deleted").alias("post_id")).distinct()
-    kept = labelled.where("post_id IS NOT NULL").join(deleted, "post_id", "left_anti")
-    return kept.select(*feed.columns).unionByName(labelled.where("post_id IS NULL").select(*feed.columns))
+    lines = parsed.select(*feed.columns, post_fields(F.col("_v"))[0])
+    return lines.join(deleted, "post_id", "left_anti").select(*feed.columns)
 
 
 STAGED_SCHEMA = (

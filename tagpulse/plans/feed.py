@@ -190,7 +190,10 @@ def ingest_feed(spark: SparkSession, root: str) -> DataFrame:
 def purge_deleted_posts(spark: SparkSession, root: str) -> DataFrame:
     """The landed feed without deleted posts, written as a table."""
     out = new_run_dir(spark, "purge_deleted_posts")
-    P.purge_deleted(common.feed(spark, root)).write.parquet(f"{out}/feed_lines")
+    feed = common.feed(spark, root)
+    P.deleted_posts(feed).distinct().write.parquet(f"{out}/deleted_posts")
+    deleted = spark.read.schema("post_id BIGINT").parquet(f"{out}/deleted_posts")
+    P.purge_deleted(feed, deleted).write.parquet(f"{out}/feed_lines")
     return spark.read.schema(FEED_LINES_SCHEMA).parquet(f"{out}/feed_lines")
 
 

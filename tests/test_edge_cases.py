@@ -12,6 +12,7 @@ from tagpulse.operators import messages as M
 from tagpulse.operators import posts as P
 from tagpulse.operators import tokens as T
 from tagpulse.operators import windows as W
+from tagpulse.plans import feed
 from tagpulse.sources.watchlist import Watchlist
 
 WL = Watchlist.from_tags(["#VRN", "#QLX", "#TPZ", "#KIV"])
@@ -64,6 +65,22 @@ def test_post_fields_need_the_right_json_type(spark):
     assert all(r.post_id is None and r.ts_us is None and r.user_id is None and r.lang is None for r in others)
 
 
+@pytest.mark.parametrize("threshold", ["-1", "10MB"])
+def test_purge_drops_every_copy_of_deleted_posts(spark, tmp_path, threshold):
+    """Made-up lines: notices before and after their posts, one with an escaped key, repeats, bad lines and a null."""
+    notices = ['{"delete":{"status":{"id":1}}}', r'{"\u0064elet\u0065":{"status":{"id":2}}}', '{"delete":{"status":{"id":"3"}}}']
+    gone = ['{"id":1,"text":"a"}', '{"id":1,"text":"a"}', '{"id":2}', '{"id":4,"delete":{"status":{"id":4}}}']
+    stay = [None, None, "", "delete", "[1]", '{"id":3,"text":"delete"}', '{"id":3,"text":"delete"}', '{"id":"1","text":"a"}', '{"id":null}']
+    feed_of(spark, notices[:1] + gone + stay + notices).write.parquet(f"{tmp_path}/feed_lines.parquet")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    try:
+        left = [r.value for r in feed.purge_deleted_posts(spark, str(tmp_path)).collect()]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert sorted(left, key=str) == sorted(notices[:1] + stay + notices, key=str)
+
+
 @pytest.mark.parametrize(
     "text,expected",
     [

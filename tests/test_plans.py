@@ -9,6 +9,8 @@ from tagpulse.operators import history as H
 from tagpulse.plans import analytics, chain, feed, history, messages
 from tagpulse.plans.common import tag_history, topic_log, watchlist
 from tagpulse.operators import messages as M
+from tagpulse.operators import posts as P
+from tagpulse.sources.tables import read_table
 
 
 def plan_of(df) -> str:
@@ -39,6 +41,13 @@ def test_feed_scan_reads_only_needed_columns(spark, sf001):
     assert "ReadSchema: struct<value:string>" in plan
 
 
+def test_purge_reads_the_feed_once_for_its_lines(spark, sf001):
+    lines = read_table(spark, sf001, "feed_lines")
+    plan = plan_of(P.purge_deleted(lines))
+    # The lines themselves, and the notices among them.
+    assert plan.count("Scan parquet") == 2 and plan.count("ReadSchema: struct<value:string>") == 1
+
+
 @pytest.mark.parametrize(
     "job",
     [
