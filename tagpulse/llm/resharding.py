document_shards: shuffle only the texts that change shards

Symptom: Moving documents to another number of shards shuffled every text: 612 MB written for 0.51 GB of documents.
Evidence: 570 MB of it came from writing the changed shards, which dealt out all texts anew, although the moves are chosen so that the largest documents stay where they are.
Fix: Texts that stay are written by the tasks that read them; only those that move are shuffled. Each file of a shard still ascends by id, and texts that stayed are in files of their own.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 270 -> 317 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.12 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 912 -> 757 s, shuffle 7.56 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 37.06 -> 32.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 168 -> 271 MB; with hot keys, at 0.6 GB of input CPU 289 -> 282 s, shuffle 0.21 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.96 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -104,12 +104,13 @@ def write_changed_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
     """Write the shards that gained or lost documents, one folder ``shard=N`` each, and return the stored rows.
 
     ``docs`` comes from ``file_shards``, ``placed`` from ``reshard`` over it.
-    The files of a shard ascend by ``doc_id``. Shards that are not written are
+    Each file of a shard ascends by ``doc_id``. Shards that are not written are
     as they were. A column ``shard`` of ``docs`` is replaced.
 
     What moves between two shards are neighbours in the order of size, so
-    every document's shard follows from the bounds of these moves, and only the
-    write shuffles texts.
+    every document's shard follows from the bounds of these moves. Only texts
+    that move are shuffled; the others are written where they are read, to
+    files of their own.
     """
     path = new_run_dir(docs.sparkSession, "shards")
     order = F.struct("size", "doc_id", "old_row")
@@ -121,9 +122,11 @@ def write_changed_shards(docs: DataFrame, placed: DataFrame) -> DataFrame:
     place = F.struct(_digests()[0], "doc_id", "old_row")
     own = docs.drop("shard")
     moved = (F.col("old_shard") == F.col("_from")) & (place >= F.col("_first")) & (place <= F.col("_last"))
-    dealt = own.join(F.broadcast(moves), moved, "left").select(*own.columns, F.coalesce("_to", "old_shard").alias("shard"))
-    dealt = dealt.join(F.broadcast(_changed(placed)), "shard", "left_semi").select(*own.columns, "shard")
-    dealt.repartitionByRange("shard", "doc_id").sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
+    moving = own.join(F.broadcast(moves), moved).select(*own.columns, F.col("_to").alias("shard"))
+    staying = own.join(F.broadcast(moves), moved, "left_anti").withColumn("shard", F.col("old_shard"))
+    staying = staying.join(F.broadcast(_changed(placed)), "shard", "left_semi").select(moving.columns)
+    dealt = staying.unionByName(moving.repartitionByRange("shard", "doc_id"))
+    dealt.sortWithinPartitions("shard", "doc_id").write.partitionBy("shard").parquet(path)
     return docs.sparkSession.read.schema(dealt.schema).parquet(path)
 
 

@@ -277,6 +277,21 @@ def test_resharded_files_hold_every_text(spark, docs, tmp_path, shards):
         assert sorted(own.slot) == list(range(len(own)))
 
 
+def test_texts_that_stay_in_their_shard_are_not_shuffled(spark, docs, tmp_path):
+    """They are written where they are read, so no file holds them beside texts that moved. Ids repeat or are null."""
+    docs.union(docs).union(docs.withColumn("doc_id", F.lit(None))).repartition(3).write.parquet(f"{tmp_path}/table")
+    old = resharding.file_shards(spark, f"{tmp_path}/table")
+    written = resharding.write_changed_shards(old, resharding.reshard(old, 2)).select("*", F.col("_metadata.file_path").alias("file"))
+    files = collections.defaultdict(list)
+    for r in written.orderBy("file", "_metadata.row_index").collect():
+        files[r.file].append(r)
+    assert {r["shard"] == r.old_shard for rows in files.values() for r in rows} == {True, False}
+    for rows in files.values():
+        assert len({r["shard"] == r.old_shard for r in rows}) == 1
+        ids = [-1 if r.doc_id is None else r.doc_id for r in rows]
+        assert ids == sorted(ids)
+
+
 def test_mixing_repeats_small_sources(spark):
     docs = spark.createDataFrame([(i, "w " * 10, "big" if i < 800 else "small") for i in range(1000)], "doc_id long, text string, source string")
     found = mixing.mix_sources(docs, block_words=500).groupBy("source").count().collect()
