documents_with_surrogates: split each text once, while it is searched

Symptom: Putting surrogates into the texts took nearly a quarter of the whole time, in few long tasks.
Evidence: The last stage searched the 17,875 texts with personal data a second time to split them where values stand: 78 s of task time for 0.51 GB, up to 10 s in one task.
Fix: The search for personal data splits these texts anyway, so it now stores the pieces, and the last stage only joins them with the surrogates.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 762 -> 478 s, shuffle 0.71 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.22 -> 1.24 GB, longest task 45 -> 28 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 5378 -> 3118 s, shuffle 7.18 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 12.21 -> 12.37 GB, longest task 112 -> 62 s, peak JVM execution memory of a task 1113 -> 1113 MB; with hot keys, at 0.6 GB of input CPU 325 -> 246 s, shuffle 0.21 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.37 GB, longest task 18 -> 13 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -175,13 +175,15 @@ def _persons(text: Column) -> Column:
     return F.array_distinct(F.concat(*(words(gender) for gender in PERSONS)))
 
 
-def _places(text: Column, pattern: str) -> Column:
-    """Every match of ``pattern`` in order, and whether it stands where a key is given."""
-    keyed = F.transform(F.split(text, pattern, -1), lambda before: before.rlike(BEFORE_KEY))
+def _places(text: Column, pattern: str, between: Column) -> Column:
+    """Every match of ``pattern`` in order, and whether it stands where a key is given.
+
+    ``between`` is the text split at the matches.
+    """
 
     def with_keyed(values: Column) -> Column:
-        pairs = F.zip_with(values, keyed, lambda value, k: F.struct(value.alias("value"), k.alias("keyed")))
-        return F.when(F.size(values) > 0, F.slice(pairs, 1, F.size(values)))
+        keyed = lambda before, value: F.struct(value.alias("value"), before.rlike(BEFORE_KEY).alias("keyed"))
+        return F.when(F.size(values) > 0, F.zip_with(F.slice(between, 1, F.size(values)), values, keyed))
 
     return let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), with_keyed)
 
@@ -201,20 +203,24 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     # Most texts hold nothing that a value needs and are passed over quickly.
     searched = docs.select("doc_id", "text", named.alias("named"), may_hold_values.alias("other")).select(
-        "doc_id", "text", "named",
-        F.when(F.col("named"), _places(text, ANY_OR_NAME)).when(F.col("other"), _places(text, ANY)).alias("places"),
+        "*", F.when(F.col("named"), F.split("text", ANY_OR_NAME, -1)).when(F.col("other"), F.split("text", ANY, -1)).alias("between")
+    )
+    between = F.col("between")
+    searched = searched.select(
+        "doc_id", "text", "between",
+        F.when(F.col("named"), _places(text, ANY_OR_NAME, between)).when(F.col("other"), _places(text, ANY, between)).alias("places"),
         F.when(F.col("named"), _persons(text)).alias("persons"),
     )
     # Texts that stay have a column of their own, so that they are neither read with the others nor shuffled.
     stays = F.col("places").isNull()
     searched = stored(searched.select(
-        "doc_id", F.when(stays, text).alias("unchanged"), F.when(~stays, text).alias("text"),
-        F.when(~stays, F.md5("text")).alias("text_key"), "named", "places", "persons",
+        "doc_id", F.when(stays, text).alias("unchanged"), F.when(~stays, between).alias("between"),
+        F.when(~stays, F.md5("text")).alias("text_key"), "places", "persons",
     ), "searched-texts")
     changing = searched.where("text_key IS NOT NULL")
-    found = stored(changing.select("text_key", "named", "places", "persons").dropDuplicates(["text_key"]), "places")
+    found = stored(changing.select("text_key", "places", "persons").dropDuplicates(["text_key"]), "places")
     persons = found.select("text_key", F.inline("persons")).groupBy("text_key", "value").agg(F.max("gender").alias("gender"))
-    places = found.select("text_key", "named", F.posexplode("places").alias("at", "x")).select("text_key", "named", "at", "x.*")
+    places = found.select("text_key", F.posexplode("places").alias("at", "x")).select("text_key", "at", "x.*")
     is_word = ~F.col("keyed") & F.col("value").rlike(f"^{NAME}$")
     kind = F.when(F.col("keyed"), "key").when(is_word, F.when(F.col("gender").isNotNull(), "name")).otherwise(_kind(F.col("value")))
     places = places.join(persons, ["text_key", "value"], "left").withColumn("kind", kind)
@@ -233,13 +239,12 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
         .otherwise(F.col("surrogate"))
     )
     # Capitalised words that are no names stand for themselves.
-    woven_in = places.join(chosen, ["kind", "core"], "left").groupBy("text_key", "named").agg(
+    woven_in = places.join(chosen, ["kind", "core"], "left").groupBy("text_key").agg(
         F.array_sort(F.collect_list(F.struct("at", F.coalesce(new, "value").alias("new")))).alias("new"),
         F.count("surrogate").cast("int").alias("n_replaced"),
     )
-    rows = changing.select("doc_id", "text", "text_key").join(woven_in, "text_key")
-    parts = F.when(F.col("named"), F.split("text", ANY_OR_NAME, -1)).otherwise(F.split("text", ANY, -1))
-    woven = F.zip_with(parts, "new", lambda part, x: F.concat(part, F.coalesce(x["new"], F.lit(""))))
+    rows = changing.select("doc_id", "between", "text_key").join(woven_in, "text_key")
+    woven = F.zip_with("between", "new", lambda part, x: F.concat(part, F.coalesce(x["new"], F.lit(""))))
     changed = rows.select("doc_id", F.array_join(woven, "").alias("text"), "n_replaced")
     unchanged = searched.where("text_key IS NULL").select("doc_id", F.col("unchanged").alias("text"), F.lit(0).alias("n_replaced"))
     return unchanged.unionByName(changed)
