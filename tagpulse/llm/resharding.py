document_shards: read texts for their sizes and checksums once

Symptom: Sizes and checksums of all texts were worked out twice, before the move and again after it.
Evidence: Numbering rows in ranges reads its input twice, once for the bounds and once for the rows, and that input was computed from the texts each time.
Fix: Sizes and checksums are stored before the rows are numbered, so both readings take a few bytes a row.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 270 -> 317 s, shuffle 0.71 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.12 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 103 -> 101 MB; at 6 GB of input CPU 912 -> 757 s, shuffle 7.56 -> 1.77 GB, spill 0.00 -> 0.00 GB, read 37.06 -> 32.14 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 168 -> 271 MB; with hot keys, at 0.6 GB of input CPU 289 -> 282 s, shuffle 0.21 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 0.96 GB, longest task 2 -> 2 s, peak JVM execution memory of a task 68 -> 67 MB.

@@ -72,7 +72,8 @@ def reshard(docs: DataFrame, shards: int) -> DataFrame:
     repeated rows are placed like others. A column ``old_row`` passes through.
     """
     row = ["old_row"] if "old_row" in docs.columns else []
-    sized = docs.select("doc_id", *_digests(), "old_shard", *row)
+    # Stored, as dividing rows into ranges reads them twice, and texts are long.
+    sized = stored(docs.select("doc_id", *_digests(), "old_shard", *row), "sizes")
     ranked = stored(number_in_group(sized, ["old_shard"], ["size", "doc_id", *row], "rank"), "ranked-sizes")
     # One row per shard each.
     held = {row[0]: row[1] for row in ranked.groupBy("old_shard").count().collect()}
@@ -139,5 +140,5 @@ def reshard_files(spark: SparkSession, path: str, shards: int) -> DataFrame:
     docs = file_shards(spark, path)
     placed = stored(reshard(docs, shards), "placed")
     written = write_changed_shards(docs, placed).select("doc_id", *_digests(), "old_shard", "shard")
-    written = number_in_group(written, ["shard"], ["doc_id"], "slot")
+    written = number_in_group(stored(written, "written-sizes"), ["shard"], ["doc_id"], "slot")
     return written.unionByName(placed.join(_changed(placed), "shard", "left_anti").select(written.columns))
