purge_deleted: split lines that share or lack an id over tasks

Symptom: With many delete notices and no stored table of their ids, all feed lines without an id met in one task of the join.
Evidence: Spark splits an overfull shuffle partition only where the join reads plain shuffles, and the ids were grouped in between. On 600,000 made-up lines, a fifth without an id, the executed plan split nothing.
Fix: The ids are joined as they are; repeats don't matter to this join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 379 -> 272 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.58 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 1837 -> 924 s, shuffle 8.66 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 20.42 -> 15.47 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 356 -> 286 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.58 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -103,7 +103,8 @@ def purge_deleted(feed: DataFrame, deleted: DataFrame | None = None) -> DataFram
     small spares the shuffle of the feed. Lines without an integer id, notices
     among them, stay.
     """
-    deleted = deleted_posts(feed).distinct() if deleted is None else deleted
+    # Not grouped on the way: Spark splits a key that many lines share, or lack, only in a join of plain shuffles.
+    deleted = deleted_posts(feed) if deleted is None else deleted
     parsed = feed.select("*", F.explode(F.array(F.try_parse_json("value"))).alias("_v"))
     lines = parsed.select(*feed.columns, post_fields(F.col("_v"))[0])
     return lines.join(deleted, "post_id", "left_anti").select(*feed.columns)

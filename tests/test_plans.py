@@ -4,6 +4,7 @@ import os
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from tagpulse.operators import history as H
 from tagpulse.plans import analytics, chain, feed, history, messages
@@ -48,6 +49,27 @@ def test_purge_reads_the_feed_once_for_its_lines(spark, sf001):
     assert plan.count("Scan parquet") == 2 and plan.count("ReadSchema: struct<value:string>") == 1
 
 
+def test_purge_splits_lines_without_an_id_over_tasks(spark):
+    """Made-up lines: a fifth have no id, and tables are too large for a broadcast."""
+    line = F.expr("""CASE WHEN id % 5 = 0 THEN concat('{"note":"', sha(string(id)), '"}')
+        WHEN id % 100 = 1 THEN concat('{"delete":{"status":{"id":', id + 1, '}}}')
+        ELSE concat('{"id":', id, ',"text":"', sha(string(id)), '"}') END""")
+    lines = spark.range(0, 8000, 1, 8).select(line.alias("value"))
+    skew = "spark.sql.adaptive.skewJoin.skewedPartition"
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", f"{skew}ThresholdInBytes": "1k", f"{skew}Factor": "1.5"}
+    small["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "4k"
+    before = {name: spark.conf.get(name) for name in small}
+    try:
+        for name, value in small.items():
+            spark.conf.set(name, value)
+        kept = P.purge_deleted(lines)
+        assert len(kept.collect()) == 7920
+        assert "SortMergeJoin(skew=true)" in plan_of(kept)
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 @pytest.mark.parametrize(
     "job",
     [
